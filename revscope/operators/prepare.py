@@ -58,7 +58,13 @@ def normalize_text(df: DataFrame, column: str = "text") -> DataFrame:
 
 def join_businesses(reviews: DataFrame, businesses: DataFrame, hot_rows: int = HOT_ROWS,
                     hot_from: DataFrame = None) -> DataFrame:
-    """Inner equi-join on business_id, hot businesses split across tasks."""
+    """Inner equi-join on business_id, hot businesses split across tasks.
+
+    `hot_rows=None` gives a plain equi-join, for plans that cannot count keys
+    first (a streaming aggregation over the join).
+    """
+    if hot_rows is None:
+        return reviews.join(businesses, "business_id", "inner")
     return salted_join(reviews, businesses, "business_id", "inner", hot_rows=hot_rows,
                        hot_from=hot_from)
 

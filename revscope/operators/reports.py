@@ -171,17 +171,19 @@ def reports_from_aggregates(aggs: DataFrame, k: int = K) -> dict:
     }
 
 
-# Order of each report's rows, as used to number positions.
-_ORDER = {
-    "top10_result_review": [F.col("total").desc_nulls_last(), _asc("name")],
-    "top10_business_review": [F.col("total").desc_nulls_last(), _asc("name")],
-    "top10_city_review": [F.col("total").desc_nulls_last(), _asc("city")],
-    "top10_city_business_count": [F.col("total").desc_nulls_last(), _asc("city")],
-    "top10_most_reviewed_business": [F.col("review_count").desc_nulls_last(), _asc("name"), _asc("city")],
-    "review_stars_dist": [F.col("stars").desc_nulls_last()],
-    "business_stars_dist": [F.col("stars").desc_nulls_last()],
-    "sentiment_dist": [F.col("sentiment").desc_nulls_last()],
-}
+def _order(name: str) -> list:
+    """Order of a report's rows, as used to number its positions."""
+    by_total = [F.col("total").desc_nulls_last()]
+    return {
+        "top10_result_review": by_total + [_asc("name")],
+        "top10_business_review": by_total + [_asc("name")],
+        "top10_city_review": by_total + [_asc("city")],
+        "top10_city_business_count": by_total + [_asc("city")],
+        "top10_most_reviewed_business": [F.col("review_count").desc_nulls_last(), _asc("name"), _asc("city")],
+        "review_stars_dist": [F.col("stars").desc_nulls_last()],
+        "business_stars_dist": [F.col("stars").desc_nulls_last()],
+        "sentiment_dist": [F.col("sentiment").desc_nulls_last()],
+    }[name]
 
 
 def stack_report(name: str, df: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def stack_report(name: str, df: DataFrame) -> DataFrame:
         (F.col(total) if total else F.lit(None)).cast("bigint").alias("total"),
         pick("review_stars_average", "double").alias("average"),
     )
-    w = Window.partitionBy("report").orderBy(*_ORDER[name])
+    w = Window.partitionBy("report").orderBy(*_order(name))
     return s.withColumn("position", F.row_number().over(w).cast("int")).select(
         "report", "position", "name", "city", "stars", "sentiment", "review_count", "total", "average")
 

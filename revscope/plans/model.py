@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators import features as fx
 from revscope.operators import model as nb
+from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import prepared_with_ids, typed_enriched
 from revscope.session import job_dir
 from revscope.sources.delimited import write_report
@@ -128,3 +129,25 @@ def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     pipeline = PipelineModel.load(fit_and_save(spark, root))
     rows = prepared_with_ids(spark, root).where(F.col("text").isNotNull()).select("review_id", "text")
     return pipeline.transform(rows).select("review_id", F.col("predicted_label").cast("int").alias("predicted"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the stored interchange rows.
+
+_MODEL_ROWS = f"(SELECT review_id, text, {sq.sentiment('review_stars')} AS sentiment FROM {sq.TYPED_ENRICHED} WHERE text IS NOT NULL)"
+
+SPLIT_TRAIN_TEST_SQL = (f"SELECT review_id, substr(md5('42:' || review_id), 1, 8) < 'cccccccd' AS in_train "
+                        f"FROM {_MODEL_ROWS}")
+
+INDEX_LABELS_SQL = f"""
+SELECT sentiment, CAST(row_number() OVER (ORDER BY rows DESC, CAST(sentiment AS VARCHAR)) - 1 AS DOUBLE) AS label,
+       rows
+FROM (SELECT sentiment, count(*) AS rows FROM {_MODEL_ROWS} GROUP BY sentiment)"""
+
+TOKENIZE_SQL = rf"""
+SELECT review_id,
+       CASE WHEN regexp_full_match(lower(text), '[ \t\n\x0B\f\r]*') THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(regexp_replace(lower(text), '[ \t\n\x0B\f\r]+$', ''),
+                                       '[ \t\n\x0B\f\r]')
+       END AS tokens
+FROM {_MODEL_ROWS}"""

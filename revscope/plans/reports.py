@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.operators import reports
+from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import typed_enriched
 
 
@@ -51,3 +52,90 @@ def business_star_distribution(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Rows per star-derived sentiment."""
     return reports.sentiment_distribution(_rows(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in DuckDB SQL over the stored interchange rows.
+
+_T = sq.TYPED_ENRICHED
+
+
+def _top(key, measure, alias):
+    return (f"SELECT {key}, {measure} AS {alias} FROM {_T} GROUP BY {key} "
+            f"ORDER BY {alias} DESC, {key} ASC NULLS LAST LIMIT 10")
+
+
+TOP_NAMES_BY_REVIEWS_SQL = _top("name", "count(review_stars)", "review_stars_total")
+TOP_NAMES_BY_BUSINESS_RATINGS_SQL = _top("name", "count(business_stars)", "business_stars_total")
+TOP_CITIES_BY_BUSINESS_RATINGS_SQL = _top("city", "count(business_stars)", "business_stars_total")
+TOP_CITIES_BY_ROWS_SQL = _top("city", "count(*)", "count")
+
+MOST_REVIEWED_BUSINESSES_SQL = f"""
+SELECT name, review_count, city, avg(review_stars) AS review_stars_average FROM {_T}
+GROUP BY name, review_count, city
+ORDER BY review_count DESC NULLS LAST, name ASC NULLS LAST, city ASC NULLS LAST LIMIT 10"""
+
+REVIEW_STAR_DISTRIBUTION_SQL = f"""
+SELECT review_stars, count(review_stars) AS review_stars_total FROM {_T}
+GROUP BY review_stars ORDER BY review_stars DESC NULLS LAST"""
+
+BUSINESS_STAR_DISTRIBUTION_SQL = f"""
+SELECT business_stars, count(business_stars) AS business_stars_total FROM {_T}
+GROUP BY business_stars ORDER BY business_stars DESC NULLS LAST"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT {sq.sentiment('review_stars')} AS sentiment, count(*) AS sentiment_total FROM {_T}
+GROUP BY 1 ORDER BY 1 DESC"""
+
+
+def stacked_reports_sql(source: str) -> str:
+    """All eight reports stacked, with positions, over a typed source relation."""
+    def top(report, key_cols, measure, order):
+        keys = ", ".join(key_cols)
+        return (f"SELECT '{report}' AS report, row_number() OVER (ORDER BY {order}) AS position, * FROM ("
+                f"SELECT {keys}, {measure} FROM {source} GROUP BY {keys} ORDER BY {order} LIMIT 10)")
+
+    def dist(report, key, measure):
+        return (f"SELECT '{report}' AS report, row_number() OVER (ORDER BY {key} DESC NULLS LAST) "
+                f"AS position, * FROM (SELECT {key}, {measure} FROM {source} GROUP BY {key})")
+
+    parts = {
+        "a": top("top10_result_review", ["name"], "count(review_stars) AS total",
+                 "total DESC, name ASC NULLS LAST"),
+        "b": top("top10_business_review", ["name"], "count(business_stars) AS total",
+                 "total DESC, name ASC NULLS LAST"),
+        "c": top("top10_city_review", ["city"], "count(business_stars) AS total",
+                 "total DESC, city ASC NULLS LAST"),
+        "d": top("top10_city_business_count", ["city"], "count(*) AS total",
+                 "total DESC, city ASC NULLS LAST"),
+        "e": top("top10_most_reviewed_business", ["name", "review_count", "city"],
+                 "avg(review_stars) AS average",
+                 "review_count DESC NULLS LAST, name ASC NULLS LAST, city ASC NULLS LAST"),
+        "f": dist("review_stars_dist", "review_stars", "count(review_stars) AS total"),
+        "g": dist("business_stars_dist", "business_stars", "count(business_stars) AS total"),
+        "h": (f"SELECT 'sentiment_dist' AS report, row_number() OVER (ORDER BY sentiment DESC) AS position, * "
+              f"FROM (SELECT {sq.sentiment('review_stars')} AS sentiment, count(*) AS total FROM {source} "
+              f"GROUP BY 1)"),
+    }
+    cols = {
+        "a": "name, NULL, NULL, NULL, NULL, total, NULL",
+        "b": "name, NULL, NULL, NULL, NULL, total, NULL",
+        "c": "NULL, city, NULL, NULL, NULL, total, NULL",
+        "d": "NULL, city, NULL, NULL, NULL, total, NULL",
+        "e": "name, city, NULL, NULL, review_count, NULL, average",
+        "f": "NULL, NULL, review_stars, NULL, NULL, total, NULL",
+        "g": "NULL, NULL, business_stars, NULL, NULL, total, NULL",
+        "h": "NULL, NULL, NULL, sentiment, NULL, total, NULL",
+    }
+    selects = [
+        f"SELECT report, CAST(position AS INTEGER) AS position, "
+        + ", ".join(f"CAST({v} AS {t}) AS {n}" for v, (n, t) in zip(
+            cols[k].split(", "),
+            [("name", "VARCHAR"), ("city", "VARCHAR"), ("stars", "FLOAT"), ("sentiment", "INTEGER"),
+             ("review_count", "INTEGER"), ("total", "BIGINT"), ("average", "DOUBLE")]))
+        + f" FROM ({parts[k]})"
+        for k in "abcdefgh"]
+    return "\nUNION ALL\n".join(selects)
+
+
+BUILD_REPORTS_SQL = stacked_reports_sql(_T)

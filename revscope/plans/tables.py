@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revscope.functions.sentiment import sentiment
 from revscope.functions.text import normalize
 from revscope.operators import interchange, prepare
+from revscope.plans import sql_fragments as sq
 from revscope.sources import tables
 
 
@@ -91,3 +92,40 @@ def sample_enriched(spark: SparkSession, root: str) -> DataFrame:
 def row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of interchange rows."""
     return tables.enriched_rows(spark, root).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over views of the stored tables.
+
+NORMALIZE_TEXT_SQL = f"SELECT review_id, {sq.normalize('text')} AS text FROM reviews"
+
+DROP_EMPTY_TEXT_SQL = f"""
+SELECT review_id, {sq.normalize('text')} AS text FROM reviews
+WHERE {sq.normalize('text')} IS DISTINCT FROM ''"""
+
+REVIEWS_SINCE_SQL = "SELECT * FROM reviews WHERE date >= TIMESTAMP '2020-01-01 00:00:00'"
+
+OPEN_BUSINESSES_SQL = """
+SELECT business_id, name, city, state, latitude, longitude, stars AS business_stars, review_count, is_open
+FROM businesses WHERE is_open = 1"""
+
+JOIN_BUSINESSES_SQL = """
+SELECT r.review_id, r.business_id, r.stars AS review_stars, b.stars AS business_stars, b.name, b.city,
+       b.is_open
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id"""
+
+LABEL_SENTIMENT_SQL = f"SELECT review_id, stars, {sq.sentiment('stars')} AS sentiment FROM reviews"
+
+CAST_ENRICHED_SQL = f"SELECT {sq.typed_interchange(date_too=False)} FROM enriched_rows"
+
+LOAD_ENRICHED_SQL = f"SELECT {sq.typed_interchange()} FROM enriched_rows"
+
+CAST_FAILURE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count({c}) AS present, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND "
+    f"{sq.lenient_float(c) if c in sq.FLOATS else sq.lenient_int(c)} IS NULL) AS failed FROM enriched_rows"
+    for c in sq.FLOATS + sq.INTS)
+
+SAMPLE_ENRICHED_SQL = "SELECT * FROM enriched_rows WHERE substr(md5('42:' || review_id), 1, 8) < '028f5c29'"
+
+ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM enriched_rows"
