@@ -52,6 +52,21 @@ def drop_empty_text(df: DataFrame, column: str = "text") -> DataFrame:
     return df.where(F.coalesce(~cleans_to_empty(column), F.lit(True)))
 
 
+def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
+    """Round-robin the rows over the cores when the scan gives too few partitions.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then clean all text alone. Large inputs already have many splits
+    and pass through untouched, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def normalize_text(df: DataFrame, column: str = "text") -> DataFrame:
     return df.withColumn(column, normalize(column))
 
@@ -73,7 +88,7 @@ def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wid
                      keep_id: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The enriched table: one row per surviving (review, business row) pair."""
     dated = reviews_since(reviews, since)
-    r = drop_empty_text(dated)
+    r = spread(drop_empty_text(dated))
     r = qualify_stars(r.drop(*(REVIEW_DROPPED[1:] if keep_id else REVIEW_DROPPED)), "review")
     b = qualify_stars(project_businesses(open_businesses(businesses), wide), "business")
     joined = join_businesses(r, b, hot_rows=hot_rows, hot_from=dated)

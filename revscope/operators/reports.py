@@ -221,3 +221,79 @@ def stack_reports(reports: dict) -> DataFrame:
         s = stack_report(name, df)
         out = s if out is None else out.unionByName(s)
     return out
+
+
+# Each report's own columns, as taken back out of the stacked layout.
+_UNSTACK = {
+    "top10_result_review": [("name", "name"), ("total", "review_stars_total")],
+    "top10_business_review": [("name", "name"), ("total", "business_stars_total")],
+    "top10_city_review": [("city", "city"), ("total", "business_stars_total")],
+    "top10_city_business_count": [("city", "city"), ("total", "count")],
+    "top10_most_reviewed_business": [("name", "name"), ("review_count", "review_count"), ("city", "city"),
+                                     ("average", "review_stars_average")],
+    "review_stars_dist": [("stars", "review_stars"), ("total", "review_stars_total")],
+    "business_stars_dist": [("stars", "business_stars"), ("total", "business_stars_total")],
+    "sentiment_dist": [("sentiment", "sentiment"), ("total", "sentiment_total")],
+}
+
+
+def unstack_report(stacked: DataFrame, name: str) -> DataFrame:
+    """One report with its own columns, in position order, from the stacked table.
+
+    A report is small and bounded, so it is gathered into one partition and
+    ordered there, without a range shuffle.
+    """
+    return (stacked.where(F.col("report") == name).coalesce(1).sortWithinPartitions("position")
+            .select(*[F.col(src).alias(dst) for src, dst in _UNSTACK[name]]))
+
+
+# How each report sits in the stacked layout: its group keys, its columns and
+# its ranking keys (k1 descending, then k2 and k3 ascending, nulls last).
+_LAYOUT = {
+    "top10_result_review": dict(name="name", total="n_review_stars", k1="n_review_stars", k2="name"),
+    "top10_business_review": dict(name="name", total="n_business_stars", k1="n_business_stars", k2="name"),
+    "top10_city_review": dict(city="city", total="n_business_stars", k1="n_business_stars", k2="city"),
+    "top10_city_business_count": dict(city="city", total="n_rows", k1="n_rows", k2="city"),
+    "top10_most_reviewed_business": dict(name="name", city="city", review_count="review_count",
+                                         average="avg_review_stars", k1="review_count", k2="name",
+                                         k3="city"),
+    "review_stars_dist": dict(stars="review_stars", total="n_review_stars", k1="review_stars"),
+    "business_stars_dist": dict(stars="business_stars", total="n_business_stars", k1="business_stars"),
+    "sentiment_dist": dict(sentiment="sentiment", total="n_rows", k1="sentiment"),
+}
+_STACKED_TYPES = [("name", "string"), ("city", "string"), ("stars", "float"), ("sentiment", "int"),
+                  ("review_count", "int"), ("total", "bigint"), ("average", "double")]
+_RANKED = [r for r in _LAYOUT if r.startswith("top10_")]
+
+
+def stacked_from_aggregates(aggs: DataFrame, k: int = K) -> DataFrame:
+    """All eight reports in the stacked layout, positioned, from the group table.
+
+    Two window passes rank every report at once: the rankings keep their
+    first k rows (Spark limits each window partition before the shuffle, so
+    a report never gathers all its groups in one task), and the
+    distributions keep every group.
+    """
+    def part(report):
+        lay = _LAYOUT[report]
+
+        def pick(c):
+            return F.col(lay[c]) if c in lay else F.lit(None)
+
+        return _group(aggs, report).select(
+            F.lit(report).alias("report"),
+            *[pick(c).cast(t).alias(c) for c, t in _STACKED_TYPES],
+            pick("k1").cast("double").alias("_k1"), pick("k2").cast("string").alias("_k2"),
+            pick("k3").cast("string").alias("_k3"))
+
+    def ranked(reports_):
+        out = None
+        for r in reports_:
+            out = part(r) if out is None else out.unionByName(part(r))
+        w = Window.partitionBy("report").orderBy(F.col("_k1").desc_nulls_last(), _asc("_k2"), _asc("_k3"))
+        return out.withColumn("position", F.row_number().over(w).cast("int"))
+
+    tops = ranked(_RANKED).where(F.col("position") <= k)
+    dists = ranked([r for r in _LAYOUT if r not in _RANKED])
+    cols = ["report", "position"] + [c for c, _ in _STACKED_TYPES]
+    return tops.select(*cols).unionByName(dists.select(*cols))

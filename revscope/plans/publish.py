@@ -57,35 +57,38 @@ def _report_input(typed: DataFrame) -> DataFrame:
     return typed.select("name", "city", "review_stars", "business_stars", "review_count")
 
 
-def publish_reports(typed: DataFrame, out: str) -> dict:
-    """Write the eight reports under `out`, one folder each; returns the frames.
-
-    The reports share one GROUPING SETS aggregation, persisted, so the input
-    is scanned once for all eight writes.
+def publish_reports(typed: DataFrame, out: str) -> DataFrame:
+    """Write the eight reports under `out`, one folder each; returns them stacked.
+
+    One GROUPING SETS aggregation scans the input once for all eight reports
+    and its groups are written as a table, cutting the lineage. The stacked
+    reports (at most ten rows per ranking, one row per rating or
+    sentiment value) are written once and read back, and each report folder
+    is written from that small table.
     """
-    aggs = reports.report_aggregates(_report_input(typed)).persist()
-    frames = reports.reports_from_aggregates(aggs)
-    for name, df in frames.items():
-        delimited.write_report(df, f"{out}/{name}")
-    return frames, aggs
+    spark = typed.sparkSession
+    # The group table is written once (one row per group, far smaller than
+    # the input), so the eight rankings read it rather than the input.
+    reports.report_aggregates(_report_input(typed)).write.mode("overwrite").parquet(f"{out}/_groups")
+    aggs = spark.read.parquet(f"{out}/_groups")
+    stacked_path = f"{out}/_stacked"
+    reports.stacked_from_aggregates(aggs).write.mode("overwrite").parquet(stacked_path)
+    stacked = spark.read.parquet(stacked_path)
+    for name in schemas.REPORT_NAMES:
+        delimited.write_report(reports.unstack_report(stacked, name), f"{out}/{name}")
+    return stacked
 
 
 def build_reports(spark: SparkSession, root: str) -> DataFrame:
     """The eight reports from one scan, published as CSV folders, returned stacked."""
     out = f"{job_dir(spark, 'build_reports', root)}/reports"
-    frames, aggs = publish_reports(typed_enriched(spark, root), out)
-    # The stacked frame reads the persisted aggregates; write it once so the
-    # returned frame no longer depends on them.
-    reports.stack_reports(frames).write.mode("overwrite").parquet(f"{out}/_stacked")
-    aggs.unpersist()
-    return spark.read.parquet(f"{out}/_stacked")
+    return publish_reports(typed_enriched(spark, root), out)
 
 
 def reports_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Publish the eight reports, load each folder back by name, return them stacked."""
     out = f"{job_dir(spark, 'reports_round_trip', root)}/reports"
-    _, aggs = publish_reports(typed_enriched(spark, root), out)
-    aggs.unpersist()
+    publish_reports(typed_enriched(spark, root), out)
     return reports.stack_reports({name: delimited.read_report(spark, out, name)
                                   for name in schemas.REPORT_NAMES})
 
@@ -105,10 +108,7 @@ def review_analytics_run(spark: SparkSession, root: str) -> DataFrame:
     prepared.write.mode("overwrite").parquet(f"{base}/enriched")
     enriched = spark.read.parquet(f"{base}/enriched")
 
-    frames, aggs = publish_reports(enriched, f"{base}/reports")
-    stacked = reports.stack_reports(frames)
-    stacked.write.mode("overwrite").parquet(f"{base}/reports_stacked")
-    aggs.unpersist()
+    stacked = publish_reports(enriched, f"{base}/reports")
 
     model = nb.fit(fx.model_rows(enriched))
     acc = float(nb.accuracy(nb.test_predictions(model)).first()["accuracy"])
@@ -121,7 +121,7 @@ def review_analytics_run(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("string").alias("city"), F.lit(None).cast("float").alias("stars"),
         F.lit(None).cast("int").alias("sentiment"), F.lit(None).cast("int").alias("review_count"),
         F.lit(None).cast("bigint").alias("total"), F.col("accuracy").alias("average"))
-    return spark.read.parquet(f"{base}/reports_stacked").unionByName(result_row)
+    return stacked.unionByName(result_row)
 
 
 # ---------------------------------------------------------------------------

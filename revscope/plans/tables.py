@@ -23,14 +23,14 @@ def typed_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Every review's id and cleaned text, repeats kept."""
-    r = tables.reviews(spark, root)
+    r = prepare.spread(tables.reviews(spark, root).select("review_id", "text"))
     return r.select("review_id", normalize("text").alias("text"))
 
 
 def drop_empty_text(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose cleaned text is not exactly empty, with that text."""
-    r = prepare.drop_empty_text(tables.reviews(spark, root))
-    return r.select("review_id", normalize("text").alias("text"))
+    r = prepare.drop_empty_text(tables.reviews(spark, root).select("review_id", "text"))
+    return prepare.spread(r).select("review_id", normalize("text").alias("text"))
 
 
 def reviews_since(spark: SparkSession, root: str) -> DataFrame:
