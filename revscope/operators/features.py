@@ -5,7 +5,9 @@ rejects null). Features are:
 
 * tokens: the text lower-cased and split at every single whitespace
   character (space, tab, LF, VT, FF, CR); trailing empty pieces are dropped,
-  others kept, so ' ' has no tokens and ' wow' gives '', 'wow';
+  others kept, so ' ' has no tokens and ' wow' gives '', 'wow' (the
+  empty text, which cleaning never leaves in prepared rows, gives one
+  empty token, as Java's split does);
 * words: tokens without Spark's default English stop words, matched
   ignoring case. Cleaning has already removed apostrophes, so 'dont' stays;
 * raw term frequencies: MurmurHash3 (x86, 32-bit, seed 42) of each word's
