@@ -139,3 +139,13 @@ def class_parameters(model: FittedModel) -> DataFrame:
         F.ln((F.col("train_rows") + 1) / (n_train + n_classes)).alias("log_prior"),
         "weight_total")
 
+
+def classify(enriched: DataFrame, min_doc_freq: int = 0, train: float = TRAIN_FRACTION, seed: int = SEED):
+    """The classification job over typed enriched rows with review ids.
+
+    Returns (fitted model, test predictions, one-row result). The caller
+    releases `model.scored` when done.
+    """
+    model = fit(fx.model_rows(enriched), min_doc_freq, train, seed)
+    predictions = test_predictions(model)
+    return model, predictions, result(predictions)

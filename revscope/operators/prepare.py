@@ -38,6 +38,22 @@ def open_businesses(businesses: DataFrame) -> DataFrame:
     return businesses.where(F.col("is_open") == 1)
 
 
+def project_reviews(reviews: DataFrame, keep_id: bool = False) -> DataFrame:
+    """Drop the author id, and the review id unless `keep_id`."""
+    return reviews.drop(*(REVIEW_DROPPED[1:] if keep_id else REVIEW_DROPPED))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name; columns a batch lacks become null.
+
+    Repeats are kept (no distinct).
+    """
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def qualify_stars(df: DataFrame, prefix: str) -> DataFrame:
     """Rename `stars` to `<prefix>_stars` so both ratings survive the join."""
     return df.withColumnRenamed("stars", f"{prefix}_stars")
@@ -89,7 +105,7 @@ def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wid
     """The enriched table: one row per surviving (review, business row) pair."""
     dated = reviews_since(reviews, since)
     r = spread(drop_empty_text(dated))
-    r = qualify_stars(r.drop(*(REVIEW_DROPPED[1:] if keep_id else REVIEW_DROPPED)), "review")
+    r = qualify_stars(project_reviews(r, keep_id), "review")
     b = qualify_stars(project_businesses(open_businesses(businesses), wide), "business")
     joined = join_businesses(r, b, hot_rows=hot_rows, hot_from=dated)
     cols = (["review_id"] if keep_id else []) + [

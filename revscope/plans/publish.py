@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope import schemas
-from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators import reports
@@ -93,29 +92,20 @@ def reports_round_trip(spark: SparkSession, root: str) -> DataFrame:
                                   for name in schemas.REPORT_NAMES})
 
 
-def review_analytics_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole application, from raw reviews and businesses to reports and result.
+def analyze(enriched: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:
+    """The analysis half of the application over typed enriched rows with review ids.
 
-    Steps: prepare the enriched rows (with ids) and publish them; read the
-    published table back (cutting the lineage); publish the eight reports
-    from one aggregation; fit and evaluate the classifier on the same rows
-    and publish its one-row result. Returns the reports stacked, plus a
+    Publishes the eight reports under `out/<report>` and the classifier's
+    one-row result under `out/result`; returns the reports stacked plus a
     `result` row carrying the test accuracy in `average`.
     """
-    base = job_dir(spark, "review_analytics_run", root)
-    prepared = prep.prepare_enriched(tables.reviews(spark, root), tables.businesses(spark, root),
-                                     keep_id=True)
-    prepared.write.mode("overwrite").parquet(f"{base}/enriched")
-    enriched = spark.read.parquet(f"{base}/enriched")
-
-    stacked = publish_reports(enriched, f"{base}/reports")
-
-    model = nb.fit(fx.model_rows(enriched))
-    acc = float(nb.accuracy(nb.test_predictions(model)).first()["accuracy"])
+    spark = enriched.sparkSession
+    stacked = publish_reports(enriched, out)
+    model, _, result = nb.classify(enriched, min_doc_freq)
+    acc = float(result.first()["accuracy"])
     model.scored.unpersist()
     result = spark.createDataFrame([(nb.MODEL_NAME, acc)], schemas.RESULT)
-    delimited.write_report(result, f"{base}/result")
-
+    delimited.write_report(result, f"{out}/result")
     result_row = result.select(
         F.lit("result").alias("report"), F.lit(1).alias("position"), F.col("model").alias("name"),
         F.lit(None).cast("string").alias("city"), F.lit(None).cast("float").alias("stars"),
@@ -124,6 +114,29 @@ def review_analytics_run(spark: SparkSession, root: str) -> DataFrame:
     return stacked.unionByName(result_row)
 
 
+def run_application(reviews: DataFrame, businesses: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:
+    """The whole application: prepare, publish the enriched table, then analyze it.
+
+    The enriched table (with review ids) is written under `out/enriched` and
+    read back, which cuts the lineage before the model's several passes; the
+    reports and result go under `out`.
+    """
+    spark = reviews.sparkSession
+    prepared = prep.prepare_enriched(reviews, businesses, keep_id=True)
+    prepared.write.mode("overwrite").parquet(f"{out}/enriched")
+    return analyze(spark.read.parquet(f"{out}/enriched"), out, min_doc_freq)
+
+
+def review_analytics_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole application, from the stored reviews and businesses to reports and result.
+
+    Returns the eight reports stacked, plus a `result` row carrying the
+    classifier's test accuracy in `average`.
+    """
+    out = job_dir(spark, "review_analytics_run", root)
+    return run_application(tables.reviews(spark, root), tables.businesses(spark, root), out)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over views of the stored tables.
 
