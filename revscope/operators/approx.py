@@ -40,8 +40,8 @@ def _misra_gries(k: int):
         counts = {}
         for pdf in batches:
             # A null city is a group of its own: key on (is_null, text).
-            keys = list(zip(pdf["city"].isna(), pdf["city"].fillna("")))
-            for key, n in pd.Series(keys, dtype=object).value_counts().items():
+            keyed = pd.DataFrame({"null": pdf["city"].isna(), "text": pdf["city"].fillna("")})
+            for key, n in keyed.groupby(["null", "text"], sort=False).size().items():
                 counts[key] = counts.get(key, 0) + int(n)
             if len(counts) > k:
                 # Subtract the (k+1)-th largest count from all; keep the positive.

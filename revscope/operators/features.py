@@ -15,11 +15,13 @@ rejects null). Features are:
 * TF-IDF: tf * ln((N+1)/(df+1)) with N and df over all model rows (train and
   test), zero below a minimum document frequency; not normalized.
 
-Vectors are sparse; queries that expose them read indices and values with
-`unwrap_udt` instead of densifying 2^20-wide arrays.
+The three steps are row-local MLlib transformers. Vectors stay sparse;
+their indices and values are read with `unwrap_udt` and handled as
+(row, bucket) entries, never densified to 2^20-wide arrays (see
+`revscope.operators.model` for the IDF and the classifier).
 """
 
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, StringIndexer, Tokenizer
+from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,6 @@ def hashing_tf(num_features: int = NUM_FEATURES) -> HashingTF:
     return HashingTF(inputCol="words", outputCol="raw_features", numFeatures=num_features)
 
 
-def idf(min_doc_freq: int = 0) -> IDF:
-    return IDF(inputCol="raw_features", outputCol="features", minDocFreq=min_doc_freq)
-
-
-def label_indexer() -> StringIndexer:
-    """Classes numbered by descending frequency; ties by the class as text."""
-    return StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc")
-
-
 def tokenize(rows: DataFrame) -> DataFrame:
     return tokenizer().transform(rows)
 
@@ -68,12 +61,12 @@ def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataF
 
 
 def project_features(df: DataFrame, keep=()) -> DataFrame:
-    """The model's columns: both vectors and the sentiment, plus any `keep`.
+    """The model's columns: the hashed term frequencies and the sentiment, plus any `keep`.
 
     Only the text features feed the model; the business rating and review
     count the analysis job also selected are kept only when asked for.
     """
-    return df.select(*keep, "raw_features", "features", "sentiment")
+    return df.select(*keep, "raw_features", "sentiment")
 
 
 def sparse_entries(df: DataFrame, *vectors: str) -> DataFrame:

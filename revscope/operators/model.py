@@ -1,37 +1,49 @@
 """Multinomial naive Bayes sentiment model on TF-IDF of review text.
 
-Fitting follows the classification job:
-
-1. the label index and the IDF weights are fitted on all model rows, test
-   rows included;
-2. rows are split by key: a row trains when md5('<seed>:<review_id>') falls
-   below the 80% bound, so the split is reproducible and independent of
-   partitioning;
-3. naive Bayes (smoothing 1) is fitted on the training share only.
+The model follows the classification job:
+
+1. model rows (review id, text, star sentiment) are tokenized and hashed
+   (see `revscope.operators.features`) and written once as a table with a
+   row key, cutting the lineage before the several passes that follow;
+2. document frequencies, and so the IDF weights, and the label index are
+   taken over all model rows, test rows included;
+3. rows are split by key: a row trains when md5('<seed>:<review_id>') falls
+   below the 80% bound, so the split is reproducible, independent of
+   partitioning, and keeps repeated rows together;
+4. naive Bayes (smoothing 1) is fitted on the training share only.
 
 For class c with n_c of n training rows and C classes, the log prior is
-ln((n_c+1)/(n+C)); with S_cj the summed TF-IDF weight of bucket j over the
-class's training rows and S_c = sum_j S_cj, the log likelihood of bucket j is
-ln((S_cj+1)/(S_c+2^20)). A row is predicted as the class maximizing
-log prior + sum_j x_j * log likelihood; ties go to the smaller label index.
-
-MLlib renumbers classes when one is missing from training, which would make
-predictions disagree with labels, so fitting fails clearly instead; it also
-fails on an empty test share. The fitted model is a PipelineModel whose last
-stage decodes the label index back to the sentiment, so it can be saved and
-applied to new rows, batch or streaming.
+ln((n_c+1)/(n+C)). With S_cj the summed TF-IDF weight x_j of bucket j over
+the class's training rows and S_c = sum_j S_cj, the log likelihood of bucket
+j is ln((S_cj+1)/(S_c+2^20)). A row is scored for each class as
+log prior + sum_j x_j * log likelihood and predicted as the best class; ties
+go to the smaller label index. Since the log likelihood is
+ln(1/(S_c+2^20)) + ln(S_cj+1), the score is
+
+    prior_c + default_c * X + sum_j x_j * ln(S_cj + 1),   X = sum_j x_j,
+
+so only buckets a class has seen need a table entry.
+
+Everything is computed on sparse (row, bucket) entries with ordinary
+aggregations: document frequencies group by bucket, class sums by (class,
+bucket), scores by row. Partial aggregation collapses hot buckets and hot
+classes map-side, so no task ever merges dense 2^20-wide vectors and nothing
+data-sized reaches the driver. The bucket table (IDF and per-class ln(S_cj+1)
+for every bucket seen) has at most 2^20 rows whatever the data size, which
+bounds its broadcast. A class indexed but missing from training, or an empty
+test share, fails clearly instead of giving a model whose labels do not line
+up with its classes.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.keys import in_keyed_share
 from revscope.operators import features as fx
+from revscope.operators.prepare import spread
 
 TRAIN_FRACTION = 0.8
 SEED = 42
@@ -43,61 +55,176 @@ class ModelDataError(ValueError):
     """Training data cannot give a model whose labels line up with classes."""
 
 
-@dataclass
-class FittedModel:
-    pipeline: PipelineModel      # text -> features -> prediction -> predicted sentiment
-    labels: list                 # class as text, by label index
-    scored: DataFrame            # model rows with features, label and in_train (persisted)
+def split_column(key: str = "review_id", train: float = TRAIN_FRACTION, seed: int = SEED):
+    return in_keyed_share(key, train, seed)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Adds `predicted` (the sentiment, -1/0/1) to rows with non-null text."""
-        out = self.pipeline.transform(rows)
-        return out.withColumn("predicted", F.col("predicted_label").cast("int"))
 
+def model_table(rows: DataFrame, path: str, train: float = TRAIN_FRACTION, seed: int = SEED,
+                num_features: int = fx.NUM_FEATURES) -> DataFrame:
+    """Write hashed model rows with a row key to `path`; return the written table.
 
-def split_column(key: str = "review_id", train: float = TRAIN_FRACTION, seed: int = SEED):
-    return in_keyed_share(key, train, seed)
+    Columns: _row (unique), review_id, sentiment, in_train, buckets and tfs
+    (the sparse term frequencies). Row keys are fixed once written, so later
+    passes and recomputations agree on them.
+    """
+    hashed = fx.term_frequencies(spread(rows), num_features)
+    raw = F.unwrap_udt("raw_features")
+    table = hashed.select(
+        F.monotonically_increasing_id().alias("_row"), "review_id", "sentiment",
+        split_column("review_id", train, seed).alias("in_train"),
+        raw.indices.alias("buckets"), raw["values"].alias("tfs"))
+    table.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def featurize(rows: DataFrame, min_doc_freq: int = 0):
-    """Fit the label index and IDF on all rows; return (feature model, features)."""
-    stages = [fx.label_indexer(), fx.tokenizer(), fx.stop_words_remover(), fx.hashing_tf(),
-              fx.idf(min_doc_freq)]
-    fm = Pipeline(stages=stages).fit(rows)
-    return fm, fm.transform(rows)
+def entries(table: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per stored (row, bucket) term frequency.
 
+    With `keep_empty`, a row without words keeps one entry with null bucket,
+    so per-row aggregations still see it.
+    """
+    z = F.arrays_zip("buckets", "tfs")
+    ex = F.explode_outer(z) if keep_empty else F.explode(z)
+    keep = [c for c in table.columns if c not in ("buckets", "tfs")]
+    return (table.select(*keep, ex.alias("_e"))
+            .select(*keep, F.col("_e.buckets").alias("bucket"), F.col("_e.tfs").alias("tf")))
 
-def check_classes(scored: DataFrame, labels: list) -> None:
-    """Fail when a class is missing from training or the test share is empty."""
-    counts = {(r["label"], r["in_train"]): r["n"]
-              for r in scored.groupBy("label", "in_train").agg(F.count(F.lit(1)).alias("n")).collect()}
-    missing = [labels[i] for i in range(len(labels)) if counts.get((float(i), True), 0) == 0]
-    if missing:
-        raise ModelDataError(f"training share lacks sentiment class(es) {missing}")
-    if sum(n for (_, t), n in counts.items() if not t) == 0:
-        raise ModelDataError("test share is empty")
 
+def idf_weights(entries_: DataFrame, n_rows: int, min_doc_freq: int = 0) -> DataFrame:
+    """(bucket, df, idf): idf = ln((N+1)/(df+1)), or 0 when df < min_doc_freq.
 
-def fit(rows: DataFrame, min_doc_freq: int = 0, train: float = TRAIN_FRACTION, seed: int = SEED,
-        smoothing: float = SMOOTHING) -> FittedModel:
-    """Fit the whole model on model rows (review_id, text, sentiment)."""
-    fm, feats = featurize(rows, min_doc_freq)
-    scored = feats.withColumn("in_train", split_column("review_id", train, seed)).persist()
-    labels = list(fm.stages[0].labels)
-    check_classes(scored, labels)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                    modelType="multinomial").fit(scored.where("in_train"))
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    pipeline = PipelineModel(stages=fm.stages[1:] + [nb, decode])
-    return FittedModel(pipeline, labels, scored)
+    A row's sparse vector holds each bucket once, so counting entries per
+    bucket counts the rows holding it.
+    """
+    df = entries_.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    idf = F.when(F.col("df") >= min_doc_freq, F.ln(F.lit(n_rows + 1.0) / (F.col("df") + 1.0))).otherwise(0.0)
+    return df.select("bucket", "df", idf.alias("idf"))
 
 
-def test_predictions(model: FittedModel) -> DataFrame:
-    """Test rows scored by the fitted classifier: review_id, sentiment, predicted."""
-    nb, decode = model.pipeline.stages[-2], model.pipeline.stages[-1]
-    test = model.scored.where(~F.col("in_train"))
-    out = decode.transform(nb.transform(test))
-    return out.select("review_id", "sentiment", F.col("predicted_label").cast("int").alias("predicted"))
+@dataclass
+class SentimentModel:
+    """A fitted model: class parameters on the driver, the bucket table in storage."""
+
+    sentiments: list        # sentiment by label index
+    train_rows: list        # n_c
+    log_prior: list
+    weight_total: list      # S_c
+    n_rows: int             # N, for IDF of buckets unseen at fit time
+    min_doc_freq: int
+    num_features: int
+    buckets: DataFrame      # bucket, df, idf, d (array of ln(S_cj + smoothing) - ln(smoothing))
+    smoothing: float = SMOOTHING
+
+    @property
+    def log_default(self) -> list:
+        s = self.smoothing
+        return [float(math.log(s) - math.log(w + s * self.num_features)) for w in self.weight_total]
+
+    def unseen_idf(self) -> float:
+        return 0.0 if self.min_doc_freq > 0 else float(math.log(self.n_rows + 1.0))
+
+    def save(self, path: str) -> None:
+        spark = self.buckets.sparkSession
+        self.buckets.write.mode("overwrite").parquet(f"{path}/buckets")
+        classes = [(i, int(s), int(n), float(p), float(w), int(self.n_rows), int(self.min_doc_freq),
+                    int(self.num_features), float(self.smoothing))
+                   for i, (s, n, p, w) in enumerate(zip(self.sentiments, self.train_rows, self.log_prior,
+                                                        self.weight_total))]
+        spark.createDataFrame(classes, CLASSES_SCHEMA).write.mode("overwrite").parquet(f"{path}/classes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
+        rows = sorted(spark.read.parquet(f"{path}/classes").collect(), key=lambda r: r.label)
+        r0 = rows[0]
+        return cls([r.sentiment for r in rows], [r.train_rows for r in rows], [r.log_prior for r in rows],
+                   [r.weight_total for r in rows], r0.n_rows, r0.min_doc_freq, r0.num_features,
+                   spark.read.parquet(f"{path}/buckets"), r0.smoothing)
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """Per class: sentiment, label, train_rows, log_prior, weight_total."""
+        return spark.createDataFrame(
+            [(int(s), float(i), int(n), float(p), float(w)) for i, (s, n, p, w) in
+             enumerate(zip(self.sentiments, self.train_rows, self.log_prior, self.weight_total))],
+            "sentiment int, label double, train_rows bigint, log_prior double, weight_total double")
+
+    def predict(self, table: DataFrame, carry=("review_id", "sentiment")) -> DataFrame:
+        """Predicted sentiment for every row of a keyed table (see `model_table`).
+
+        One broadcast join of the entries with the bucket table and one
+        aggregation per row; rows without words get the class with the
+        largest prior.
+        """
+        e = entries(table.select("_row", *carry, "buckets", "tfs"), keep_empty=True)
+        j = e.join(F.broadcast(self.buckets.select("bucket", "idf", "d")), "bucket", "left")
+        idf = F.when(F.col("bucket").isNull(), F.lit(0.0)).otherwise(
+            F.coalesce(F.col("idf"), F.lit(self.unseen_idf())))
+        x = F.coalesce(F.col("tf") * idf, F.lit(0.0))
+        n = len(self.sentiments)
+        sums = [F.sum(x * F.coalesce(F.element_at("d", c + 1), F.lit(0.0))).alias(f"_d{c}") for c in range(n)]
+        per_row = j.groupBy("_row", *carry).agg(F.sum(x).alias("_x"), *sums)
+        scores = F.array(*[F.lit(self.log_prior[c]) + F.lit(self.log_default[c]) * F.col("_x") + F.col(f"_d{c}")
+                           for c in range(n)])
+        best = F.array_position(scores, F.array_max(scores))
+        predicted = F.element_at(F.array(*[F.lit(int(s)) for s in self.sentiments]), best.cast("int"))
+        return per_row.select(*carry, predicted.cast("int").alias("predicted"))
+
+
+CLASSES_SCHEMA = ("label int, sentiment int, train_rows bigint, log_prior double, weight_total double, "
+                  "n_rows bigint, min_doc_freq int, num_features int, smoothing double")
+
+
+def label_order(counts: dict) -> list:
+    """Sentiments by descending frequency; ties by the sentiment as text."""
+    return sorted(counts, key=lambda s: (-counts[s], str(s)))
+
+
+def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = SMOOTHING) -> SentimentModel:
+    """Fit on a keyed model table; the model is written under `path` and returned."""
+    spark = table.sparkSession
+    shares = {(r["sentiment"], r["in_train"]): r["n"] for r in
+              table.groupBy("sentiment", "in_train").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {}
+    for (s, _), n in shares.items():
+        totals[s] = totals.get(s, 0) + n
+    sentiments = label_order(totals)
+    missing = [s for s in sentiments if shares.get((s, True), 0) == 0]
+    if missing:
+        raise ModelDataError(f"training share lacks sentiment class(es) {missing}")
+    if sum(n for (_, t), n in shares.items() if not t) == 0:
+        raise ModelDataError("test share is empty")
+    n_rows = sum(totals.values())
+    train_rows = [shares[(s, True)] for s in sentiments]
+    n_train, n_classes = sum(train_rows), len(sentiments)
+    log_prior = [math.log((c + smoothing) / (n_train + n_classes * smoothing)) for c in train_rows]
+
+    label = (F.array_position(F.array(*[F.lit(int(s)) for s in sentiments]), F.col("sentiment")) - 1)
+    e = entries(table.select("sentiment", "in_train", "buckets", "tfs"))
+    idf = idf_weights(e, n_rows, min_doc_freq)
+    idf.write.mode("overwrite").parquet(f"{path}/_idf")
+    idf = spark.read.parquet(f"{path}/_idf")
+
+    x = (e.where("in_train").join(F.broadcast(idf.select("bucket", "idf")), "bucket")
+         .select(label.cast("int").alias("label"), "bucket", (F.col("tf") * F.col("idf")).alias("x")))
+    class_sums = x.groupBy("label", "bucket").agg(F.sum("x").alias("s"))
+    class_sums.write.mode("overwrite").parquet(f"{path}/_class_sums")
+    class_sums = spark.read.parquet(f"{path}/_class_sums")
+    totals_by_label = {r["label"]: r["w"] for r in class_sums.groupBy("label").agg(F.sum("s").alias("w")).collect()}
+    weight_total = [float(totals_by_label.get(i, 0.0)) for i in range(n_classes)]
+
+    d = class_sums.groupBy("bucket").agg(*[
+        F.sum(F.when(F.col("label") == i, F.ln((F.col("s") + smoothing) / smoothing))).alias(f"_d{i}")
+        for i in range(n_classes)])
+    buckets = idf.join(d, "bucket", "left").select(
+        "bucket", "df", "idf", F.array(*[F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) for i in range(n_classes)]).alias("d"))
+    model = SentimentModel(sentiments, train_rows, log_prior, weight_total, n_rows, min_doc_freq,
+                           fx.NUM_FEATURES, buckets, smoothing)
+    model.save(path)
+    return SentimentModel.load(spark, path)
+
+
+def test_predictions(model: SentimentModel, table: DataFrame) -> DataFrame:
+    """Test rows scored by the model: review_id, sentiment, predicted."""
+    return model.predict(table.where(~F.col("in_train")))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -119,33 +246,24 @@ def accuracy_breakdown(predictions: DataFrame) -> DataFrame:
     return acc.select(rows)
 
 
-def class_parameters(model: FittedModel) -> DataFrame:
-    """Per class: sentiment, label, train_rows, log_prior, weight_total.
+def classify(rows: DataFrame, work: str, min_doc_freq: int = 0, train: float = TRAIN_FRACTION,
+             seed: int = SEED):
+    """The classification job over model rows (review_id, text, sentiment).
 
-    Computed from the training rows with one aggregation over the sparse
-    feature values; nothing of the 2^20-wide model is pulled to the driver.
+    Intermediate tables and the model go under `work`. Returns (model, keyed
+    table, test predictions, one-row result).
     """
-    train = model.scored.where("in_train")
-    weight = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda acc, x: acc + x)
-    per_class = train.groupBy("label").agg(F.count(F.lit(1)).alias("train_rows"),
-                                           F.sum(weight).alias("weight_total"))
-    n_classes = len(model.labels)
-    # per_class has one row per class (at most three), so one window partition is fine.
-    n_train = F.sum("train_rows").over(Window.partitionBy(F.lit(0)))
-    return per_class.select(
-        F.element_at(F.array(*[F.lit(int(s)) for s in model.labels]), F.col("label").cast("int") + 1)
-        .alias("sentiment"),
-        "label", "train_rows",
-        F.ln((F.col("train_rows") + 1) / (n_train + n_classes)).alias("log_prior"),
-        "weight_total")
-
-
-def classify(enriched: DataFrame, min_doc_freq: int = 0, train: float = TRAIN_FRACTION, seed: int = SEED):
-    """The classification job over typed enriched rows with review ids.
-
-    Returns (fitted model, test predictions, one-row result). The caller
-    releases `model.scored` when done.
+    table = model_table(rows, f"{work}/rows", train, seed)
+    model = fit(table, f"{work}/model", min_doc_freq)
+    predictions = test_predictions(model, table)
+    return model, table, predictions, result(predictions)
+
+
+def score(model: SentimentModel, rows: DataFrame, work: str) -> DataFrame:
+    """Predicted sentiment of new rows (review_id, text): review_id, predicted.
+
+    The rows are hashed and keyed into a table under `work` first, so each
+    row, repeats included, is scored once.
     """
-    model = fit(fx.model_rows(enriched), min_doc_freq, train, seed)
-    predictions = test_predictions(model)
-    return model, predictions, result(predictions)
+    keyed = model_table(rows.withColumn("sentiment", F.lit(None).cast("int")), work, 1.0)
+    return model.predict(keyed, carry=("review_id",))

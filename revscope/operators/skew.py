@@ -8,14 +8,15 @@ columns (stable under recomputation), and the matching rows of the small side
 are repeated once per salt value. Other keys keep salt 0 and join as usual.
 
 The hot-key table is at most `max_hot_keys` rows (the heaviest keys), so
-broadcasting it is bounded; keys beyond that cap simply join unsalted, which
-is still exact. Spark remains free to broadcast the small side when its
-checked size is under the broadcast threshold, and AQE can still split what
-is left.
+fetching and broadcasting it is bounded; keys beyond that cap simply join
+unsalted, which is still exact. Spark remains free to broadcast the small
+side when its checked size is under the broadcast threshold, and AQE can
+still split what is left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -35,14 +36,26 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
                 hot_from: DataFrame = None) -> DataFrame:
     """`large.join(small, key, how)` for how in inner/left, robust to hot keys.
 
+    Hot keys are found first by a partial aggregation over the key column
+    (one small job); the list is at most `max_hot_keys` rows, so it is
+    fetched and broadcast as a bounded local table. Without hot keys the
+    join is left to Spark as it is: broadcast when the small side's checked
+    size allows, else a sort-merge join with AQE's skew handling.
     `hot_from` is a cheaper frame to count keys on (for example the large
-    side before costly filters); which keys count as hot only affects balance,
-    never the result.
+    side before costly filters); which keys count as hot only affects
+    balance, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     source = large if hot_from is None else hot_from
-    hot = F.broadcast(hot_keys(source.select(key), key, hot_rows, max_hot_keys))
+    hot_rows_found = hot_keys(source.select(key), key, hot_rows, max_hot_keys).collect()
+    if not hot_rows_found:
+        return large.join(small, key, how)
+    spark = large.sparkSession
+    key_type = large.schema[key].dataType
+    hot = F.broadcast(spark.createDataFrame(
+        [(r[key], r["_salts"]) for r in hot_rows_found],
+        T.StructType([T.StructField(key, key_type), T.StructField("_salts", T.IntegerType())])))
     salts = F.col("_salts")
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     left = (large.join(hot, key, "left")

@@ -32,31 +32,32 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
         "review_id", F.col("bucket").cast("int"), F.col("raw_features").alias("tf"))
 
 
-def _tf_idf(spark, root, min_doc_freq) -> DataFrame:
-    _, feats = nb.featurize(_model_rows(spark, root), min_doc_freq)
-    e = fx.sparse_entries(feats.select("review_id", "raw_features", "features"), "raw_features", "features")
-    return e.select("review_id", F.col("bucket").cast("int"), F.col("raw_features").alias("tf"),
-                    F.col("features").alias("weight"))
+def _tf_idf(spark, root, min_doc_freq, job) -> DataFrame:
+    table = nb.model_table(_model_rows(spark, root), f"{job_dir(spark, job, root)}/rows")
+    e = nb.entries(table.select("review_id", "buckets", "tfs"))
+    idf = nb.idf_weights(e, table.count(), min_doc_freq)
+    # The IDF table has at most one row per bucket (2^20), whatever the data size.
+    return (e.join(F.broadcast(idf.select("bucket", "idf")), "bucket")
+            .select("review_id", F.col("bucket").cast("int"), "tf", (F.col("tf") * F.col("idf")).alias("weight")))
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """(review_id, bucket, tf, weight) with IDF fitted over all model rows."""
-    return _tf_idf(spark, root, 0)
+    return _tf_idf(spark, root, 0, "tf_idf")
 
 
 def tf_idf_min_df(spark: SparkSession, root: str) -> DataFrame:
     """As tf_idf, with zero weight for buckets in fewer than five model rows."""
-    return _tf_idf(spark, root, 5)
+    return _tf_idf(spark, root, 5, "tf_idf_min_df")
 
 
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment classes with their label index (by descending frequency) and row counts."""
-    rows = _model_rows(spark, root)
-    indexer = fx.label_indexer().fit(rows)
-    labels = [int(s) for s in indexer.labels]
-    counts = rows.groupBy("sentiment").agg(F.count(F.lit(1)).alias("rows"))
-    order = F.array_position(F.array(*[F.lit(s) for s in labels]), F.col("sentiment")) - 1
-    return counts.select("sentiment", order.cast("double").alias("label"), "rows")
+    counts = _model_rows(spark, root).groupBy("sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per class (at most three): the order is fixed on the driver.
+    order = nb.label_order({r["sentiment"]: r["rows"] for r in counts.collect()})
+    label = F.array_position(F.array(*[F.lit(int(s)) for s in order]), F.col("sentiment")) - 1
+    return counts.select("sentiment", label.cast("double").alias("label"), "rows")
 
 
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
@@ -64,22 +65,33 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
     return _model_rows(spark, root).select("review_id", nb.split_column().alias("in_train"))
 
 
+def _fit(spark, root, job, min_doc_freq=0):
+    work = job_dir(spark, job, root)
+    table = nb.model_table(_model_rows(spark, root), f"{work}/rows")
+    return nb.fit(table, f"{work}/model", min_doc_freq), table
+
+
 def fit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Per-class parameters of the naive Bayes model fitted on the training share."""
-    return nb.class_parameters(nb.fit(_model_rows(spark, root)))
+    model, _ = _fit(spark, root, "fit_naive_bayes")
+    return model.parameters(spark)
 
 
 def predict_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Predicted sentiment of every test row."""
-    return nb.test_predictions(nb.fit(_model_rows(spark, root)))
+    model, table = _fit(spark, root, "predict_sentiment")
+    return nb.test_predictions(model, table)
+
+
+def _accuracy(spark, root, job, min_doc_freq) -> float:
+    model, table = _fit(spark, root, job, min_doc_freq)
+    return float(nb.accuracy(nb.test_predictions(model, table)).first()["accuracy"])
 
 
 def _classify(spark, root, min_doc_freq, job) -> DataFrame:
-    model = nb.fit(_model_rows(spark, root), min_doc_freq)
-    acc = nb.accuracy(nb.test_predictions(model)).first()["accuracy"]
-    out = spark.createDataFrame([(nb.MODEL_NAME, float(acc))], "model string, accuracy double")
+    acc = _accuracy(spark, root, job, min_doc_freq)
+    out = spark.createDataFrame([(nb.MODEL_NAME, acc)], "model string, accuracy double")
     write_report(out, f"{job_dir(spark, job, root)}/result")
-    model.scored.unpersist()
     return out
 
 
@@ -94,41 +106,37 @@ def classify_sentiment_min_df(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_min_doc_freq(spark: SparkSession, root: str) -> DataFrame:
-    """Test accuracy with minimum document frequency 0 and 5."""
-    rows = _model_rows(spark, root)
+    """Test accuracy with minimum document frequency 0 and 5, on one hashed table."""
+    work = job_dir(spark, "compare_min_doc_freq", root)
+    table = nb.model_table(_model_rows(spark, root), f"{work}/rows")
     out = []
     for m in (0, 5):
-        model = nb.fit(rows, m)
-        out.append((m, float(nb.accuracy(nb.test_predictions(model)).first()["accuracy"])))
-        model.scored.unpersist()
+        model = nb.fit(table, f"{work}/model_{m}", m)
+        out.append((m, float(nb.accuracy(nb.test_predictions(model, table)).first()["accuracy"])))
     return spark.createDataFrame(out, "min_doc_freq int, accuracy double")
 
 
 def accuracy_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """The model's test accuracy and its complement as an 'Error' row."""
-    model = nb.fit(_model_rows(spark, root))
-    rows = nb.accuracy_breakdown(nb.test_predictions(model)).collect()
+    model, table = _fit(spark, root, "accuracy_breakdown")
+    rows = nb.accuracy_breakdown(nb.test_predictions(model, table)).collect()
     out = spark.createDataFrame([tuple(r) for r in rows], "model string, accuracy double")
     write_report(out, f"{job_dir(spark, 'accuracy_breakdown', root)}/result")
-    model.scored.unpersist()
     return out
 
 
-def fit_and_save(spark: SparkSession, root: str, path: str = None) -> str:
-    """Fit the classifier on the interchange rows and save it; returns its path."""
-    path = path or f"{job_dir(spark, 'sentiment_model', root)}/model"
-    model = nb.fit(_model_rows(spark, root))
-    model.pipeline.write().overwrite().save(path)
-    model.scored.unpersist()
-    return path
+def fit_and_save(spark: SparkSession, root: str) -> str:
+    """Fit the classifier on the interchange rows; returns the saved model's path."""
+    work = job_dir(spark, "sentiment_model", root)
+    nb.fit(nb.model_table(_model_rows(spark, root), f"{work}/rows"), f"{work}/model")
+    return f"{work}/model"
 
 
 def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Predict sentiment of freshly prepared reviews with the saved classifier."""
-    from pyspark.ml import PipelineModel
-    pipeline = PipelineModel.load(fit_and_save(spark, root))
+    model = nb.SentimentModel.load(spark, fit_and_save(spark, root))
     rows = prepared_with_ids(spark, root).where(F.col("text").isNotNull()).select("review_id", "text")
-    return pipeline.transform(rows).select("review_id", F.col("predicted_label").cast("int").alias("predicted"))
+    return nb.score(model, rows, f"{job_dir(spark, 'score_reviews', root)}/rows")
 
 
 # ---------------------------------------------------------------------------

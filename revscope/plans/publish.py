@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope import schemas
+from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators import reports
@@ -101,9 +102,8 @@ def analyze(enriched: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:
     """
     spark = enriched.sparkSession
     stacked = publish_reports(enriched, out)
-    model, _, result = nb.classify(enriched, min_doc_freq)
+    _, _, _, result = nb.classify(fx.model_rows(enriched), f"{out}/_model", min_doc_freq)
     acc = float(result.first()["accuracy"])
-    model.scored.unpersist()
     result = spark.createDataFrame([(nb.MODEL_NAME, acc)], schemas.RESULT)
     delimited.write_report(result, f"{out}/result")
     result_row = result.select(

@@ -9,11 +9,11 @@ dropped for lateness: a review arriving long after its date is judged by its
 date.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope import schemas
+from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators import reports
 from revscope.plans import sql_fragments as sq
@@ -82,17 +82,18 @@ def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame
 
     Each micro-batch is prepared by the batch job, hot businesses salted per
     batch. With `model_path`, rows with text are scored by the saved
-    classifier instead, and (review_id, predicted) is appended.
+    classifier instead (loaded once, not refitted), and (review_id,
+    predicted) is appended; each batch's keyed rows are kept beside the
+    table under `<table>_rows`.
     """
     src = read_stream(spark, reviews_path, schemas.REVIEWS, max_files)
-    model = PipelineModel.load(model_path) if model_path else None
+    model = nb.SentimentModel.load(spark, model_path) if model_path else None
 
     def handle(batch: DataFrame, batch_id: int):
         prepared = prep.prepare_enriched(batch, businesses, keep_id=True)
         if model is not None:
             rows = prepared.where(F.col("text").isNotNull()).select("review_id", "text")
-            prepared = model.transform(rows).select(
-                "review_id", F.col("predicted_label").cast("int").alias("predicted"))
+            prepared = nb.score(model, rows, sinks.batch_path(f"{table}_rows", batch_id))
         sinks.write_batch(prepared, table, batch_id)
 
     return sinks.run(src, handle, checkpoint)

@@ -114,24 +114,62 @@ def test_tokens_and_stop_words(spark):
 
 
 @pytest.mark.parametrize("min_doc_freq", [0, 5])
-def test_model_matches_brute_force(spark, min_doc_freq):
+def test_model_matches_brute_force(spark, tmp_out, min_doc_freq):
     rows = make_rows()
     df = spark.createDataFrame(rows, "review_id string, text string, sentiment int").repartition(3)
-    model = nb.fit(df, min_doc_freq)
+    table = nb.model_table(df, f"{tmp_out}/rows")
+    model = nb.fit(table, f"{tmp_out}/model", min_doc_freq)
     labels, params, preds, idf, _ = brute_force(rows, min_doc_freq)
-    assert [int(x) for x in model.labels] == labels
-    got = {r.review_id: r.predicted for r in nb.test_predictions(model).collect()}
+    assert [int(x) for x in model.sentiments] == labels
+    got = {r.review_id: r.predicted for r in nb.test_predictions(model, table).collect()}
     assert got == preds
-    p = {r.sentiment: r for r in nb.class_parameters(model).collect()}
+    p = {r.sentiment: r for r in model.parameters(spark).collect()}
     for s, (n_c, lp, total) in params.items():
         assert p[s].train_rows == n_c
         assert p[s].log_prior == pytest.approx(lp, abs=1e-9)
         assert p[s].weight_total == pytest.approx(total, rel=1e-9)
-    # The saved pipeline predicts the same on the test rows.
-    test_rows = df.where(~nb.split_column())
-    again = {r.review_id: r.predicted for r in model.predict(test_rows).collect()}
+    # Scoring new rows with the saved model gives the same predictions.
+    loaded = nb.SentimentModel.load(spark, f"{tmp_out}/model")
+    test_rows = df.where(~nb.split_column()).select("review_id", "text")
+    again = {r.review_id: r.predicted for r in nb.score(loaded, test_rows, f"{tmp_out}/new").collect()}
     assert again == preds
-    model.scored.unpersist()
+
+
+def test_repeated_rows_count_as_often_as_they_occur(spark, tmp_out):
+    rows = make_rows(120, seed=11)
+    doubled = rows + rows[:40]
+    df = spark.createDataFrame(doubled, "review_id string, text string, sentiment int")
+    model = nb.fit(nb.model_table(df, f"{tmp_out}/rows"), f"{tmp_out}/model")
+    _, params, _, _, _ = brute_force_multiset(doubled)
+    got = {r.sentiment: (r.train_rows, r.weight_total) for r in model.parameters(spark).collect()}
+    for s, (n_c, _, total) in params.items():
+        assert got[s][0] == n_c and got[s][1] == pytest.approx(total, rel=1e-9)
+
+
+def brute_force_multiset(rows):
+    """As brute_force, but rows sharing a review id are separate documents."""
+    keyed = [(f"{rid}#{i}", t, s) for i, (rid, t, s) in enumerate(rows)]
+    split = {f"{rid}#{i}": in_train(rid) for i, (rid, _, _) in enumerate(rows)}
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    n = len(keyed)
+    docs = {}
+    for k, text, s in keyed:
+        tf = {}
+        for w in python_tokens(text):
+            if w not in stop:
+                tf[bucket(w)] = tf.get(bucket(w), 0.0) + 1.0
+        docs[k] = (tf, s)
+    df = {}
+    for tf, _ in docs.values():
+        for b in tf:
+            df[b] = df.get(b, 0) + 1
+    idf = {b: math.log((n + 1) / (c + 1)) for b, c in df.items()}
+    params = {}
+    for k, (tf, s) in docs.items():
+        if split[k]:
+            c, _, w = params.get(s, (0, 0.0, 0.0))
+            params[s] = (c + 1, 0.0, w + sum(v * idf[b] for b, v in tf.items()))
+    return None, params, None, idf, docs
 
 
 def test_split_is_stable_under_repartitioning(spark):
@@ -142,21 +180,23 @@ def test_split_is_stable_under_repartitioning(spark):
     assert s1 == s2 == {rid: in_train(rid) for rid, _, _ in rows}
 
 
-def test_missing_training_class_fails(spark):
+def test_missing_training_class_fails(spark, tmp_out):
     rows = make_rows(60)
     # Every negative row is moved to the test share by giving it a test-share id.
     test_ids = [f"t{i}" for i in range(5000) if not in_train(f"t{i}")]
     rows = [(test_ids.pop() if s == -1 else rid, t, s) for rid, t, s in rows]
     df = spark.createDataFrame(rows, "review_id string, text string, sentiment int")
+    table = nb.model_table(df, f"{tmp_out}/rows")
     with pytest.raises(nb.ModelDataError, match="lacks"):
-        nb.fit(df)
+        nb.fit(table, f"{tmp_out}/model")
 
 
-def test_empty_test_share_fails(spark):
+def test_empty_test_share_fails(spark, tmp_out):
     rows = [(f"x{i}", "good food", 1 if i % 2 else -1) for i in range(200) if in_train(f"x{i}")]
     df = spark.createDataFrame(rows, "review_id string, text string, sentiment int")
+    table = nb.model_table(df, f"{tmp_out}/rows")
     with pytest.raises(nb.ModelDataError, match="empty"):
-        nb.fit(df)
+        nb.fit(table, f"{tmp_out}/model")
 
 
 def test_accuracy_breakdown_sums_to_one(spark):

@@ -76,3 +76,8 @@ def test_stream_star_distribution_matches_batch(spark, sf):
     from revscope.plans.tables import prepared_with_ids
     want = _sorted(reports.review_star_distribution(prepared_with_ids(spark, sf)).collect())
     assert got == want
+
+
+def test_stream_scores_match_batch_scores(spark, sf):
+    from revscope.plans.model import score_reviews
+    assert _sorted(jobs.stream_score_reviews(spark, sf).collect()) == _sorted(score_reviews(spark, sf).collect())
