@@ -61,6 +61,25 @@ def read_interchange(spark: SparkSession, path: str, schema=schemas.INTERCHANGE_
     return read_delimited(spark, path, schema, sep="|")
 
 
+def write_enriched(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Publish an enriched table as pipe-delimited text ("csv") or Parquet, replacing `path`."""
+    if fmt == "csv":
+        write_interchange(df, path)
+    elif fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt}")
+
+
+def read_enriched(spark: SparkSession, path: str, fmt: str = "csv", schema=schemas.INTERCHANGE_TEXT) -> DataFrame:
+    """Load a published enriched table; delimited text comes back as text columns."""
+    if fmt == "csv":
+        return read_interchange(spark, path, schema)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    raise ValueError(f"unknown format {fmt}")
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """One report as comma-delimited text with a header, in one ordered file.
 
