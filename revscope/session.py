@@ -30,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, so reruns resume in place."""
-    tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
+    """A stable folder for one job over given inputs, so reruns resume in place.
+
+    The library version is part of the key: a new version, whose state or
+    outputs may be laid out differently, starts afresh instead of resuming
+    from an older version's checkpoint.
+    """
+    from revscope import __version__
+    tag = hashlib.sha1("\x00".join((__version__,) + inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{tag}"
