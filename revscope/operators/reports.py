@@ -86,6 +86,20 @@ def sentiment_distribution(df: DataFrame) -> DataFrame:
     return sort_descending(agg, "sentiment")
 
 
+def top_categories_by_reviews(df: DataFrame, k: int = K) -> DataFrame:
+    """The k categories with the most prepared review rows.
+
+    A business's comma-separated category list is split and trimmed; each
+    review counts once for every distinct category of its business. A
+    category on most businesses is a hot group, collapsed map-side by the
+    partial aggregation before the shuffle.
+    """
+    cats = F.array_distinct(F.transform(F.split(F.col("categories"), ","), lambda c: F.trim(c)))
+    exploded = df.select(F.explode(cats).alias("category")).where(F.col("category") != "")
+    agg = exploded.groupBy("category").agg(F.count(F.lit(1)).alias("reviews"))
+    return top_k(agg, "reviews", k, ties=("category",))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"))
 

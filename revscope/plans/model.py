@@ -125,6 +125,13 @@ def accuracy_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows per (star sentiment, predicted sentiment) pair of the classifier."""
+    model, table = _fit(spark, root, "confusion_matrix")
+    return (nb.test_predictions(model, table).groupBy("sentiment", "predicted")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def fit_and_save(spark: SparkSession, root: str) -> str:
     """Fit the classifier on the interchange rows; returns the saved model's path."""
     work = job_dir(spark, "sentiment_model", root)

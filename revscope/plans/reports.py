@@ -14,6 +14,14 @@ def _rows(spark, root):
         "name", "city", "review_stars", "business_stars", "review_count")
 
 
+def top_categories_by_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Ten business categories with the most prepared reviews since 2020."""
+    from revscope.operators.prepare import prepare_enriched
+    from revscope.sources import tables
+    prepared = prepare_enriched(tables.reviews(spark, root), tables.businesses(spark, root), wide=True)
+    return reports.top_categories_by_reviews(prepared.select("categories"))
+
+
 def top_names_by_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Ten names with the most rows carrying a review rating."""
     return reports.top_names_by_reviews(_rows(spark, root))
@@ -139,3 +147,16 @@ def stacked_reports_sql(source: str) -> str:
 
 
 BUILD_REPORTS_SQL = stacked_reports_sql(_T)
+
+TOP_CATEGORIES_BY_REVIEWS_SQL = f"""
+WITH prepared AS (
+  SELECT b.categories
+  FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+  WHERE r.date >= TIMESTAMP '2020-01-01 00:00:00' AND b.is_open = 1
+    AND {sq.normalize('r.text')} IS DISTINCT FROM ''
+), cats AS (
+  SELECT unnest(list_distinct(list_transform(string_split(categories, ','), lambda c: trim(c)))) AS category
+  FROM prepared
+)
+SELECT category, count(*) AS reviews FROM cats WHERE category <> ''
+GROUP BY category ORDER BY reviews DESC, category ASC LIMIT 10"""

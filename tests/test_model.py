@@ -205,3 +205,12 @@ def test_accuracy_breakdown_sums_to_one(spark):
     rows = {r.model: r.accuracy for r in nb.accuracy_breakdown(df).collect()}
     assert rows[nb.MODEL_NAME] == pytest.approx(2 / 3) and rows["Error"] == pytest.approx(1 / 3)
     assert sum(rows.values()) == pytest.approx(1.0)
+
+
+def test_confusion_matrix_agrees_with_accuracy(spark, sf):
+    from revscope.plans import model as jobs
+    cells = jobs.confusion_matrix(spark, sf).collect()
+    total = sum(r.rows for r in cells)
+    correct = sum(r.rows for r in cells if r.sentiment == r.predicted)
+    acc = jobs.classify_sentiment(spark, sf).first().accuracy
+    assert total > 0 and correct / total == pytest.approx(acc)

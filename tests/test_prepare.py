@@ -100,3 +100,10 @@ def test_prepare_pushes_filters_to_scan(spark, tmp_out):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date" in plan and "EqualTo(is_open,1)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_top_categories_counts_each_review_once_per_category(spark):
+    df = spark.createDataFrame(
+        [("Food, Bars",), ("Food, Food",), ("Bars",), (None,), ("",), (" Cafe ,Food",)], "categories string")
+    got = [tuple(r) for r in reports.top_categories_by_reviews(df).collect()]
+    assert got == [("Food", 3), ("Bars", 2), ("Cafe", 1)]

@@ -33,6 +33,7 @@ CASES = [
     (reports.review_star_distribution, reports.REVIEW_STAR_DISTRIBUTION_SQL),
     (reports.business_star_distribution, reports.BUSINESS_STAR_DISTRIBUTION_SQL),
     (reports.sentiment_distribution, reports.SENTIMENT_DISTRIBUTION_SQL),
+    (reports.top_categories_by_reviews, reports.TOP_CATEGORIES_BY_REVIEWS_SQL),
     (model.tokenize, model.TOKENIZE_SQL),
     (model.index_labels, model.INDEX_LABELS_SQL),
     (model.split_train_test, model.SPLIT_TRAIN_TEST_SQL),
