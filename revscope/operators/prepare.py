@@ -28,10 +28,15 @@ BUSINESS_COLUMNS = ["name", "city", "state", "latitude", "longitude", "business_
 
 
 def reviews_since(reviews: DataFrame, since=SINCE) -> DataFrame:
-    """Reviews whose date >= `since` (a naive datetime); null dates dropped."""
+    """Reviews whose date >= `since` (a naive datetime or its ISO text); null dates dropped.
+
+    The bound is written as wall-clock text cast to timestamp_ntz, so neither
+    the Python process's nor the session's time zone can shift it.
+    """
     if isinstance(since, str):
         since = dt.datetime.fromisoformat(since)
-    return reviews.where(F.col("date") >= F.lit(since).cast("timestamp_ntz"))
+    bound = F.lit(since.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return reviews.where(F.col("date") >= bound)
 
 
 def open_businesses(businesses: DataFrame) -> DataFrame:
