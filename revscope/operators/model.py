@@ -101,6 +101,19 @@ def idf_weights(entries_: DataFrame, n_rows: int, min_doc_freq: int = 0) -> Data
     return df.select("bucket", "df", idf.alias("idf"))
 
 
+def tf_idf(table: DataFrame, min_doc_freq: int = 0) -> DataFrame:
+    """(review_id, bucket, tf, weight) for every stored entry of a keyed model table.
+
+    weight = tf * ln((N+1)/(df+1)) over all rows of the table (zero below
+    `min_doc_freq`); the IDF table has at most one row per bucket, which
+    bounds its broadcast.
+    """
+    e = entries(table.select("review_id", "buckets", "tfs"))
+    idf = idf_weights(e, table.count(), min_doc_freq)
+    return (e.join(F.broadcast(idf.select("bucket", "idf")), "bucket")
+            .select("review_id", F.col("bucket").cast("int"), "tf", (F.col("tf") * F.col("idf")).alias("weight")))
+
+
 @dataclass
 class SentimentModel:
     """A fitted model: class parameters on the driver, the bucket table in storage."""

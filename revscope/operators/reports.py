@@ -76,9 +76,13 @@ def business_star_distribution(df: DataFrame) -> DataFrame:
 
 
 def with_sentiment(df: DataFrame) -> DataFrame:
+    """Adds the star-derived `sentiment` (see `revscope.functions.sentiment`)."""
     return df.withColumn("sentiment", sentiment("review_stars"))
 
 
+label_sentiment = with_sentiment
+
+
 def sentiment_distribution(df: DataFrame) -> DataFrame:
     """Star-derived sentiment per row (not a prediction); null text counts too."""
     agg = (with_sentiment(df).groupBy("sentiment")

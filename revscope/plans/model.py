@@ -34,11 +34,7 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def _tf_idf(spark, root, min_doc_freq, job) -> DataFrame:
     table = nb.model_table(_model_rows(spark, root), f"{job_dir(spark, job, root)}/rows")
-    e = nb.entries(table.select("review_id", "buckets", "tfs"))
-    idf = nb.idf_weights(e, table.count(), min_doc_freq)
-    # The IDF table has at most one row per bucket (2^20), whatever the data size.
-    return (e.join(F.broadcast(idf.select("bucket", "idf")), "bucket")
-            .select("review_id", F.col("bucket").cast("int"), "tf", (F.col("tf") * F.col("idf")).alias("weight")))
+    return nb.tf_idf(table, min_doc_freq)
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:

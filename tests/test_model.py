@@ -214,3 +214,16 @@ def test_confusion_matrix_agrees_with_accuracy(spark, sf):
     correct = sum(r.rows for r in cells if r.sentiment == r.predicted)
     acc = jobs.classify_sentiment(spark, sf).first().accuracy
     assert total > 0 and correct / total == pytest.approx(acc)
+
+
+@pytest.mark.parametrize("min_doc_freq", [0, 5])
+def test_tf_idf_matches_brute_force(spark, tmp_out, min_doc_freq):
+    rows = make_rows(150, seed=5)
+    df = spark.createDataFrame(rows, "review_id string, text string, sentiment int")
+    table = nb.model_table(df, f"{tmp_out}/rows")
+    _, _, _, idf, docs = brute_force(rows, min_doc_freq)
+    want = {(rid, b): (tf, tf * idf[b]) for rid, (tfs, _) in docs.items() for b, tf in tfs.items()}
+    got = {(r.review_id, r.bucket): (r.tf, r.weight) for r in nb.tf_idf(table, min_doc_freq).collect()}
+    assert set(got) == set(want)
+    for k, (tf, w) in want.items():
+        assert got[k][0] == tf and got[k][1] == pytest.approx(w, abs=1e-12)
