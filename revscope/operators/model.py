@@ -232,7 +232,8 @@ def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = S
     model = SentimentModel(sentiments, train_rows, log_prior, weight_total, n_rows, min_doc_freq,
                            fx.NUM_FEATURES, buckets, smoothing)
     model.save(path)
-    return SentimentModel.load(spark, path)
+    model.buckets = spark.read.parquet(f"{path}/buckets")
+    return model
 
 
 def test_predictions(model: SentimentModel, table: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ rerun after a stop, or after completion, leaves the same outputs and nothing
 partial or doubled.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,13 @@ def publish_reports(typed: DataFrame, out: str) -> DataFrame:
     stacked_path = f"{out}/_stacked"
     reports.stacked_from_aggregates(aggs).write.mode("overwrite").parquet(stacked_path)
     stacked = spark.read.parquet(stacked_path)
-    for name in schemas.REPORT_NAMES:
-        delimited.write_report(reports.unstack_report(stacked, name), f"{out}/{name}")
+    # Eight small independent writes: submitted together, they run as
+    # concurrent Spark jobs instead of queueing one after another.
+    with ThreadPoolExecutor(max_workers=len(schemas.REPORT_NAMES)) as pool:
+        done = [pool.submit(delimited.write_report, reports.unstack_report(stacked, name), f"{out}/{name}")
+                for name in schemas.REPORT_NAMES]
+        for f in done:
+            f.result()
     return stacked
 
 
@@ -101,9 +108,17 @@ def analyze(enriched: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:
     `result` row carrying the test accuracy in `average`.
     """
     spark = enriched.sparkSession
-    stacked = publish_reports(enriched, out)
-    _, _, _, result = nb.classify(fx.model_rows(enriched), f"{out}/_model", min_doc_freq)
-    acc = float(result.first()["accuracy"])
+
+    def accuracy():
+        _, _, _, res = nb.classify(fx.model_rows(enriched), f"{out}/_model", min_doc_freq)
+        return float(res.first()["accuracy"])
+
+    # The reports and the model read the same published table and do not
+    # depend on each other, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        reports_done = pool.submit(publish_reports, enriched, out)
+        model_done = pool.submit(accuracy)
+        stacked, acc = reports_done.result(), model_done.result()
     result = spark.createDataFrame([(nb.MODEL_NAME, acc)], schemas.RESULT)
     delimited.write_report(result, f"{out}/result")
     result_row = result.select(
