@@ -16,7 +16,6 @@ from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators import reports
-from revscope.operators.interchange import load_enriched
 from revscope.plans import sql_fragments as sq
 from revscope.plans.reports import stacked_reports_sql
 from revscope.plans.tables import typed_enriched

@@ -1,7 +1,8 @@
 """Streaming versions of the preparation, report and scoring jobs.
 
 Reviews (or export lines) are read as a file stream in table order, at most
-`max_files` files per micro-batch; businesses are a fixed table. Each job
+`max_files` files per micro-batch (bounding each micro-batch's size);
+businesses are a fixed table. Each job
 runs with an available-now trigger: it processes everything that has
 arrived, records its progress in its checkpoint and stops; run again, it
 resumes from the saved progress and adds only what arrived since. Nothing is
@@ -23,7 +24,7 @@ from revscope.sources import json_lines as jl
 from revscope.sources import tables
 from revscope.streaming import sinks
 
-MAX_FILES = 1
+MAX_FILES = 64
 
 
 def as_glob(path: str) -> str:
