@@ -32,12 +32,12 @@ def test_prepare_stream_resumes_without_loss_or_repeats(spark, tmp_out):
     # First arrival: two files; run; then two more files arrive and the job runs again.
     spark.createDataFrame(all_rows[:4], schemas.REVIEWS).coalesce(1).write.parquet(src, mode="append")
     spark.createDataFrame(all_rows[4:7], schemas.REVIEWS).coalesce(1).write.parquet(src, mode="append")
-    jobs.prepare_stream(spark, src, biz, table, ckpt)
+    jobs.prepare_stream(spark, src, biz, table, ckpt, max_files=1)
     first = sinks.read_appended(spark, table).count()
     spark.createDataFrame(all_rows[7:10], schemas.REVIEWS).coalesce(1).write.parquet(src, mode="append")
     spark.createDataFrame(all_rows[10:], schemas.REVIEWS).coalesce(1).write.parquet(src, mode="append")
-    jobs.prepare_stream(spark, src, biz, table, ckpt)
-    jobs.prepare_stream(spark, src, biz, table, ckpt)  # nothing new: no change
+    jobs.prepare_stream(spark, src, biz, table, ckpt, max_files=1)
+    jobs.prepare_stream(spark, src, biz, table, ckpt, max_files=1)  # nothing new: no change
     got = sinks.read_appended(spark, table)
     want = prepare.prepare_enriched(reviews, biz, keep_id=True)
     assert first <= got.count()
