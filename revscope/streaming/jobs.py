@@ -78,7 +78,8 @@ def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame, table: str,
-                   checkpoint: str, max_files: int = MAX_FILES, model_path: str = None):
+                   checkpoint: str, max_files: int = MAX_FILES, model_path: str = None,
+                   available_now: bool = True, processing_time: str = None):
     """Append prepared rows (with review ids) of each micro-batch of reviews.
 
     Each micro-batch is prepared by the batch job, hot businesses salted per
@@ -97,7 +98,7 @@ def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame
             prepared = nb.score(model, rows, sinks.batch_path(f"{table}_rows", batch_id))
         sinks.write_batch(prepared, table, batch_id)
 
-    return sinks.run(src, handle, checkpoint)
+    return sinks.run(src, handle, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
 def stream_prepare_enriched(spark: SparkSession, root: str) -> DataFrame:

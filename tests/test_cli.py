@@ -53,3 +53,15 @@ def test_strict_json_load_fails_on_bad_line(spark, tmp_out):
         read_json_lines(spark, f"{tmp_out}/b.json", "business").collect()
     good, bad = read_json_lines(spark, f"{tmp_out}/b.json", "business", strict=False)
     assert good.count() == 5 and bad.count() == 1
+
+
+def test_stream_command_resumes(spark, tmp_out):
+    from revscope.streaming import sinks
+    src = f"{tmp_out}/reviews"
+    fixtures.reviews(spark).coalesce(1).write.parquet(src)
+    fixtures.businesses(spark).write.parquet(f"{tmp_out}/businesses")
+    args = ["stream", "--reviews", src, "--businesses", f"{tmp_out}/businesses", "--format", "parquet",
+            "--out", f"{tmp_out}/out"]
+    main(args)
+    main(args)
+    assert sinks.read_appended(spark, f"{tmp_out}/out/enriched").count() == 6
