@@ -1,17 +1,29 @@
-"""Equi-join that splits hot keys of the large side across several tasks.
+"""Equi-join that splits hot keys across tasks, on either side.
 
 A plain shuffle join sends every row of one key to one task, so a business
-holding a third of all reviews would make one task do a third of the work.
-Here keys of the large side holding more than `hot_rows` rows are salted: each
-such row draws one of ceil(rows / hot_rows) salt values from a hash of its own
-columns (stable under recomputation), and the matching rows of the small side
-are repeated once per salt value. Other keys keep salt 0 and join as usual.
-
-The hot-key table is at most `max_hot_keys` rows (the heaviest keys), so
-fetching and broadcasting it is bounded; keys beyond that cap simply join
-unsalted, which is still exact. Spark remains free to broadcast the small
-side when its checked size is under the broadcast threshold, and AQE can
-still split what is left.
+holding a third of all reviews, or a business row delivered in a great many
+copies, would make one task do a third of the work. Here the rows of each
+side are counted per key first (a partial aggregation over the key column
+only). A key with more than `hot_rows` rows on a side is hot; for it the join
+runs on a grid of a x b cells, where a = ceil(left rows / hot_rows) and
+b = ceil(right rows / hot_rows):
+
+* each left row of the key draws a row index i < a and is sent to the b
+  cells (i, 0..b-1);
+* each right row draws a column index j < b and is sent to the a cells
+  (0..a-1, j);
+
+so every (left, right) pair meets in exactly one cell, (i, j), and no cell
+holds more than about hot_rows rows of either side. When only one side is
+hot, the other side is simply repeated for each part of the hot side. Keys
+that are not hot keep cell 0 and join as usual.
+
+The draw is random, so identical copies of one row are spread too; which
+cell a row lands in never changes the result. The hot-key list holds at most
+`max_hot_keys` keys per side (the heaviest ones), so fetching and
+broadcasting it is bounded; keys beyond the cap join unsplit, which is still
+exact. Without hot keys the join is left to Spark as it is: broadcast when a
+side's checked size allows, else sort-merge with AQE's skew handling.
 """
 
 from pyspark.sql import DataFrame
@@ -20,15 +32,29 @@ from pyspark.sql import types as T
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+SEED = 17
 
 
-def hot_keys(large: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS,
              max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """(key, _salts) for keys with more than `hot_rows` rows; bounded size."""
-    counts = large.where(F.col(key).isNotNull()).groupBy(key).count()
+    """(key, count) for keys with more than `hot_rows` rows; at most `max_hot_keys` of them."""
+    counts = rows.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
     return (counts.where(F.col("count") > hot_rows)
-            .orderBy(F.desc("count"), F.asc(key)).limit(max_hot_keys)
-            .select(key, F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_salts")))
+            .orderBy(F.desc("count"), F.asc(key)).limit(max_hot_keys))
+
+
+def _parts(n: int, hot_rows: int) -> int:
+    return max(1, -(-n // hot_rows))
+
+
+def hot_grid(left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+             max_hot_keys: int = MAX_HOT_KEYS, split_right: bool = True) -> list:
+    """[(key, a, b)] for every hot key: the grid each hot key is joined on."""
+    lcounts = {r[key]: r["count"] for r in hot_keys(left, key, hot_rows, max_hot_keys).collect()}
+    rcounts = ({r[key]: r["count"] for r in hot_keys(right, key, hot_rows, max_hot_keys).collect()}
+               if split_right else {})
+    return [(k, _parts(lcounts.get(k, 0), hot_rows), _parts(rcounts.get(k, 0), hot_rows))
+            for k in sorted(set(lcounts) | set(rcounts), key=str)]
 
 
 def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -36,33 +62,33 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
                 hot_from: DataFrame = None) -> DataFrame:
     """`large.join(small, key, how)` for how in inner/left, robust to hot keys.
 
-    Hot keys are found first by a partial aggregation over the key column
-    (one small job); the list is at most `max_hot_keys` rows, so it is
-    fetched and broadcast as a bounded local table. Without hot keys the
-    join is left to Spark as it is: broadcast when the small side's checked
-    size allows, else a sort-merge join with AQE's skew handling.
-    `hot_from` is a cheaper frame to count keys on (for example the large
-    side before costly filters); which keys count as hot only affects
-    balance, never the result.
+    `hot_from` is a cheaper frame to count the large side's keys on (for
+    example the large side before costly filters); which keys count as hot
+    only affects balance, never the result. A left join splits only the left
+    side, so that each left row without a match appears once.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    source = large if hot_from is None else hot_from
-    hot_rows_found = hot_keys(source.select(key), key, hot_rows, max_hot_keys).collect()
-    if not hot_rows_found:
+    grid = hot_grid(large if hot_from is None else hot_from, small, key, hot_rows, max_hot_keys,
+                    split_right=(how == "inner"))
+    if not grid:
         return large.join(small, key, how)
     spark = large.sparkSession
-    key_type = large.schema[key].dataType
-    hot = F.broadcast(spark.createDataFrame(
-        [(r[key], r["_salts"]) for r in hot_rows_found],
-        T.StructType([T.StructField(key, key_type), T.StructField("_salts", T.IntegerType())])))
-    salts = F.col("_salts")
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    left = (large.join(hot, key, "left")
-            .withColumn("_salt", F.when(salts.isNull(), F.lit(0)).otherwise(F.pmod(row_hash, salts)).cast("int"))
-            .drop("_salts"))
-    right = (small.join(hot, key, "left")
-             .withColumn("_salt", F.explode(F.when(salts.isNull(), F.array(F.lit(0)))
-                                            .otherwise(F.sequence(F.lit(0), salts - 1))))
-             .drop("_salts"))
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    schema = T.StructType([T.StructField(key, large.schema[key].dataType),
+                           T.StructField("_a", T.IntegerType()), T.StructField("_b", T.IntegerType())])
+    cells = F.broadcast(spark.createDataFrame(grid, schema))
+    a, b = F.coalesce(F.col("_a"), F.lit(1)), F.coalesce(F.col("_b"), F.lit(1))
+
+    # Left rows: one drawn row index per row, repeated over the b columns.
+    left = (large.join(cells, key, "left")
+            .withColumn("_i", F.floor(F.rand(SEED) * a).cast("int"))
+            .withColumn("_cell", F.explode(F.transform(F.sequence(F.lit(0), b - 1),
+                                                       lambda j: F.col("_i") * b + j)))
+            .drop("_a", "_b", "_i"))
+    # Right rows: one drawn column index per row, repeated over the a rows.
+    right = (small.join(cells, key, "left")
+             .withColumn("_j", F.floor(F.rand(SEED + 1) * b).cast("int"))
+             .withColumn("_cell", F.explode(F.transform(F.sequence(F.lit(0), a - 1),
+                                                        lambda r: r * b + F.col("_j"))))
+             .drop("_a", "_b", "_j"))
+    return left.join(right, [key, "_cell"], how).drop("_cell")

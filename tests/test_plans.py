@@ -45,7 +45,7 @@ def test_salted_join_spreads_hot_keys(spark):
     left = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1)], "k string, v int")
     right = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, w string")
     p = plan(salted_join(left, right, "k", hot_rows=50))
-    assert "Generate" in p and "xxhash64" in p
+    assert "Generate" in p and "rand(" in p
     plain = plan(salted_join(left, right, "k", hot_rows=10_000))
     assert "Generate" not in plain
 

@@ -78,14 +78,32 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(map(tuple, left.join(right, "k").collect()))
     salted = salted_join(left, right, "k", hot_rows=20)
     assert sorted(map(tuple, salted.collect())) == plain
-    # The hot key really is spread: its rows draw several salt values.
-    hot_tasks = (left.where("k = 'hot'").select(F.pmod(F.xxhash64("k", "v"), F.lit(15)).alias("s"))
-                 .distinct().count())
-    assert hot_tasks > 1
     left_join = salted_join(left, right, "k", how="left", hot_rows=20)
     assert left_join.count() == left.join(right, "k", "left").count()
 
 
+def test_grid_join_with_hot_keys_on_both_sides(spark):
+    # Copies of one row on each side, a key hot on the right only, and null keys.
+    left = spark.createDataFrame([("both", 1)] * 90 + [("right_hot", 2)] * 3 + [("plain", 3)] * 2
+                                 + [(None, 4)], "k string, v int")
+    right = spark.createDataFrame([("both", "B")] * 40 + [("right_hot", "R")] * 70 + [("plain", "P"), (None, "N")],
+                                  "k string, w string")
+    want = sorted(map(tuple, left.join(right, "k").collect()))
+    got = salted_join(left, right, "k", hot_rows=25)
+    assert sorted(map(tuple, got.collect())) == want
+    assert len(want) == 90 * 40 + 3 * 70 + 2
+    cells = got.groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in cells} == {"both": 3600, "right_hot": 210, "plain": 2}
+
+
+def test_hot_copies_are_spread(spark):
+    from revscope.operators.skew import hot_grid
+    left = spark.createDataFrame([("hot", 1)] * 300, "k string, v int")
+    right = spark.createDataFrame([("hot", "H")] * 120, "k string, w string")
+    assert hot_grid(left, right, "k", hot_rows=50) == [("hot", 6, 3)]
+    assert hot_grid(left, right, "k", hot_rows=50, split_right=False) == [("hot", 6, 1)]
+
+
 def test_prepare_salted_equals_unsalted(spark):
     a = sorted(map(tuple, _prepared(spark, hot_rows=1).collect()), key=str)
     b = sorted(map(tuple, _prepared(spark, hot_rows=None).collect()), key=str)
