@@ -109,7 +109,7 @@ def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wid
                      keep_id: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The enriched table: one row per surviving (review, business row) pair."""
     dated = reviews_since(reviews, since)
-    r = spread(drop_empty_text(dated))
+    r = drop_empty_text(dated)
     r = qualify_stars(project_reviews(r, keep_id), "review")
     b = qualify_stars(project_businesses(open_businesses(businesses), wide), "business")
     joined = join_businesses(r, b, hot_rows=hot_rows, hot_from=dated)
@@ -117,4 +117,6 @@ def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wid
         "business_id", "review_stars", "useful", "funny", "cool", "text", "date", *BUSINESS_COLUMNS]
     if wide:
         cols += ["attributes", "categories", "hours"]
-    return normalize_text(joined.select(*cols))
+    # The join reads the scans directly, so its cell draws are reproducible if
+    # a task is recomputed; the spreading for small inputs comes after it.
+    return normalize_text(spread(joined.select(*cols)))

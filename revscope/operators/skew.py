@@ -19,7 +19,10 @@ hot, the other side is simply repeated for each part of the hot side. Keys
 that are not hot keep cell 0 and join as usual.
 
 The draw is random, so identical copies of one row are spread too; which
-cell a row lands in never changes the result. The hot-key list holds at most
+cell a row lands in never changes the result. The draws are seeded per
+partition, so they repeat exactly when a lost task re-reads the same input
+partition: join the scans (or other inputs whose partitions are
+reproducible) directly, not the output of an unordered shuffle. The hot-key list holds at most
 `max_hot_keys` keys per side (the heaviest ones), so fetching and
 broadcasting it is bounded; keys beyond the cap join unsplit, which is still
 exact. Without hot keys the join is left to Spark as it is: broadcast when a
