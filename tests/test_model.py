@@ -227,3 +227,26 @@ def test_tf_idf_matches_brute_force(spark, tmp_out, min_doc_freq):
     assert set(got) == set(want)
     for k, (tf, w) in want.items():
         assert got[k][0] == tf and got[k][1] == pytest.approx(w, abs=1e-12)
+
+
+@pytest.mark.parametrize("min_doc_freq", [0, 5])
+def test_predictions_equal_mllib_naive_bayes(spark, sf, tmp_out, min_doc_freq):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import IDF, StringIndexer
+
+    from revscope.plans.tables import typed_enriched
+    rows = fx.model_rows(typed_enriched(spark, sf))
+    table = nb.model_table(rows, f"{tmp_out}/rows")
+    model = nb.fit(table, f"{tmp_out}/model", min_doc_freq)
+    mine = {r.review_id: r.predicted for r in nb.test_predictions(model, table).collect()}
+    stages = [StringIndexer(inputCol="sentiment", outputCol="label"), fx.tokenizer(), fx.stop_words_remover(),
+              fx.hashing_tf(), IDF(inputCol="raw_features", outputCol="features", minDocFreq=min_doc_freq)]
+    fm = Pipeline(stages=stages).fit(rows)
+    feats = fm.transform(rows).withColumn("in_train", nb.split_column())
+    mllib = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0).fit(feats.where("in_train"))
+    labels = [int(x) for x in fm.stages[0].labels]
+    theirs = {r.review_id: labels[int(r.prediction)]
+              for r in mllib.transform(feats.where("not in_train")).select("review_id", "prediction").collect()}
+    assert labels == model.sentiments
+    assert mine == theirs
