@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from revscope.operators import reports
 from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import typed_enriched
+from revscope.session import job_dir
+from revscope.sources.delimited import read_report, write_report
 
 
 def _rows(spark, root):
@@ -22,44 +24,57 @@ def top_categories_by_reviews(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_categories_by_reviews(prepared.select("categories"))
 
 
+def _publish(spark: SparkSession, root: str, name: str, report: DataFrame) -> DataFrame:
+    """Write one report as comma-delimited text (replacing earlier output) and read it back.
+
+    The report is small and written as one ordered file, so reading it back
+    keeps its row order.
+    """
+    out = job_dir(spark, "reports", root)
+    write_report(report, f"{out}/{name}")
+    return read_report(spark, out, name)
+
+
 def top_names_by_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Ten names with the most rows carrying a review rating."""
-    return reports.top_names_by_reviews(_rows(spark, root))
+    """Ten names with the most rows carrying a review rating; published as top10_result_review."""
+    return _publish(spark, root, "top10_result_review", reports.top_names_by_reviews(_rows(spark, root)))
 
 
 def top_names_by_business_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Ten names with the most rows whose business rating is known."""
-    return reports.top_names_by_business_ratings(_rows(spark, root))
+    """Ten names with the most rows whose business rating is known; published as top10_business_review."""
+    return _publish(spark, root, "top10_business_review",
+                    reports.top_names_by_business_ratings(_rows(spark, root)))
 
 
 def top_cities_by_business_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Ten cities with the most rows whose business rating is known."""
-    return reports.top_cities_by_business_ratings(_rows(spark, root))
+    """Ten cities with the most rows whose business rating is known; published as top10_city_review."""
+    return _publish(spark, root, "top10_city_review", reports.top_cities_by_business_ratings(_rows(spark, root)))
 
 
 def top_cities_by_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Ten cities with the most rows (the dashboard's business count)."""
-    return reports.top_cities_by_rows(_rows(spark, root))
+    """Ten cities with the most rows (the dashboard's business count); published as top10_city_business_count."""
+    return _publish(spark, root, "top10_city_business_count", reports.top_cities_by_rows(_rows(spark, root)))
 
 
 def most_reviewed_businesses(spark: SparkSession, root: str) -> DataFrame:
     """Ten businesses with the largest stored review count and their mean rating."""
-    return reports.most_reviewed_businesses(_rows(spark, root))
+    return _publish(spark, root, "top10_most_reviewed_business",
+                    reports.most_reviewed_businesses(_rows(spark, root)))
 
 
 def review_star_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per review rating."""
-    return reports.review_star_distribution(_rows(spark, root))
+    """Rows per review rating; published as review_stars_dist."""
+    return _publish(spark, root, "review_stars_dist", reports.review_star_distribution(_rows(spark, root)))
 
 
 def business_star_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per business rating, weighted by reviews."""
-    return reports.business_star_distribution(_rows(spark, root))
+    """Rows per business rating, weighted by reviews; published as business_stars_dist."""
+    return _publish(spark, root, "business_stars_dist", reports.business_star_distribution(_rows(spark, root)))
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per star-derived sentiment."""
-    return reports.sentiment_distribution(_rows(spark, root))
+    """Rows per star-derived sentiment; published as sentiment_dist."""
+    return _publish(spark, root, "sentiment_dist", reports.sentiment_distribution(_rows(spark, root)))
 
 
 # ---------------------------------------------------------------------------
