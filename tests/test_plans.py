@@ -5,7 +5,6 @@ import io
 
 from revscope.operators import reports
 from revscope.operators.skew import salted_join
-from revscope.plans import reports as report_jobs
 from revscope.plans import tables as table_jobs
 
 
@@ -26,7 +25,7 @@ def test_preparation_pushes_filters_and_prunes(spark, sf):
 
 
 def test_reports_read_only_needed_columns(spark, sf):
-    p = plan(report_jobs.top_cities_by_rows(spark, sf))
+    p = plan(reports.top_cities_by_rows(table_jobs.typed_enriched(spark, sf)))
     read = [line for line in p.splitlines() if line.startswith("ReadSchema")]
     assert read and all("text" not in line for line in read)
     assert "TakeOrderedAndProject" in p
