@@ -8,7 +8,7 @@ from revscope import schemas
 from revscope.sources import delimited
 
 EDGE_TEXT = ["a|b", 'q"uote', "line\nbreak", "  edge  ", " ", None, "", "café ñ", '"', "\\", "\\N", "a,b",
-             "x\r\ny", "#hash", "tab\tin"]
+             "x\r\ny", "#hash", "tab\tin", "lone\rcr", "trailing\n", "\u0085next", "a\u2028b"]
 
 
 def test_interchange_round_trip(spark, tmp_out):
