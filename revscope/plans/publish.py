@@ -158,6 +158,14 @@ PREPARE_ENRICHED_WITH_IDS_SQL = f"SELECT * FROM {sq.PREPARED_WITH_IDS}"
 
 PREPARE_ENRICHED_SQL = f"SELECT * EXCLUDE (review_id) FROM {sq.PREPARED_WITH_IDS}"
 
+PREPARE_ENRICHED_WIDE_SQL = f"""
+SELECT r.business_id, r.stars AS review_stars, r.useful, r.funny, r.cool, {sq.normalize('r.text')} AS text,
+       r.date, b.name, b.city, b.state, b.latitude, b.longitude, b.stars AS business_stars, b.review_count,
+       b.is_open, b.attributes, b.categories, b.hours
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE r.date >= TIMESTAMP '2020-01-01 00:00:00' AND b.is_open = 1
+  AND {sq.normalize('r.text')} IS DISTINCT FROM ''"""
+
 ENRICHED_CSV_ROUND_TRIP_SQL = "SELECT * FROM enriched_rows"
 
 BUILD_REPORTS_SQL = stacked_reports_sql(sq.TYPED_ENRICHED)

@@ -91,6 +91,8 @@ def norm(v):
         return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ")
     return v

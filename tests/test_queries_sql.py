@@ -21,6 +21,7 @@ CASES = [
     (tables.cast_enriched, tables.CAST_ENRICHED_SQL),
     (tables.row_count, tables.ROW_COUNT_SQL),
     (publish.prepare_enriched, publish.PREPARE_ENRICHED_SQL),
+    (publish.prepare_enriched_wide, publish.PREPARE_ENRICHED_WIDE_SQL),
     (publish.prepare_enriched_with_ids, publish.PREPARE_ENRICHED_WITH_IDS_SQL),
     (publish.enriched_csv_round_trip, publish.ENRICHED_CSV_ROUND_TRIP_SQL),
     (publish.build_reports, publish.BUILD_REPORTS_SQL),
