@@ -162,3 +162,36 @@ SELECT review_id,
                                        '[ \t\n\x0B\f\r]')
        END AS tokens
 FROM {_MODEL_ROWS}"""
+
+REMOVE_STOP_WORDS_SQL = (f"SELECT review_id, {sq.without_stop_words(sq.tokens('text'))} AS words "
+                         f"FROM {_MODEL_ROWS}")
+
+TERM_FREQUENCIES_SQL = sq.model_ctes(0) + "SELECT review_id, bucket, tf FROM tf"
+
+TF_IDF_SQL = sq.model_ctes(0) + "SELECT review_id, bucket, tf, x AS weight FROM w"
+
+TF_IDF_MIN_DF_SQL = sq.model_ctes(5) + "SELECT review_id, bucket, tf, x AS weight FROM w"
+
+FIT_NAIVE_BAYES_SQL = sq.model_ctes(0) + (
+    "SELECT sentiment, CAST(label AS DOUBLE) AS label, n_c AS train_rows, log_prior, weight_total FROM params")
+
+PREDICT_SENTIMENT_SQL = sq.model_ctes(0) + "SELECT review_id, sentiment, predicted FROM pred"
+
+_ACCURACY = ("SELECT 'Naive Bayes Classification' AS model, avg(CAST(predicted = sentiment AS DOUBLE)) AS accuracy "
+             "FROM pred")
+
+CLASSIFY_SENTIMENT_SQL = sq.model_ctes(0) + _ACCURACY
+
+CLASSIFY_SENTIMENT_MIN_DF_SQL = sq.model_ctes(5) + _ACCURACY
+
+COMPARE_MIN_DOC_FREQ_SQL = " UNION ALL ".join(
+    f"SELECT {m} AS min_doc_freq, accuracy FROM ({sq.model_ctes(m)}{_ACCURACY})" for m in (0, 5))
+
+ACCURACY_BREAKDOWN_SQL = sq.model_ctes(0) + (
+    ", acc AS (SELECT avg(CAST(predicted = sentiment AS DOUBLE)) AS a FROM pred) "
+    "SELECT 'Naive Bayes Classification' AS model, a AS accuracy FROM acc "
+    "UNION ALL SELECT 'Error' AS model, 1.0 - a AS accuracy FROM acc")
+
+CONFUSION_MATRIX_SQL = sq.model_ctes(0) + "SELECT sentiment, predicted, count(*) AS rows FROM pred GROUP BY ALL"
+
+SCORE_REVIEWS_SQL = sq.model_ctes(0, score_rows=sq.PREPARED_WITH_IDS) + "SELECT review_id, predicted FROM scored"

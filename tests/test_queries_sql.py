@@ -38,6 +38,19 @@ CASES = [
     (model.tokenize, model.TOKENIZE_SQL),
     (model.index_labels, model.INDEX_LABELS_SQL),
     (model.split_train_test, model.SPLIT_TRAIN_TEST_SQL),
+    (model.remove_stop_words, model.REMOVE_STOP_WORDS_SQL),
+    (model.term_frequencies, model.TERM_FREQUENCIES_SQL),
+    (model.tf_idf, model.TF_IDF_SQL),
+    (model.tf_idf_min_df, model.TF_IDF_MIN_DF_SQL),
+    (model.fit_naive_bayes, model.FIT_NAIVE_BAYES_SQL),
+    (model.predict_sentiment, model.PREDICT_SENTIMENT_SQL),
+    (model.classify_sentiment, model.CLASSIFY_SENTIMENT_SQL),
+    (model.classify_sentiment_min_df, model.CLASSIFY_SENTIMENT_MIN_DF_SQL),
+    (model.compare_min_doc_freq, model.COMPARE_MIN_DOC_FREQ_SQL),
+    (model.accuracy_breakdown, model.ACCURACY_BREAKDOWN_SQL),
+    (model.confusion_matrix, model.CONFUSION_MATRIX_SQL),
+    (model.score_reviews, model.SCORE_REVIEWS_SQL),
+    (jobs.stream_score_reviews, model.SCORE_REVIEWS_SQL),
     (jobs.stream_prepare_enriched, jobs.STREAM_PREPARE_ENRICHED_SQL),
     (jobs.stream_top_cities_by_rows, jobs.STREAM_TOP_CITIES_BY_ROWS_SQL),
     (jobs.stream_monthly_review_counts, jobs.STREAM_MONTHLY_REVIEW_COUNTS_SQL),
