@@ -157,7 +157,7 @@ def _fmix(h: str) -> str:
 
 
 def model_ctes(min_doc_freq: int = 0, seed: int = 42, train_bound: str = "cccccccd",
-               score_rows: str = None) -> str:
+               score_rows: str = None, source: str = TYPED_ENRICHED) -> str:
     """WITH RECURSIVE ... common table expressions of the text model.
 
     Names: model_rows, words (one row per kept word), hashed (word -> bucket
@@ -165,7 +165,9 @@ def model_ctes(min_doc_freq: int = 0, seed: int = 42, train_bound: str = "cccccc
     w (review_id, bucket, tf, x), labels, params (per class) and pred (test
     rows with their predicted sentiment). With `score_rows` (a relation of
     review_id and text), `scored` holds the predicted sentiment of each of
-    its rows, repeats included, by the same fitted model.
+    its rows, repeats included, by the same fitted model. `source` is the
+    typed relation the model rows come from (review_id, text, review_stars);
+    each of its rows is a document of its own, repeats included.
     """
     score_words = ""
     scored = ""
@@ -197,10 +199,10 @@ scored AS (
     signed = f"(CASE WHEN {final} >= 2147483648 THEN {final}::BIGINT - {_M32} ELSE {final}::BIGINT END)"
     return f"""WITH RECURSIVE
 model_rows AS (
-  SELECT review_id, text, {sentiment('review_stars')} AS sentiment,
+  SELECT row_number() OVER () AS rid, review_id, text, {sentiment('review_stars')} AS sentiment,
          substr(md5('{seed}:' || review_id), 1, 8) < '{train_bound}' AS in_train
-  FROM {TYPED_ENRICHED} WHERE text IS NOT NULL),
-words AS (SELECT review_id, unnest({without_stop_words(tokens('text'))}) AS word FROM model_rows),{score_words}
+  FROM {source} WHERE text IS NOT NULL),
+words AS (SELECT rid, review_id, unnest({without_stop_words(tokens('text'))}) AS word FROM model_rows),{score_words}
 distinct_words AS (SELECT DISTINCT word, hex(encode(word)) AS hx, octet_length(encode(word)) AS n
                    FROM ({all_words})),
 mm(word, hx, n, i, h) AS (
@@ -210,17 +212,17 @@ mm(word, hx, n, i, h) AS (
 hashed AS (
   SELECT word, CAST((({signed} % {NUM_FEATURES}) + {NUM_FEATURES}) % {NUM_FEATURES} AS INTEGER) AS bucket
   FROM mm WHERE i = n // 4),
-tf AS (SELECT review_id, bucket, count(*)::DOUBLE AS tf FROM words JOIN hashed USING (word) GROUP BY ALL),
+tf AS (SELECT rid, review_id, bucket, count(*)::DOUBLE AS tf FROM words JOIN hashed USING (word) GROUP BY ALL),
 n_rows AS (SELECT count(*) AS big_n FROM model_rows),
 idf AS (
   SELECT bucket, CASE WHEN count(*) >= {min_doc_freq} THEN ln((max(big_n) + 1.0) / (count(*) + 1.0)) ELSE 0.0 END AS idf
   FROM tf, n_rows GROUP BY bucket),
-w AS (SELECT review_id, bucket, tf, tf * idf AS x FROM tf JOIN idf USING (bucket)),
+w AS (SELECT rid, review_id, bucket, tf, tf * idf AS x FROM tf JOIN idf USING (bucket)),
 class_rows AS (SELECT sentiment, count(*) AS c FROM model_rows GROUP BY sentiment),
 labels AS (SELECT sentiment, row_number() OVER (ORDER BY c DESC, CAST(sentiment AS VARCHAR)) - 1 AS label
            FROM class_rows),
-train AS (SELECT review_id, label FROM model_rows JOIN labels USING (sentiment) WHERE in_train),
-sums AS (SELECT label, bucket, sum(x) AS s FROM w JOIN train USING (review_id) GROUP BY ALL),
+train AS (SELECT rid, label FROM model_rows JOIN labels USING (sentiment) WHERE in_train),
+sums AS (SELECT label, bucket, sum(x) AS s FROM w JOIN train USING (rid) GROUP BY ALL),
 params AS (
   SELECT l.label, l.sentiment,
          (SELECT count(*) FROM train t WHERE t.label = l.label) AS n_c,
@@ -228,17 +230,17 @@ params AS (
             / ((SELECT count(*) FROM train) + (SELECT count(*) FROM labels))) AS log_prior,
          coalesce((SELECT sum(s) FROM sums s WHERE s.label = l.label), 0.0) AS weight_total
   FROM labels l),
-test AS (SELECT review_id, sentiment FROM model_rows WHERE NOT in_train),
+test AS (SELECT rid, review_id, sentiment FROM model_rows WHERE NOT in_train),
 scores AS (
-  SELECT t.review_id, t.sentiment, p.label, p.sentiment AS predicted,
+  SELECT t.rid, t.review_id, t.sentiment, p.label, p.sentiment AS predicted,
          p.log_prior + coalesce(sum(w.x * (ln(coalesce(s.s, 0.0) + 1.0) - ln(p.weight_total + {NUM_FEATURES}))), 0.0)
            AS score
   FROM test t CROSS JOIN params p
-  LEFT JOIN w ON w.review_id = t.review_id
+  LEFT JOIN w ON w.rid = t.rid
   LEFT JOIN sums s ON s.label = p.label AND s.bucket = w.bucket
-  GROUP BY t.review_id, t.sentiment, p.label, p.sentiment, p.log_prior),
+  GROUP BY t.rid, t.review_id, t.sentiment, p.label, p.sentiment, p.log_prior),
 pred AS (
   SELECT review_id, sentiment, predicted FROM (
-    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY score DESC, label) AS rn FROM scores)
+    SELECT *, row_number() OVER (PARTITION BY rid ORDER BY score DESC, label) AS rn FROM scores)
   WHERE rn = 1){scored}
 """

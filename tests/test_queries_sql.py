@@ -26,6 +26,7 @@ CASES = [
     (publish.enriched_csv_round_trip, publish.ENRICHED_CSV_ROUND_TRIP_SQL),
     (publish.build_reports, publish.BUILD_REPORTS_SQL),
     (publish.reports_round_trip, publish.REPORTS_ROUND_TRIP_SQL),
+    (publish.review_analytics_run, publish.REVIEW_ANALYTICS_RUN_SQL),
     (reports.top_names_by_reviews, reports.TOP_NAMES_BY_REVIEWS_SQL),
     (reports.top_names_by_business_ratings, reports.TOP_NAMES_BY_BUSINESS_RATINGS_SQL),
     (reports.top_cities_by_business_ratings, reports.TOP_CITIES_BY_BUSINESS_RATINGS_SQL),
