@@ -44,3 +44,22 @@ def test_stacked_positions_are_dense(spark, sf):
         assert sorted(positions) == list(range(1, len(positions) + 1)), report
         if report.startswith("top10_"):
             assert len(positions) <= 10
+
+
+def test_whole_run_is_repeatable_without_doubling(spark, tmp_out):
+    from revscope import schemas
+    from revscope.sources import delimited
+    from tests import fixtures
+    from tests.test_cli import _more_reviews
+    reviews = fixtures.frame(spark, _more_reviews(), schemas.REVIEWS)
+    businesses = fixtures.businesses(spark)
+    first = sorted(map(tuple, publish.run_application(reviews, businesses, tmp_out).collect()), key=str)
+    enriched_rows = spark.read.parquet(f"{tmp_out}/enriched").count()
+    # A rerun over the same folder (as after a stop, or after completion).
+    second = sorted(map(tuple, publish.run_application(reviews, businesses, tmp_out).collect()), key=str)
+    assert first == second
+    assert spark.read.parquet(f"{tmp_out}/enriched").count() == enriched_rows
+    for name in schemas.REPORT_NAMES:
+        assert delimited.read_report(spark, tmp_out, name).count() == sum(1 for r in second if r[0] == name)
+    result = delimited.read_delimited(spark, f"{tmp_out}/result", schemas.RESULT, sep=",").collect()
+    assert len(result) == 1
