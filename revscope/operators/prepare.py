@@ -106,12 +106,18 @@ def join_businesses(reviews: DataFrame, businesses: DataFrame, hot_rows: int = H
 
 
 def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wide: bool = False,
-                     keep_id: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The enriched table: one row per surviving (review, business row) pair."""
+                     keep_id: bool = False, hot_rows: int = HOT_ROWS, businesses_ready: bool = False) -> DataFrame:
+    """The enriched table: one row per surviving (review, business row) pair.
+
+    With `businesses_ready`, `businesses` is already filtered to open ones,
+    narrowed and has `business_stars` (see `open_businesses`,
+    `project_businesses`, `qualify_stars`).
+    """
     dated = reviews_since(reviews, since)
     r = drop_empty_text(dated)
     r = qualify_stars(project_reviews(r, keep_id), "review")
-    b = qualify_stars(project_businesses(open_businesses(businesses), wide), "business")
+    b = businesses if businesses_ready else qualify_stars(
+        project_businesses(open_businesses(businesses), wide), "business")
     joined = join_businesses(r, b, hot_rows=hot_rows, hot_from=dated)
     cols = (["review_id"] if keep_id else []) + [
         "business_id", "review_stars", "useful", "funny", "cool", "text", "date", *BUSINESS_COLUMNS]

@@ -22,6 +22,7 @@ from revscope.plans.model import fit_and_save
 from revscope.session import job_dir
 from revscope.sources import json_lines as jl
 from revscope.sources import tables
+from revscope.operators.skew import checked_broadcast
 from revscope.streaming import sinks
 
 MAX_FILES = 64
@@ -132,10 +133,14 @@ def counts_stream(stream: DataFrame, keys, table: str, checkpoint: str, measure=
 
 def _prepared_stream(spark, root, max_files=MAX_FILES) -> DataFrame:
     # Streaming aggregation needs the join inside the streaming plan, so this
-    # is a stream-static join: Spark broadcasts the businesses side when its
-    # checked size allows, else it shuffles both sides per micro-batch.
+    # is a stream-static join. The open businesses, narrowed to the columns
+    # used, are counted once: when they fit the broadcast threshold they are
+    # broadcast to every micro-batch, else both sides shuffle per micro-batch.
     src = read_stream(spark, tables.table_path(root, "reviews"), schemas.REVIEWS, max_files)
-    return prep.prepare_enriched(src, tables.businesses(spark, root), keep_id=True, hot_rows=None)
+    open_b = prep.qualify_stars(prep.project_businesses(prep.open_businesses(tables.businesses(spark, root))),
+                                "business")
+    return prep.prepare_enriched(src, checked_broadcast(open_b), keep_id=True, hot_rows=None,
+                                 businesses_ready=True)
 
 
 def stream_review_star_distribution(spark: SparkSession, root: str) -> DataFrame:
