@@ -1,5 +1,6 @@
 """Sentiment model jobs over the typed interchange rows."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,11 +129,22 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def fit_and_save(spark: SparkSession, root: str) -> str:
-    """Fit the classifier on the interchange rows; returns the saved model's path."""
+def fit_and_save(spark: SparkSession, root: str, refit: bool = False) -> str:
+    """The saved classifier fitted on the interchange rows; returns its path.
+
+    A model already saved for these rows (by this library version) is reused
+    unless `refit`, so batch and streaming scoring share one fit.
+    """
     work = job_dir(spark, "sentiment_model", root)
-    nb.fit(nb.model_table(_model_rows(spark, root), f"{work}/rows"), f"{work}/model")
-    return f"{work}/model"
+    path = f"{work}/model"
+    if not refit:
+        try:
+            nb.SentimentModel.load(spark, path)
+            return path
+        except AnalysisException:
+            pass
+    nb.fit(nb.model_table(_model_rows(spark, root), f"{work}/rows"), path)
+    return path
 
 
 def score_reviews(spark: SparkSession, root: str) -> DataFrame:
