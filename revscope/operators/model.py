@@ -38,7 +38,7 @@ up with its classes.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.keys import in_keyed_share
@@ -218,11 +218,16 @@ def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = S
 
     x = (e.where("in_train").join(F.broadcast(idf.select("bucket", "idf")), "bucket")
          .select(label.cast("int").alias("label"), "bucket", (F.col("tf") * F.col("idf")).alias("x")))
-    class_sums = x.groupBy("label", "bucket").agg(F.sum("x").alias("s"))
+    # The per-class totals S_c are observed while the class sums are written,
+    # so they cost no extra pass.
+    totals = Observation("class_totals")
+    class_sums = (x.groupBy("label", "bucket").agg(F.sum("x").alias("s"))
+                  .observe(totals, *[F.sum(F.when(F.col("label") == i, F.col("s"))).alias(f"w{i}")
+                                     for i in range(n_classes)]))
     class_sums.write.mode("overwrite").parquet(f"{path}/_class_sums")
     class_sums = spark.read.parquet(f"{path}/_class_sums")
-    totals_by_label = {r["label"]: r["w"] for r in class_sums.groupBy("label").agg(F.sum("s").alias("w")).collect()}
-    weight_total = [float(totals_by_label.get(i, 0.0)) for i in range(n_classes)]
+    totals_by_label = {i: totals.get[f"w{i}"] for i in range(n_classes)}
+    weight_total = [float(totals_by_label.get(i) or 0.0) for i in range(n_classes)]
 
     d = class_sums.groupBy("bucket").agg(*[
         F.sum(F.when(F.col("label") == i, F.ln((F.col("s") + smoothing) / smoothing))).alias(f"_d{i}")
