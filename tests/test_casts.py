@@ -49,6 +49,7 @@ def _interchange(spark, rows):
 
 def test_failure_counts_and_observation(spark):
     from pyspark.sql import Observation
+    # Made-up interchange rows with deliberately bad numbers.
     df = _interchange(spark, [
         {"review_id": "a", "review_stars": "nan", "useful": "3.0", "is_open": "1.0", "date": "2020-01-01 00:00:00"},
         {"review_id": "b", "review_stars": "N/A", "useful": "1e2", "is_open": None, "text": " "},

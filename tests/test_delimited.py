@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from revscope import schemas
 from revscope.sources import delimited
 
+# Made-up text values, each one an edge case of delimited files.
 EDGE_TEXT = ["a|b", 'q"uote', "line\nbreak", "  edge  ", " ", None, "", "café ñ", '"', "\\", "\\N", "a,b",
              "x\r\ny", "#hash", "tab\tin", "lone\rcr", "trailing\n", "\u0085next", "a\u2028b"]
 
