@@ -33,7 +33,10 @@ def load_enriched(df: DataFrame, observation: Observation = None) -> DataFrame:
 
     With an `observation`, the same scan also counts per column the values
     present as text that failed to cast (`<column>_failed`), readable from
-    the observation once an action has run; no extra pass is made.
+    the observation once an action has run; no extra pass is made. The
+    counts are a report, not a result: a stage Spark recomputes after losing
+    an executor may add its rows again; `cast_failure_counts` gives exact
+    figures.
     """
     typed = df.select(*[
         (parse_timestamp(c) if c == "date" else _cast(c)).alias(c) for c in df.columns])
