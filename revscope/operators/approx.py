@@ -9,7 +9,8 @@
   city by at most n_p/(k+1), so summing the summaries over partitions (one
   small shuffle of at most k rows per partition) undercounts by at most
   n/(k+1), and every city with more than n/(k+1) rows is among the
-  candidates.
+  candidates. With k = 200 the error is below n/200, and at most 200 rows
+  per partition are shuffled, however many partitions there are.
 """
 
 import pandas as pd
@@ -20,7 +21,7 @@ from revscope.operators.reports import top_k
 
 RSD = 0.01
 MEDIAN_ACCURACY = 10_000
-COUNTERS = 1_000
+COUNTERS = 200
 
 
 def approx_distinct_names_cities(df: DataFrame, rsd: float = RSD) -> DataFrame:
