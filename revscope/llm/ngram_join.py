@@ -36,9 +36,10 @@ from revscope.llm.scratch import Scratch
 from revscope.llm.text_bytes import (SPACES, Texts, find_words, folding, mix, spread, text_slices, window_hashes,
                                      word_hashes)
 
-BAND = 1.6
+BAND = 1.4
+SLACK = 1.3
 BLOCK = 1024
-PAIRS_UP_TO = 8
+PAIRS_UP_TO = 64
 SAMPLE_DOCS = 16_384
 COMMON = 32
 TABLE_BITS = 22
@@ -106,7 +107,7 @@ def signatures(values: np.ndarray, bounds: np.ndarray, percent: int,
             if not left.any():
                 break
             needed = differ // (may + 1) + 1
-            parts = np.where(left, (needed * 1.15).astype(np.int64) + 1, 0) * factor
+            parts = np.where(left, (needed * SLACK).astype(np.int64) + 1, 0) * factor
             base = np.concatenate([[0], np.cumsum(parts * split)])
             use = left[of] & (rare | (not only_rare))
             row = of[use]
