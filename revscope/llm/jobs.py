@@ -1,11 +1,30 @@
 """Corpus jobs over a folder of stored tables: each takes (spark, root) and returns one result table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revscope.llm import ngram_join
+from revscope.llm import decontaminate, ngram_join, sharding
 from revscope.sources.tables import read_table
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of 5-word shingles and its group of near copies (Jaccard similarity 0.8)."""
     return ngram_join.similar_groups(read_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words inside 10-word passages of benchmark items, and a digest of those items."""
+    found = decontaminate.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Every document's place in equally weighted shards, and its shard if there were one more."""
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = sharding.place(docs, "doc_id", [1.0] * shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                         sharding.shard_of("doc_id", [1.0] * (shards + 1)).alias("grown_shard"))

@@ -4,7 +4,7 @@ The join is exact and uses PartEnum signatures. Two sets of sizes a <= b with
 Jaccard similarity of at least t percent differ in at most
 k = (a + b) * (100 - t) / (100 + t) elements. For each band of sizes the
 domain of all shingles is hashed into first-level partitions, each of these
-into SPLIT second-level ones. Some first-level partition then holds at most
+into second-level ones. Some first-level partition then holds at most
 k / first-level partitions of the differences, and one of its subsets of
 second-level partitions holds none, so both sets have the same elements there
 and share that subset's signature.
@@ -16,9 +16,10 @@ The first divisions leave out shingles that a sample found to be common
 (leaving out the same elements everywhere cannot raise a difference), so that a
 passage shared by many documents does not make them candidates.
 
-Equal sets form one class beforehand. Candidates are compared on their whole
-sets: small groups as pairs, large ones inside a task, and a signature held by
-more than BLOCK classes as pairs of blocks.
+Equal sets form one class beforehand. Small groups of candidates are compared
+as pairs, large ones inside a task, and a signature held by more than BLOCK
+classes as pairs of blocks. Pairs first meet as bit sketches, which differ in at
+most as many places as the sets do; what passes is compared on the whole sets.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ SLACK = 1.3
 BLOCK = 1024
 PAIRS_UP_TO = 64
 SAMPLE_DOCS = 16_384
-COMMON = 32
+COMMON = 8
 TABLE_BITS = 22
 FOLD = folding(SPACES)
 M32 = np.uint64(0xFFFFFFFF)
@@ -91,6 +92,26 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
+def sketches(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Each set as bits, at least one for each element: a bit is set where an odd number of elements falls."""
+    sizes = np.diff(bounds)
+    bits = 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(bits)])
+    at = np.repeat(base[:-1], sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(base[-1])) & 1
+    return pa.ListArray.from_arrays((base // 64).astype(np.int32),
+                                    _signed(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)))
+
+
+def _may_be_similar(percent: int) -> str:
+    """Whether sets of n and m elements with sketches x and y can be similar enough."""
+    half = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (p, q) -> p ^ q)"
+    x, y = (f"if(size({a}) > size({b}), {half.format(a)}, {a})" for a, b in ("xy", "yx"))
+    differ = f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (p, q) -> p + q)"
+    return (f"least(n, m) * 100 >= greatest(n, m) * {percent} and "
+            f"{differ} * {100 + percent} <= (n + m) * {100 - percent}")
+
+
 def signatures(values: np.ndarray, bounds: np.ndarray, percent: int,
                common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The PartEnum signatures of the sets, and the set that each belongs to."""
@@ -279,10 +300,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         sizes = np.diff(bounds)
         return pa.RecordBatch.from_arrays(
             [batch.column("id").slice(texts.first, len(sizes)), pa.array(sizes.astype(np.int64)),
-             pa.array(set_ids(values, bounds).view(np.int64), mask=sizes == 0)], ["id", "n_shingles", "class"])
+             pa.array(set_ids(values, bounds).view(np.int64), mask=sizes == 0), sketches(values, bounds)],
+            ["id", "n_shingles", "class", "sketch"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    described = scratch.save(docs.mapInArrow(_each_slice(describe), f"id {id_type}, n_shingles long, class long"), "sets")
+    described = scratch.save(docs.mapInArrow(
+        _each_slice(describe), f"id {id_type}, n_shingles long, class long, sketch array<long>"), "sets")
 
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_common_shingles(docs, words))
@@ -306,6 +329,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = (alone.where(F.size("members") <= PAIRS_UP_TO)
              .select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
              .where("a < b").distinct())
+    paired = scratch.save(pairs, "paired")
+    classes = described.where("class is not null").groupBy("class").agg(
+        F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    outline = described.select("class", "n_shingles", "sketch").dropDuplicates(["class"])
+    pairs = (paired.join(outline.toDF("a", "n", "x"), "a").join(outline.toDF("b", "m", "y"), "b")
+             .where(_may_be_similar(percent)).select("a", "b"))
     left, right = (shared.where("signature is not null").select("signature", F.col("members").alias(m)) for m in "xy")
     groups = (alone.where(F.size("members") > PAIRS_UP_TO)
               .union(left.join(right, "signature").where("x < y").select(F.array_union("x", "y")))
@@ -336,14 +365,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     within = groups.join(sets, "id").groupBy("group").applyInArrow(_links_within(percent), "a long, b long")
     roots = components(tested.union(within), scratch)
 
-    classes = (described.where("class is not null").groupBy("class")
-               .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
-               .join(roots.withColumnRenamed("node", "class"), "class", "left"))
+    classes = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     linked = classes.where("root is not null")
     of_root = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     named = scratch.save(linked.join(of_root, "root").select("class", "component_id")
                          .union(classes.where("root is null and copies > 1").select("class", "least")), "named")
-    return (described.join(named, "class", "left")
+    return (described.drop("sketch").join(named, "class", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component_id", "id").alias("component_id")))
 
@@ -352,7 +379,7 @@ def _marked(ids: DataFrame) -> np.ndarray:
     """A table of fixed size over hashed ids that marks at least those given."""
     slot = F.col("a").bitwiseAND((1 << TABLE_BITS) - 1)
     words = ids.groupBy(F.shiftright(slot, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(a & 31 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(a & 31 as int))")).alias("bits")).toPandas()
     table = np.zeros((1 << TABLE_BITS) // 32, np.uint32)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
