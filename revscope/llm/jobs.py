@@ -1,12 +1,19 @@
 """Corpus jobs over a folder of stored tables: each takes (spark, root) and returns one result table."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import decontaminate, ngram_join, sharding
+from revscope.llm import decontaminate, ngram_join, sentencepiece_bpe, sharding, token_files
+from revscope.llm.scratch import Scratch
 from revscope.sources.tables import read_table
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of 5-word shingles and its group of near copies (Jaccard similarity 0.8)."""
     return ngram_join.similar_groups(read_table(spark, root, "documents"))
@@ -28,3 +35,20 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
     placed = sharding.place(docs, "doc_id", [1.0] * shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
                          sharding.shard_of("doc_id", [1.0] * (shards + 1)).alias("grown_shard"))
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place and checksum in token-id files written from the whole corpus and read back."""
+    path = Scratch(spark, "token-files").path("corpus")
+    token_files.write_token_files(read_table(spark, root, "documents"), path, _tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = _tokenizer_file("piece_bpe_32k.model")
+    decoded = sentencepiece_bpe.decode(sentencepiece_bpe.encode(read_table(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))

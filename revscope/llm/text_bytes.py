@@ -56,21 +56,25 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES
 
 
 def folding(separators: bytes) -> np.ndarray:
-    """A byte table that lower-cases A to Z and turns every separator into 0."""
+    """A byte table that lower-cases A to Z and turns every separator into 0 (and byte 0 into one no text has)."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[65:91] += 32
     table[list(separators)] = 0
     return table
 
 
-def find_words(texts: Texts, folded: np.ndarray) -> Words:
-    """Maximal runs of non-zero bytes; a run ends where its row ends."""
+def find_words(texts: Texts, folded: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Maximal runs of non-zero bytes; a run ends where its row ends, and before each byte that cuts marks."""
     inside = np.zeros(len(folded) + 2, bool)
     inside[1:-1] = folded != 0
     before, after = inside[:-2].copy(), inside[2:].copy()
     filled = texts.offsets[:-1][np.diff(texts.offsets) > 0]
     before[filled] = False
     after[filled[1:] - 1] = False
+    if cuts is not None:
+        before &= ~cuts
+        after[:-1] &= ~cuts[1:]
     starts = np.flatnonzero(inside[1:-1] & ~before)
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
