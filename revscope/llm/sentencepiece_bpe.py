@@ -13,11 +13,11 @@ the task are checked against the sentencepiece library.
 from __future__ import annotations
 
 import heapq
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +90,12 @@ class PieceVocabulary:
         return found
 
 
+@lru_cache(1)
+def _memo(model: bytes) -> WordMemo:
+    """The words that this Python process knows, kept from task to task."""
+    return WordMemo(PieceVocabulary(model).encode_checked)
+
+
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ids) with the token ids of each whole text, without begin or end ids.
 
@@ -97,14 +103,13 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     columns are not read. The model file is read once, by the driver.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    text = F.col(text_column)
+    docs = docs.select(F.col(id_column).alias("id"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text"))
 
     def run(batches):
-        memo = WordMemo(PieceVocabulary(model.value).encode_checked)
+        memo = _memo(model.value)
         for batch in batches:
-            texts = batch.column("text").fill_null("").cast(pa.large_string())
-            led = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
-            for part in text_slices(led):
+            for part in text_slices(batch.column("text")):
                 data = part.data
                 shown = np.where(data == 0, np.uint8(255), data)
                 space, line = data == 32, data == 10

@@ -9,7 +9,9 @@ of it in its part, and the parts follow each other.
 
 from __future__ import annotations
 
+import os
 import zlib
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +36,7 @@ class WordTokenizer:
     """Encodes distinct words with a tokenizer that never joins ids over white space or from a letter to a sign."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = self._ids([BREAK])[0]
@@ -70,21 +73,29 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(1)
+def _known(definition: str) -> tuple[WordTokenizer, WordMemo]:
+    """The tokenizer and the words that this Python process knows, kept from task to task."""
+    tokenizer = WordTokenizer(definition)
+    return tokenizer, WordMemo(tokenizer.encode)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(id, ids) of (id, text) rows: little-endian 32-bit token ids in binary, end_id last. A null text is empty."""
+    """(id, ids) of (id, text) rows: little-endian 16-bit token ids in binary, end_id last. A null text is empty."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
     def run(batches):
-        tokenizer = WordTokenizer(definition.value)
-        memo = WordMemo(tokenizer.encode)
+        tokenizer, memo = _known(definition.value)
+        if max(end_id, tokenizer.tokenizer.get_vocab_size() - 1) >= 1 << 16:
+            raise ValueError("token ids over 65535 are not supported")
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 words = tokenizer.words(part)
                 ids, bounds = memo(part.data, words, word_hashes(GAPS[part.data], words))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+                ids = np.insert(ids, bounds[1:], end_id).astype("<u2")
                 bounds = bounds + np.arange(len(bounds))
                 binary = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
+                    pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 2), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(part.first, len(bounds) - 1), binary.cast(pa.binary())], ["id", "ids"])
 
@@ -94,8 +105,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 def _id_slices(column: pa.Array):
     """(first row, ids, bounds) for some rows of a column of binary ids at a time."""
     column = column.cast(pa.large_binary())
-    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
-    values = np.frombuffer(column.buffers()[2] or b"", "<u4", int(ends[-1]))
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 2
+    values = np.frombuffer(column.buffers()[2] or b"", "<u2", int(ends[-1]))
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + IDS_AT_ONCE, "right")) - 1)
@@ -142,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             for first, ids, bounds in _id_slices(batch.column("ids")):
                 sizes = np.diff(bounds)
                 coded = rans.encode(ids, bounds, table.value)
-                raw = ids.tobytes()
+                raw = ids.astype("<u4").tobytes()
                 checks = [[zlib.crc32(raw[4 * i:4 * min(i + rans.BLOCK, b)]) for i in range(a, b, rans.BLOCK)]
                           for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
