@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import decontaminate, ngram_join, sentencepiece_bpe, sharding, token_files
+from revscope.llm import decontaminate, ngram_join, sentencepiece_bpe, sharding, token_files, vector_search
 from revscope.llm.scratch import Scratch
 from revscope.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all other embeddings."""
+    return vector_search.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
