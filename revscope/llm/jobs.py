@@ -2,13 +2,57 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import decontaminate, ngram_join, sentencepiece_bpe, sharding, token_files, vector_search
+from revscope.llm import (decontaminate, language, ngram_join, quality, sentencepiece_bpe, sharding, token_files, toxicity,
+                          vector_search)
 from revscope.llm.scratch import Scratch
+from revscope.llm.training import sampled
 from revscope.sources.tables import read_table
 
+#: Models are fitted on about so many labelled documents.
+TRAINING_DOCS = 3000
+
+
+def _fold(folds: int) -> Column:
+    """A document's share of the corpus, from 0, by the CRC-32 of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language by a model of two thirds of the labelled documents; the others are held out."""
+    docs = read_table(spark, root, "documents")
+    model = language.fit(language_sample(docs))
+    return language.identify(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def language_sample(docs: DataFrame) -> DataFrame:
+    known = docs.where("lang is not null and text is not null").where(_fold(3) != 1)
+    return sampled(known.select("text", F.col("lang").alias("label")), TRAINING_DOCS)
+
+
+def labelled_sample(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """(text, label) of a bounded sample of the labelled documents outside one fold."""
+    labels = read_table(spark, root, "labels").select("doc_id", F.col(label).alias("label"))
+    few = sampled(labels.where("label is not null").where(_fold(folds) != held_out), TRAINING_DOCS)
+    return read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "label")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality; a quarter of the labels is held out."""
+    model = quality.fit(labelled_sample(spark, root, "quality", 4, 2))
+    return quality.score(read_table(spark, root, "documents"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability to be toxic, and the sentences to blame; a fifth of the labels is held out."""
+    model = toxicity.fit(labelled_sample(spark, root, "toxic", 5, 0))
+    return toxicity.score(read_table(spark, root, "documents"), model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
+
 
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
