@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text_bytes import find_words, folding, mix, spread, text_slices, word_hashes
+from revscope.llm.text_bytes import find_words, folding, id_and, mix, spread, text_slices, word_hashes
 
 #: Bytes that end a word: all ASCII but digits and letters.
 ENDS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -135,6 +135,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
                      pa.array(np.diff(before[words.bounds])), pa.array(map(sorted, items), pa.list_(pa.string()))],
                     ["id", "n_words", "n_hit", "items"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    found = docs.mapInArrow(search, f"id {kind}, n_words long, n_hit long, items array<string>")
+    found = docs.mapInArrow(search, id_and(docs, "n_words long, n_hit long, items array<string>"))
     return found.withColumnRenamed("id", id_column)

@@ -11,8 +11,8 @@ from revscope.llm.scratch import Scratch
 from revscope.llm.training import sampled
 from revscope.sources.tables import read_table
 
-#: Models are fitted on about so many labelled documents.
-TRAINING_DOCS = 3000
+#: Models are fitted on about so many documents of each label.
+TRAINING_DOCS = 2000
 
 
 def _fold(folds: int) -> Column:
@@ -29,15 +29,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_sample(docs: DataFrame) -> DataFrame:
+    """(text, label) of a bounded sample of the documents whose language is known, without one third."""
     known = docs.where("lang is not null and text is not null").where(_fold(3) != 1)
-    return sampled(known.select("text", F.col("lang").alias("label")), TRAINING_DOCS)
+    return sampled(known.select("text", F.col("lang").alias("label")), "label", TRAINING_DOCS // 2)
 
 
 def labelled_sample(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:
-    """(text, label) of a bounded sample of the labelled documents outside one fold."""
+    """(text, label, weight) of a bounded sample of the labelled documents outside one fold."""
     labels = read_table(spark, root, "labels").select("doc_id", F.col(label).alias("label"))
-    few = sampled(labels.where("label is not null").where(_fold(folds) != held_out), TRAINING_DOCS)
-    return read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "label")
+    few = sampled(labels.where("label is not null").where(_fold(folds) != held_out), "label", TRAINING_DOCS)
+    return read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(few), "doc_id").select(
+        "text", "label", "weight")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

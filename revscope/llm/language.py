@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text_bytes import Texts, Words, find_words, folding, text_slices, word_hashes
+from revscope.llm.text_bytes import Texts, Words, find_words, folding, id_and, text_slices, word_hashes
 from revscope.llm.training import SEED, Adam
 
 UNKNOWN = "und"
@@ -169,6 +169,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
                                              names.take(pa.array(np.tile(np.arange(count), int((total > 0).sum())))),
                                              pa.array(shares[total > 0].ravel()))], ["id", "lang_pred", "score", "shares"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    found = docs.mapInArrow(run, f"id {kind}, lang_pred string, score double, shares map<string, double>")
+    found = docs.mapInArrow(run, id_and(docs, "lang_pred string, score double, shares map<string, double>"))
     return found.withColumnRenamed("id", id_column)

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 
 from revscope.llm.components import components
 from revscope.llm.scratch import Scratch
-from revscope.llm.text_bytes import (SPACES, Texts, find_words, folding, mix, spread, text_slices, window_hashes,
-                                     word_hashes)
+from revscope.llm.text_bytes import (SPACES, Texts, find_words, folding, id_and, mix, spread, text_slices,
+                                      window_hashes, word_hashes)
 
 BAND = 1.4
 SLACK = 1.3
@@ -303,9 +303,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
              pa.array(set_ids(values, bounds).view(np.int64), mask=sizes == 0), sketches(values, bounds)],
             ["id", "n_shingles", "class", "sketch"])
 
-    id_type = docs.schema["id"].dataType.simpleString()
     described = scratch.save(docs.mapInArrow(
-        _each_slice(describe), f"id {id_type}, n_shingles long, class long, sketch array<long>"), "sets")
+        _each_slice(describe), id_and(docs, "n_shingles long, class long, sketch array<long>")), "sets")
 
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_common_shingles(docs, words))

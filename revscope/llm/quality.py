@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text_bytes import spread, text_slices
+from revscope.llm.text_bytes import id_and, spread, text_slices
 from revscope.llm.training import SEED, Adam, sigmoid
 
 WIDTH, FILTERS, CELL, CELLS = 6, 24, 128, 4
@@ -66,13 +66,15 @@ class QualityModel:
 
 
 def fit(labelled: DataFrame) -> QualityModel:
-    """Fit on (text, label) rows, which the driver holds: give it a bounded sample. Null labels are left out.
+    """Fit on (text, label, weight) rows, which the driver holds: give it a bounded sample.
 
-    Each step takes some chunks, up to CHUNKS_A_DOC of a document, with their document's label.
+    A row's weight tells for how many such documents it stands. Null labels are
+    left out. Each step takes some chunks, up to CHUNKS_A_DOC of a document, with their document's label.
     """
-    table = labelled.where("label is not null").select("text", F.col("label").cast("double")).toArrow()
-    random, chunks, labels = np.random.default_rng(SEED), [], []
-    given = table.column("label").to_numpy()
+    table = labelled.where("label is not null").select(
+        "text", F.col("label").cast("double"), F.col("weight").cast("double")).toArrow()
+    random, chunks, labels, weights = np.random.default_rng(SEED), [], [], []
+    given, weight = table.column("label").to_numpy(), table.column("weight").to_numpy()
     for texts in text_slices(table.column("text")):
         for i, (a, b) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())):
             for start in random.permutation(np.arange(a, max(b - CHUNK // 2, a + 1), CHUNK))[:CHUNKS_A_DOC].tolist():
@@ -80,10 +82,11 @@ def fit(labelled: DataFrame) -> QualityModel:
                 chunk[:min(b - start, CHUNK)] = texts.data[start:min(b, start + CHUNK)]
                 chunks.append(chunk)
                 labels.append(given[texts.first + i])
+                weights.append(weight[texts.first + i])
     model = QualityModel()
     if not chunks:
         return model
-    chunks, labels = np.stack(chunks), np.array(labels)
+    chunks, labels, weights = np.stack(chunks), np.array(labels), np.array(weights) / np.mean(weights)
     size = np.maximum((chunks > 0).sum(1), 1)
     adam = Adam(model.filters, model.weights, model.base, rate=0.01)
     for turn in range(ROUNDS):
@@ -95,7 +98,7 @@ def fit(labelled: DataFrame) -> QualityModel:
             found[np.arange(CHUNK) >= size[some][:, None]] = -1e9
             where = found.argmax(1)
             pooled = np.maximum(np.take_along_axis(found, where[:, None], 1)[:, 0], 0)
-            slope = ((sigmoid(pooled @ model.weights + model.base) - labels[some]) / len(some)).astype(np.float32)
+            slope = ((sigmoid(pooled @ model.weights + model.base) - labels[some]) * weights[some] / len(some)).astype(np.float32)
             back = slope[:, None] * model.weights * (pooled > 0)
             change = np.zeros_like(model.filters)
             for k in range(WIDTH):
@@ -120,5 +123,4 @@ def score(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_
                 found = given.value.score(texts.data, texts.offsets)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(texts.first, len(found)), pa.array(found)], ["id", "score"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(run, id_and(docs, "score double")).withColumnRenamed("id", id_column)

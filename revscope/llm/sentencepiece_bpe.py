@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text_bytes import find_words, text_slices, word_hashes
+from revscope.llm.text_bytes import find_words, id_and, text_slices, word_hashes
 from revscope.llm.word_memo import WordMemo
 
 SPACE = "▁"
@@ -121,8 +121,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
                     [batch.column("id").slice(part.first, len(bounds) - 1),
                      pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids))], ["id", "ids"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(run, id_and(docs, "ids array<int>")).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:

@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 MASK = (1 << 64) - 1
@@ -21,6 +23,11 @@ BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\v\f\r"
 
 
+def id_and(docs: DataFrame, others: str) -> StructType:
+    """A schema of the column `id`, which may have any type, and others."""
+    return StructType([docs.schema["id"], *StructType.fromDDL(others)])
+
+
 class Texts(NamedTuple):
     """Neighbouring rows of a text column: row i holds data[offsets[i]:offsets[i + 1]]."""
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.decontaminate import ENDS
-from revscope.llm.text_bytes import Texts, find_words, folding, mix, text_slices, word_hashes
+from revscope.llm.text_bytes import Texts, find_words, folding, id_and, mix, text_slices, word_hashes
 from revscope.llm.training import Adam, sigmoid
 
 FOLD = folding(ENDS)
 STOPS = np.isin(np.arange(256), list(b".!?\n"))
 BEGINNINGS = (4, 5, 6)
 LEAST_DOCS, STEPS = 4, 150
+L1, L2 = 1e-5, 1e-5
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,9 +59,16 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fit on (text, label) rows, which the driver holds: give it a bounded sample. Null labels are left out."""
-    table = labelled.where("label is not null").select("text", F.col("label").cast("double")).toArrow()
-    labels, parts, rows, sentences = table.column("label").to_numpy(), [], 0, 0
+    """Fit on (text, label, weight) rows, which the driver holds: give it a bounded sample.
+
+    A row's weight tells for how many such documents it stands. Null labels are left out.
+    """
+    rows = labelled.where("label is not null")
+    return fit_table(rows.select("text", F.col("label").cast("double"), F.col("weight").cast("double")).toArrow())
+
+
+def fit_table(table: pa.Table) -> ToxicityModel:
+    labels, weight, parts, rows, sentences = table.column("label").to_numpy(), table.column("weight").to_numpy(), [], 0, 0
     for texts in text_slices(table.column("text")):
         hashes, sentence, row, _ = features(texts)
         parts.append((hashes, sentence + sentences, row + rows))
@@ -80,13 +88,13 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     use = known[at] == hashes
     at, sentence = at[use], sentence[use]
     weights, base = np.zeros(len(known)), np.full(1, -5.0)
-    adam = Adam(weights, base, rate=0.1)
+    adam, share = Adam(weights, base, rate=0.1), weight / weight.sum()
     for _ in range(STEPS):
         odds = base[0] + np.bincount(sentence, weights[at], sentences)
         total = np.maximum(np.bincount(row, np.logaddexp(0, odds), rows), 1e-9)
-        pull = np.where(labels > 0, -np.exp(-total) / -np.expm1(-total), 1.0) / rows
+        pull = np.where(labels > 0, -np.exp(-total) / -np.expm1(-total), 1.0) * share
         slope = pull[row] * sigmoid(odds)
-        adam.step(np.bincount(at, slope[sentence], len(known)) + 1e-5 * np.sign(weights) + 1e-5 * weights, np.array([slope.sum()]))
+        adam.step(np.bincount(at, slope[sentence], len(known)) + L1 * np.sign(weights) + L2 * weights, np.array([slope.sum()]))
     return ToxicityModel(known, weights, float(base[0]))
 
 
@@ -118,6 +126,5 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text
                     [batch.column("id").slice(texts.first, rows), pa.array(-np.expm1(-total)),
                      pa.ListArray.from_arrays(bounds, spans)], ["id", "score", "sentences"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    scored = docs.mapInArrow(run, f"id {kind}, score double, sentences array<struct<start: long, end: long, score: double>>")
+    scored = docs.mapInArrow(run, id_and(docs, "score double, sentences array<struct<start: long, end: long, score: double>>"))
     return scored.withColumnRenamed("id", id_column)

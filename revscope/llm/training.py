@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 SEED = 11
 
 
-def sampled(rows: DataFrame, about: int) -> DataFrame:
-    """About that many rows, evenly drawn; all of them if there are fewer."""
-    total = rows.count()
-    return rows if total <= about else rows.where(F.rand(SEED) < about / total)
+def sampled(rows: DataFrame, label: str, about: int) -> DataFrame:
+    """About that many rows of each label, evenly drawn; all of a label that has fewer.
+
+    The column `weight` tells for how many rows of its label each one stands.
+    """
+    counts = {row[label]: row["count"] for row in rows.groupBy(label).count().collect()}
+    share = {value: min(1.0, about / count) for value, count in counts.items()}
+    weight = F.lit(1.0)
+    for value, part in share.items():
+        weight = F.when(F.col(label) == value, F.lit(1 / part)).otherwise(weight)
+    return rows.sampleBy(label, share, SEED).withColumn("weight", weight)
 
 
 class Adam:
