@@ -23,6 +23,7 @@ STOPS = np.isin(np.arange(256), list(b".!?\n"))
 BEGINNINGS = (4, 5, 6)
 LEAST_DOCS, STEPS = 4, 150
 L1, L2 = 1e-5, 1e-5
+TRAINING_SLICE = 1 << 19
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,26 +68,30 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     return fit_table(rows.select("text", F.col("label").cast("double"), F.col("weight").cast("double")).toArrow())
 
 
+def _known(column: pa.ChunkedArray) -> np.ndarray:
+    """Hashes of the features that LEAST_DOCS texts have, ascending."""
+    found = [np.zeros(0, np.uint64)]
+    for texts in text_slices(column, TRAINING_SLICE):
+        hashes, sentence, row, _ = features(texts)
+        found += [np.unique(part) for part in np.split(hashes, np.searchsorted(row[sentence], np.arange(1, len(texts.offsets) - 1)))]
+    known, docs = np.unique(np.concatenate(found), return_counts=True)
+    known = known[(docs >= LEAST_DOCS) & (known != 0)]
+    return known if len(known) else np.ones(1, np.uint64)
+
+
 def fit_table(table: pa.Table) -> ToxicityModel:
-    labels, weight, parts, rows, sentences = table.column("label").to_numpy(), table.column("weight").to_numpy(), [], 0, 0
-    for texts in text_slices(table.column("text")):
+    labels, weight, known = table.column("label").to_numpy(), table.column("weight").to_numpy(), _known(table.column("text"))
+    parts, sentences, rows = [], 0, len(labels)
+    for texts in text_slices(table.column("text"), TRAINING_SLICE):
         hashes, sentence, row, _ = features(texts)
-        parts.append((hashes, sentence + sentences, row + rows))
-        rows, sentences = rows + len(texts.offsets) - 1, sentences + len(row)
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        word, column = np.nonzero(known[at] == hashes)
+        parts.append((at[word, column].astype(np.int32), (sentence[word] + sentences).astype(np.int32), row + texts.first))
+        sentences += len(row)
     if not sentences:
-        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -5.0)
-    hashes, sentence, row = (np.concatenate(x) for x in zip(*parts))
-    sentence, hashes = np.repeat(sentence, hashes.shape[1]), hashes.ravel()
-    order = np.lexsort((row[sentence], hashes))
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (row[sentence][order][1:] != row[sentence][order][:-1])
-    known, docs = np.unique(hashes[order][new], return_counts=True)
-    known = known[(docs >= LEAST_DOCS) & (known != 0)]
-    if not len(known):
-        known = np.ones(1, np.uint64)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    use = known[at] == hashes
-    at, sentence = at[use], sentence[use]
+        return ToxicityModel(known, np.zeros(len(known)), -5.0)
+    at, sentence, row = (np.concatenate(x) for x in zip(*parts))
+    del parts
     weights, base = np.zeros(len(known)), np.full(1, -5.0)
     adam, share = Adam(weights, base, rate=0.1), weight / weight.sum()
     for _ in range(STEPS):
