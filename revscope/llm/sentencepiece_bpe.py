@@ -103,7 +103,8 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     columns are not read. The model file is read once, by the driver.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-    text = F.col(text_column)
+    # The vocabulary writes a space as this sign, so the sign in a text is the same as a space.
+    text = F.translate(F.col(text_column), SPACE, " ")
     docs = docs.select(F.col(id_column).alias("id"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text"))
 
     def run(batches):

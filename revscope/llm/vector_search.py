@@ -149,7 +149,7 @@ def _searcher(given, width: int, k: int):
                 waiting, size = [], 0
         if waiting:
             search()
-        row, place = np.nonzero(best.found < np.iinfo(np.int64).max)
+        row, place = np.nonzero((best.found < np.iinfo(np.int64).max) & (best.scores > -np.inf))
         yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(best.found[row, place]),
                                           pa.array(best.scores[row, place].astype(np.int64))], ["query_id", "id", "score"])
     return run
