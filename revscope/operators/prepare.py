@@ -73,17 +73,20 @@ def drop_empty_text(df: DataFrame, column: str = "text") -> DataFrame:
     return df.where(F.coalesce(~cleans_to_empty(column), F.lit(True)))
 
 
-def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame = None) -> DataFrame:
     """Round-robin the rows over the cores when the scan gives too few partitions.
 
+    The partitions are those of `scan`, by default `df`. It must be read without
+    a shuffle: counting the partitions of a shuffle's result would run it.
+
     A small table stored as one Parquet row group is read by one task, which
     would then clean all text alone. Large inputs already have many splits
     and pass through untouched, so no shuffle is added at scale.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if (df if scan is None else scan).rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 
@@ -125,4 +128,4 @@ def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wid
         cols += ["attributes", "categories", "hours"]
     # The join reads the scans directly, so its cell draws are reproducible if
     # a task is recomputed; the spreading for small inputs comes after it.
-    return normalize_text(spread(joined.select(*cols)))
+    return normalize_text(spread(joined.select(*cols), reviews))

@@ -96,6 +96,30 @@ def test_grid_join_with_hot_keys_on_both_sides(spark):
     assert {r.k: r["count"] for r in cells} == {"both": 3600, "right_hot": 210, "plain": 2}
 
 
+def test_only_keys_above_an_even_share_are_hot(spark):
+    from revscope.operators.skew import hot_keys
+    rows = spark.createDataFrame([(f"k{i % 40}",) for i in range(4000)] + [("hot",)] * 1000, "k string")
+    assert hot_keys(rows, "k", hot_rows=10) == {"hot": 2}  # 5000 rows over 8 partitions
+
+
+def test_building_the_prepared_table_does_not_run_the_join(spark):
+    from revscope.operators.skew import hot_grid
+    reviews, businesses = fixtures.reviews(spark), fixtures.businesses(spark)
+    jobs = {}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, build in (("keys", lambda: hot_grid(reviews, businesses, "business_id")),
+                            ("table", lambda: prepare.prepare_enriched(reviews, businesses))):
+            spark.sparkContext.setJobGroup(name, name)
+            build()
+            jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs["table"] <= jobs["keys"]
+
+
 def test_hot_copies_are_spread(spark):
     from revscope.operators.skew import hot_grid
     left = spark.createDataFrame([("hot", 1)] * 300, "k string, v int")
