@@ -17,7 +17,7 @@ _EDGE_SPACE = r"^\s+|\s+$"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _FLOAT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _FLOAT_WORDS = r"^(?i)([+-]?(inf|infinity)|nan)$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TIMESTAMP = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def _col(c):

@@ -17,24 +17,25 @@ from pyspark.sql import types as T
 
 from revscope import schemas
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Read-side marker for an unquoted empty field; it stands for null. A field
-# holding exactly this control character would also read as null.
-_NULL_MARK = "\u0001"
+# Read-side marker for an unquoted empty field, which stands for null.
+_NULL_MARK = "\u0001 no value in this field \u0001"
 
 _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-           "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": TIMESTAMP_FORMAT}
+           "ignoreTrailingWhiteSpace": "false"}
+_AS_TEXT = (T.MapType, T.TimestampNTZType)
 
 
-def _maps_to_json(df: DataFrame) -> DataFrame:
-    cols = [F.to_json(c.name).alias(c.name) if isinstance(c.dataType, T.MapType) else F.col(c.name)
-            for c in df.schema.fields]
-    return df.select(*cols)
+def _to_text(df: DataFrame) -> DataFrame:
+    """Maps as JSON, and dates with as many decimals as they have."""
+    return df.select(*[
+        F.to_json(c.name).alias(c.name) if isinstance(c.dataType, T.MapType)
+        else F.col(c.name).cast("string").alias(c.name) if isinstance(c.dataType, _AS_TEXT) else F.col(c.name)
+        for c in df.schema.fields])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:
     """Write with a header, replacing earlier output at `path`."""
-    (_maps_to_json(df).write.mode(mode)
+    (_to_text(df).write.mode(mode)
      .options(sep=sep, header="true", emptyValue='""', lineSep="\n", **_COMMON)
      .csv(path))
 
@@ -42,15 +43,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overw
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """Read back with multi-line values; map columns are parsed from JSON."""
     text_schema = T.StructType([
-        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.MapType) else f.dataType, True)
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, _AS_TEXT) else f.dataType, True)
         for f in schema.fields])
     df = (spark.read.schema(text_schema)
           .options(sep=sep, header="true", multiLine="true", nullValue=_NULL_MARK,
                    emptyValue="", mode="FAILFAST", **_COMMON)
           .csv(path))
-    cols = [F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, T.MapType)
-            else F.col(f.name) for f in schema.fields]
-    return df.select(*cols)
+    return df.select(*[F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, T.MapType)
+                       else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_header(spark: SparkSession, path: str, sep: str = "|") -> list:
+    """The column names in the files' header."""
+    return spark.read.options(sep=sep, header="true", multiLine="true", **_COMMON).csv(path).columns
 
 
 def write_interchange(df: DataFrame, path: str) -> None:

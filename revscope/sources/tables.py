@@ -6,6 +6,7 @@ reach the Parquet reader.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope import schemas
 
@@ -21,6 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(root, name))
 
 
+def fingerprint(spark: SparkSession, root: str, name: str) -> str:
+    """A value that changes with the stored files of a table: their names, sizes and times of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    return str(seen.agg(F.sum(F.col("file").cast("decimal(20,0)"))).first()[0])
+
+
 def reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews", schemas.REVIEWS)
 

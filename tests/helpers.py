@@ -4,6 +4,7 @@ import json
 import math
 import re
 import struct
+import unicodedata
 
 import duckdb
 
@@ -13,14 +14,18 @@ def rows(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def python_clean(text):
-    """Plain-Python statement of the cleaning rule, used to check the Spark expressions."""
-    if text is None:
-        return None
-    text = text.strip()
-    text = text.lower()
-    text = re.sub(r"[^\w\s]", "", text)
-    return re.sub(r"\s+", " ", text)
+def expected_cleaning(text):
+    """The cleaning rule, decided character by character."""
+    if text is None or text.isspace():
+        return text and ""
+    filled = [i for i, c in enumerate(text) if not c.isspace()]
+    out = ""
+    for c in text[filled[0]:filled[-1] + 1].lower() if filled else "":
+        if c.isspace():
+            out += "" if out[-1:] == " " else " "
+        elif c == "_" or unicodedata.category(c)[0] in "LN":
+            out += c
+    return out
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -79,7 +84,7 @@ def python_well_formed(line: str, fields) -> bool:
         if kind == "int" and (isinstance(v, bool) or not isinstance(v, int) or not -2**31 <= v < 2**31):
             return False
         if kind == "timestamp" and not (isinstance(v, str) and re.fullmatch(
-                r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", v)):
+                r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d", v)):
             return False
         if kind == "map" and not (isinstance(v, dict) and all(isinstance(x, str) for x in v.values())):
             return False

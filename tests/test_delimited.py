@@ -40,3 +40,11 @@ def test_report_round_trip(spark, tmp_out):
     delimited.write_report(df, f"{tmp_out}/top10_most_reviewed_business")
     back = delimited.read_report(spark, tmp_out, "top10_most_reviewed_business")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
+
+
+def test_parts_of_seconds_and_control_characters_survive(spark, tmp_out):
+    when = dt.datetime(2020, 1, 1, 2, 3, 4, 567890)
+    df = spark.createDataFrame([("\u0001", when), ("", when.replace(microsecond=0)), (None, None)], "a string, b timestamp_ntz")
+    delimited.write_delimited(df, f"{tmp_out}/exact")
+    back = delimited.read_delimited(spark, f"{tmp_out}/exact", df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

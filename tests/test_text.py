@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import cleans_to_empty, normalize
 from revscope.operators.prepare import drop_empty_text
-from tests.helpers import python_clean
+from tests.helpers import expected_cleaning
 
 CASES = [
     ("  Great FOOD!!  ", "great food"),
@@ -51,7 +51,7 @@ def test_cleaning_matches_python_rule(spark, texts):
     got = {r.i: (r.n, r.e) for r in df.select(
         "i", normalize("text").alias("n"), cleans_to_empty("text").alias("e")).collect()}
     for i, t in enumerate(texts):
-        want = python_clean(t)
+        want = expected_cleaning(t)
         assert got[i][0] == want, (t, got[i][0], want)
         assert got[i][1] == (want == ""), (t, want)
 
