@@ -2,6 +2,7 @@
 
     spark-submit -m revscope prepare --reviews R --businesses B --out OUT
     spark-submit -m revscope analyze --enriched OUT/enriched --out OUT
+    spark-submit -m revscope analyze --enriched OUT/enriched_text --enriched-format text --out OUT
     spark-submit -m revscope run --reviews R --businesses B --out OUT
     spark-submit -m revscope stream --reviews DIR --businesses B --out OUT [--every "1 minute"]
 
@@ -18,12 +19,14 @@ and a later run resumes where it stopped.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from revscope import schemas
 from revscope.operators import prepare as prep
 from revscope.plans import publish
+from revscope.session import job_dir
 from revscope.sources import delimited
 from revscope.sources.json_lines import read_json_lines
 from revscope.streaming.jobs import prepare_stream
@@ -31,7 +34,10 @@ from revscope.streaming.jobs import prepare_stream
 
 def _load(spark, path, fmt, dataset):
     if fmt == "json":
-        return read_json_lines(spark, path, dataset, strict=True)
+        # Several passes follow, so the export is parsed once and kept as typed rows.
+        typed = f"{job_dir(spark, 'typed_export', path, str(uuid4()))}/{dataset}"
+        read_json_lines(spark, path, dataset, strict=True).write.parquet(typed)
+        return spark.read.parquet(typed)
     schema = schemas.REVIEWS if dataset == "review" else schemas.BUSINESSES
     return spark.read.schema(schema).parquet(path)
 
@@ -41,7 +47,9 @@ def main(argv=None):
     p.add_argument("command", choices=["prepare", "analyze", "run", "stream"])
     p.add_argument("--reviews")
     p.add_argument("--businesses")
-    p.add_argument("--enriched", help="published enriched table (Parquet) for analyze")
+    p.add_argument("--enriched", help="published enriched table for analyze")
+    p.add_argument("--enriched-format", choices=["parquet", "text"], default="parquet",
+                   help="text: pipe-delimited with a header and a review_id column")
     p.add_argument("--out", required=True)
     p.add_argument("--format", choices=["json", "parquet"], default="json")
     p.add_argument("--since", default="2020-01-01 00:00:00")
@@ -52,7 +60,9 @@ def main(argv=None):
 
     spark = SparkSession.builder.appName(f"revscope-{a.command}").getOrCreate()
     if a.command == "analyze":
-        publish.analyze(spark.read.parquet(a.enriched), a.out, a.min_doc_freq).show(100, truncate=False)
+        enriched = (publish.typed_text(spark, a.enriched) if a.enriched_format == "text"
+                    else spark.read.parquet(a.enriched))
+        publish.analyze(enriched, a.out, a.min_doc_freq).show(100, truncate=False)
         return
     if a.command == "stream":
         q = prepare_stream(spark, a.reviews, _load(spark, a.businesses, a.format, "business"),

@@ -4,16 +4,11 @@
   sketch per group merged across partitions;
 * medians use Spark's Greenwald-Khanna summary (`percentile_approx`) with
   rank error at most n / accuracy;
-* frequent cities use a Misra-Gries summary per partition: k counters,
-  updated one Arrow batch at a time. Each partition's estimate undercounts a
-  city by at most n_p/(k+1), so summing the summaries over partitions (one
-  small shuffle of at most k rows per partition) undercounts by at most
-  n/(k+1), and every city with more than n/(k+1) rows is among the
-  candidates. With k = 200 the error is below n/200, and at most 200 rows
-  per partition are shuffled, however many partitions there are.
+* frequent cities use Spark's frequent-item sketch (`approx_top_k`), which
+  keeps at most TRACKED cities per partition and in the merged result. Up to
+  about that many distinct cities the counts are exact.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +16,7 @@ from revscope.operators.reports import top_k
 
 RSD = 0.01
 MEDIAN_ACCURACY = 10_000
-COUNTERS = 200
+TRACKED = 10_000
 
 
 def approx_distinct_names_cities(df: DataFrame, rsd: float = RSD) -> DataFrame:
@@ -36,27 +31,7 @@ def approx_median_review_stars_by_city(df: DataFrame, accuracy: int = MEDIAN_ACC
         F.count(F.lit(1)).alias("rated"))
 
 
-def _misra_gries(k: int):
-    def summarize(batches):
-        counts = {}
-        for pdf in batches:
-            # A null city is a group of its own: key on (is_null, text).
-            keyed = pd.DataFrame({"null": pdf["city"].isna(), "text": pdf["city"].fillna("")})
-            for key, n in keyed.groupby(["null", "text"], sort=False).size().items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > k:
-                # Subtract the (k+1)-th largest count from all; keep the positive.
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {key: n - cut for key, n in counts.items() if n > cut}
-        if counts:
-            yield pd.DataFrame({
-                "city": [None if is_null else text for (is_null, text) in counts],
-                "approx_count": list(counts.values())})
-    return summarize
-
-
-def frequent_cities(df: DataFrame, k: int = 10, counters: int = COUNTERS) -> DataFrame:
-    """The k cities with the most rows, by merged Misra-Gries summaries."""
-    sketches = df.select("city").mapInPandas(_misra_gries(counters), "city string, approx_count bigint")
-    merged = sketches.groupBy("city").agg(F.sum("approx_count").alias("approx_count"))
-    return top_k(merged, "approx_count", k, ties=("city",))
+def frequent_cities(df: DataFrame, k: int = 10, tracked: int = TRACKED) -> DataFrame:
+    """The k cities with the most rows, by merged frequent-item sketches; a null city is one of them."""
+    found = df.agg(F.expr(f"approx_top_k(city, {k}, {tracked})").alias("top"))
+    return top_k(found.select(F.inline("top")).toDF("city", "approx_count"), "approx_count", k, ties=("city",))

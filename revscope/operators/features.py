@@ -60,15 +60,6 @@ def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataF
     return hashing_tf(num_features).transform(remove_stop_words(rows))
 
 
-def project_features(df: DataFrame, keep=()) -> DataFrame:
-    """The model's columns: the hashed term frequencies and the sentiment, plus any `keep`.
-
-    Only the text features feed the model; the business rating and review
-    count the analysis job also selected are kept only when asked for.
-    """
-    return df.select(*keep, "raw_features", "sentiment")
-
-
 def sparse_entries(df: DataFrame, *vectors: str) -> DataFrame:
     """One row per stored entry of sparse vectors sharing their indices.
 

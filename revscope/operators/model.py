@@ -3,8 +3,8 @@
 The model follows the classification job:
 
 1. model rows (review id, text, star sentiment) are tokenized and hashed
-   (see `revscope.operators.features`) and written once as a table with a
-   row key, cutting the lineage before the several passes that follow;
+   (see `revscope.operators.features`) and written once as a table, cutting
+   the lineage before the passes that follow;
 2. document frequencies, and so the IDF weights, and the label index are
    taken over all model rows, test rows included;
 3. rows are split by key: a row trains when md5('<seed>:<review_id>') falls
@@ -24,13 +24,11 @@ ln(1/(S_c+2^20)) + ln(S_cj+1), the score is
 
 so only buckets a class has seen need a table entry.
 
-Everything is computed on sparse (row, bucket) entries with ordinary
-aggregations: document frequencies group by bucket, class sums by (class,
-bucket), scores by row. Partial aggregation collapses hot buckets and hot
-classes map-side, so no task ever merges dense 2^20-wide vectors and nothing
-data-sized reaches the driver. The bucket table (IDF and per-class ln(S_cj+1)
-for every bucket seen) has at most 2^20 rows whatever the data size, which
-bounds its broadcast. A class indexed but missing from training, or an empty
+Fitting is one aggregation of sparse (row, bucket) entries by bucket; partial
+aggregation collapses hot buckets map-side, so no task ever merges dense
+2^20-wide vectors and nothing data-sized reaches the driver. The bucket table
+(IDF and per-class ln(S_cj+1) for every bucket seen) has at most 2^20 rows
+whatever the data size. Every task holds it and scores rows where they lie. A class indexed but missing from training, or an empty
 test share, fails clearly instead of giving a model whose labels do not line
 up with its classes.
 """
@@ -38,7 +36,9 @@ up with its classes.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.keys import in_keyed_share
@@ -59,32 +59,25 @@ def split_column(key: str = "review_id", train: float = TRAIN_FRACTION, seed: in
     return in_keyed_share(key, train, seed)
 
 
-def model_table(rows: DataFrame, path: str, train: float = TRAIN_FRACTION, seed: int = SEED,
-                num_features: int = fx.NUM_FEATURES) -> DataFrame:
-    """Write hashed model rows with a row key to `path`; return the written table.
+def model_table(rows: DataFrame, path: str, train: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
+    """Write hashed model rows to `path`; return the written table.
 
-    Columns: _row (unique), review_id, sentiment, in_train, buckets and tfs
-    (the sparse term frequencies). Row keys are fixed once written, so later
-    passes and recomputations agree on them.
+    Columns: those of `rows` without the text, in_train, buckets and tfs (the
+    sparse term frequencies).
     """
-    hashed = fx.term_frequencies(spread(rows), num_features)
+    hashed = fx.term_frequencies(spread(rows))
     raw = F.unwrap_udt("raw_features")
     table = hashed.select(
-        F.monotonically_increasing_id().alias("_row"), "review_id", "sentiment",
+        *[c for c in rows.columns if c != "text"],
         split_column("review_id", train, seed).alias("in_train"),
         raw.indices.alias("buckets"), raw["values"].alias("tfs"))
     table.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def entries(table: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per stored (row, bucket) term frequency.
-
-    With `keep_empty`, a row without words keeps one entry with null bucket,
-    so per-row aggregations still see it.
-    """
-    z = F.arrays_zip("buckets", "tfs")
-    ex = F.explode_outer(z) if keep_empty else F.explode(z)
+def entries(table: DataFrame) -> DataFrame:
+    """One row per stored (row, bucket) term frequency."""
+    ex = F.explode(F.arrays_zip("buckets", "tfs"))
     keep = [c for c in table.columns if c not in ("buckets", "tfs")]
     return (table.select(*keep, ex.alias("_e"))
             .select(*keep, F.col("_e.buckets").alias("bucket"), F.col("_e.tfs").alias("tf")))
@@ -97,8 +90,11 @@ def idf_weights(entries_: DataFrame, n_rows: int, min_doc_freq: int = 0) -> Data
     bucket counts the rows holding it.
     """
     df = entries_.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.when(F.col("df") >= min_doc_freq, F.ln(F.lit(n_rows + 1.0) / (F.col("df") + 1.0))).otherwise(0.0)
-    return df.select("bucket", "df", idf.alias("idf"))
+    return df.select("bucket", "df", idf_of("df", n_rows, min_doc_freq).alias("idf"))
+
+
+def idf_of(df: str, n_rows: int, min_doc_freq: int):
+    return F.when(F.col(df) >= min_doc_freq, F.ln(F.lit(n_rows + 1.0) / (F.col(df) + 1.0))).otherwise(0.0)
 
 
 def tf_idf(table: DataFrame, min_doc_freq: int = 0) -> DataFrame:
@@ -160,26 +156,39 @@ class SentimentModel:
              enumerate(zip(self.sentiments, self.train_rows, self.log_prior, self.weight_total))],
             "sentiment int, label double, train_rows bigint, log_prior double, weight_total double")
 
-    def predict(self, table: DataFrame, carry=("review_id", "sentiment")) -> DataFrame:
-        """Predicted sentiment for every row of a keyed table (see `model_table`).
+    def scorer(self):
+        """A column function (buckets, tfs) -> predicted sentiment.
 
-        One broadcast join of the entries with the bucket table and one
-        aggregation per row; rows without words get the class with the
-        largest prior.
+        The bucket table has at most 2^20 rows, whatever the data, so it is held
+        as arrays by every task and each row is scored where it lies. Rows
+        without words get the class with the largest prior.
         """
-        e = entries(table.select("_row", *carry, "buckets", "tfs"), keep_empty=True)
-        j = e.join(F.broadcast(self.buckets.select("bucket", "idf", "d")), "bucket", "left")
-        idf = F.when(F.col("bucket").isNull(), F.lit(0.0)).otherwise(
-            F.coalesce(F.col("idf"), F.lit(self.unseen_idf())))
-        x = F.coalesce(F.col("tf") * idf, F.lit(0.0))
-        n = len(self.sentiments)
-        sums = [F.sum(x * F.coalesce(F.element_at("d", c + 1), F.lit(0.0))).alias(f"_d{c}") for c in range(n)]
-        per_row = j.groupBy("_row", *carry).agg(F.sum(x).alias("_x"), *sums)
-        scores = F.array(*[F.lit(self.log_prior[c]) + F.lit(self.log_default[c]) * F.col("_x") + F.col(f"_d{c}")
-                           for c in range(n)])
-        best = F.array_position(scores, F.array_max(scores))
-        predicted = F.element_at(F.array(*[F.lit(int(s)) for s in self.sentiments]), best.cast("int"))
-        return per_row.select(*carry, predicted.cast("int").alias("predicted"))
+        rows = self.buckets.select("bucket", "idf", "d").toArrow()
+        classes = len(self.sentiments)
+        idf = np.full(self.num_features, self.unseen_idf())
+        weights = np.zeros((self.num_features, classes))
+        bucket = rows.column("bucket").to_numpy()
+        idf[bucket] = rows.column("idf").to_numpy()
+        weights[bucket] = rows.column("d").combine_chunks().flatten().to_numpy().reshape(-1, classes)
+        held = self.buckets.sparkSession.sparkContext.broadcast((idf, weights))
+        prior, default, sentiments = (np.array(x) for x in (self.log_prior, self.log_default, self.sentiments))
+
+        @F.pandas_udf("int")
+        def predict(buckets: pd.Series, tfs: pd.Series) -> pd.Series:
+            idf, weights = held.value
+            row = np.repeat(np.arange(len(buckets)), buckets.map(len))
+            at = np.concatenate([np.zeros(0, np.int64), *buckets]).astype(np.int64)
+            x = np.concatenate([np.zeros(0), *tfs]) * idf[at]
+            scores = prior + np.outer(np.bincount(row, x, len(buckets)), default)
+            for c in range(len(prior)):
+                scores[:, c] += np.bincount(row, x * weights[at, c], len(buckets))
+            return pd.Series(sentiments[scores.argmax(axis=1)])
+
+        return predict
+
+    def predict(self, table: DataFrame, carry=("review_id", "sentiment")) -> DataFrame:
+        """Predicted sentiment for every row of a hashed table (see `model_table`), without a shuffle."""
+        return table.select(*carry, self.scorer()("buckets", "tfs").alias("predicted"))
 
 
 CLASSES_SCHEMA = ("label int, sentiment int, train_rows bigint, log_prior double, weight_total double, "
@@ -210,30 +219,19 @@ def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = S
     n_train, n_classes = sum(train_rows), len(sentiments)
     log_prior = [math.log((c + smoothing) / (n_train + n_classes * smoothing)) for c in train_rows]
 
-    label = (F.array_position(F.array(*[F.lit(int(s)) for s in sentiments]), F.col("sentiment")) - 1)
+    # The IDF of a bucket is the same for all rows, so a class's summed weight
+    # is the IDF times its summed term frequency: one aggregation gives both.
     e = entries(table.select("sentiment", "in_train", "buckets", "tfs"))
-    idf = idf_weights(e, n_rows, min_doc_freq)
-    idf.write.mode("overwrite").parquet(f"{path}/_idf")
-    idf = spark.read.parquet(f"{path}/_idf")
-
-    x = (e.where("in_train").join(F.broadcast(idf.select("bucket", "idf")), "bucket")
-         .select(label.cast("int").alias("label"), "bucket", (F.col("tf") * F.col("idf")).alias("x")))
-    # The per-class totals S_c are observed while the class sums are written,
-    # so they cost no extra pass.
-    totals = Observation("class_totals")
-    class_sums = (x.groupBy("label", "bucket").agg(F.sum("x").alias("s"))
-                  .observe(totals, *[F.sum(F.when(F.col("label") == i, F.col("s"))).alias(f"w{i}")
-                                     for i in range(n_classes)]))
-    class_sums.write.mode("overwrite").parquet(f"{path}/_class_sums")
-    class_sums = spark.read.parquet(f"{path}/_class_sums")
-    totals_by_label = {i: totals.get[f"w{i}"] for i in range(n_classes)}
-    weight_total = [float(totals_by_label.get(i) or 0.0) for i in range(n_classes)]
-
-    d = class_sums.groupBy("bucket").agg(*[
-        F.sum(F.when(F.col("label") == i, F.ln((F.col("s") + smoothing) / smoothing))).alias(f"_d{i}")
-        for i in range(n_classes)])
-    buckets = idf.join(d, "bucket", "left").select(
-        "bucket", "df", "idf", F.array(*[F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) for i in range(n_classes)]).alias("d"))
+    per_bucket = e.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"), *[
+        F.coalesce(F.sum(F.when(F.col("in_train") & (F.col("sentiment") == int(s)), F.col("tf"))), F.lit(0.0)).alias(f"_t{i}")
+        for i, s in enumerate(sentiments)])
+    weighted = per_bucket.select("bucket", "df", idf_of("df", n_rows, min_doc_freq).alias("idf"),
+                                 F.array(*[f"_t{i}" for i in range(n_classes)]).alias("tf"))
+    weighted.select("bucket", "df", "idf", F.transform("tf", lambda t: t * F.col("idf")).alias("s")).write.mode(
+        "overwrite").parquet(f"{path}/_sums")
+    sums = spark.read.parquet(f"{path}/_sums")
+    weight_total = [float(x or 0.0) for x in sums.agg(*[F.sum(F.col("s")[i]) for i in range(n_classes)]).first()]
+    buckets = sums.select("bucket", "df", "idf", F.transform("s", lambda x: F.ln((x + smoothing) / smoothing)).alias("d"))
     model = SentimentModel(sentiments, train_rows, log_prior, weight_total, n_rows, min_doc_freq,
                            fx.NUM_FEATURES, buckets, smoothing)
     model.save(path)
@@ -278,11 +276,25 @@ def classify(rows: DataFrame, work: str, min_doc_freq: int = 0, train: float = T
     return model, table, predictions, result(predictions)
 
 
-def score(model: SentimentModel, rows: DataFrame, work: str) -> DataFrame:
-    """Predicted sentiment of new rows (review_id, text): review_id, predicted.
+def score(model: SentimentModel, rows: DataFrame, carry=("review_id",)) -> DataFrame:
+    """Predicted sentiment of new rows (with a non-null text): the `carry` columns and predicted."""
+    raw = F.unwrap_udt("raw_features")
+    hashed = fx.term_frequencies(rows, model.num_features)
+    return hashed.select(*carry, model.scorer()(raw.indices, raw["values"]).alias("predicted"))
+
+
+def feature_table(table: DataFrame, carry, n_rows: int) -> DataFrame:
+    """The `carry` columns and each row's words as three lists: buckets, raw_features (tf) and features (TF-IDF).
 
-    The rows are hashed and keyed into a table under `work` first, so each
-    row, repeats included, is scored once.
+    The document frequencies, at most one for each bucket, are held by every task.
     """
-    keyed = model_table(rows.withColumn("sentiment", F.lit(None).cast("int")), work, 1.0)
-    return model.predict(keyed, carry=("review_id",))
+    idf = idf_weights(entries(table.select("buckets", "tfs")), n_rows).select("bucket", "idf").toArrow()
+    weights = np.zeros(fx.NUM_FEATURES)
+    weights[idf.column("bucket").to_numpy()] = idf.column("idf").to_numpy()
+    held = table.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("array<double>")
+    def weigh(buckets: pd.Series, tfs: pd.Series) -> pd.Series:
+        return pd.Series([tf * held.value[b.astype(np.int64)] for b, tf in zip(buckets, tfs)])
+
+    return table.select(*carry, "buckets", F.col("tfs").alias("raw_features"), weigh("buckets", "tfs").alias("features"))

@@ -96,11 +96,13 @@ def top_categories_by_reviews(df: DataFrame, k: int = K) -> DataFrame:
     A business's comma-separated category list is split and trimmed; each
     review counts once for every distinct category of its business. A
     category on most businesses is a hot group, collapsed map-side by the
-    partial aggregation before the shuffle.
+    partial aggregation before the shuffle. Reviews are counted by category
+    list first, so a list is split once and not for each review.
     """
+    df = df.where(F.col("categories").isNotNull()).groupBy("categories").agg(F.count(F.lit(1)).alias("reviews"))
     cats = F.array_distinct(F.transform(F.split(F.col("categories"), ","), lambda c: F.trim(c)))
-    exploded = df.select(F.explode(cats).alias("category")).where(F.col("category") != "")
-    agg = exploded.groupBy("category").agg(F.count(F.lit(1)).alias("reviews"))
+    exploded = df.select(F.explode(cats).alias("category"), "reviews").where(F.col("category") != "")
+    agg = exploded.groupBy("category").agg(F.sum("reviews").alias("reviews"))
     return top_k(agg, "reviews", k, ties=("category",))
 
 

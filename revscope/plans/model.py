@@ -1,14 +1,16 @@
 """Sentiment model jobs over the typed interchange rows."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revscope.functions.sentiment import sentiment
 from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import prepared_with_ids, typed_enriched
 from revscope.session import job_dir
+from revscope.sources import tables
 from revscope.sources.delimited import write_report
 
 
@@ -132,10 +134,10 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 def fit_and_save(spark: SparkSession, root: str, refit: bool = False) -> str:
     """The saved classifier fitted on the interchange rows; returns its path.
 
-    A model already saved for these rows (by this library version) is reused
-    unless `refit`, so batch and streaming scoring share one fit.
+    A model already saved for the very same files (by this library version) is
+    reused unless `refit`, so batch and streaming scoring share one fit.
     """
-    work = job_dir(spark, "sentiment_model", root)
+    work = job_dir(spark, "sentiment_model", root, tables.fingerprint(spark, root, "enriched_rows"))
     path = f"{work}/model"
     if not refit:
         try:
@@ -151,7 +153,25 @@ def score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Predict sentiment of freshly prepared reviews with the saved classifier."""
     model = nb.SentimentModel.load(spark, fit_and_save(spark, root))
     rows = prepared_with_ids(spark, root).where(F.col("text").isNotNull()).select("review_id", "text")
-    return nb.score(model, rows, f"{job_dir(spark, 'score_reviews', root)}/rows")
+    return nb.score(model, rows)
+
+
+def project_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per model row: business rating, stored review count, sentiment, and its raw and weighted word features."""
+    typed = typed_enriched(spark, root).where(F.col("text").isNotNull())
+    rows = typed.select("review_id", "business_stars", "review_count", sentiment("review_stars").alias("sentiment"), "text")
+    table = nb.model_table(rows, f"{job_dir(spark, 'project_features', root)}/rows")
+    return nb.feature_table(table, ["review_id", "business_stars", "review_count", "sentiment"], table.count())
+
+
+def review_length_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows per star sentiment and number of words, with the share of that sentiment's rows up to that length."""
+    words = F.size(F.filter("tokens", lambda t: t != ""))
+    counts = (fx.tokenize(_model_rows(spark, root)).groupBy("sentiment", words.alias("words"))
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    of_sentiment = Window.partitionBy("sentiment")
+    up_to = F.sum("reviews").over(of_sentiment.orderBy("words"))
+    return counts.withColumn("share_up_to", up_to / F.sum("reviews").over(of_sentiment))
 
 
 # ---------------------------------------------------------------------------
@@ -207,3 +227,10 @@ ACCURACY_BREAKDOWN_SQL = sq.model_ctes(0) + (
 CONFUSION_MATRIX_SQL = sq.model_ctes(0) + "SELECT sentiment, predicted, count(*) AS rows FROM pred GROUP BY ALL"
 
 SCORE_REVIEWS_SQL = sq.model_ctes(0, score_rows=sq.PREPARED_WITH_IDS) + "SELECT review_id, predicted FROM scored"
+
+REVIEW_LENGTH_BY_SENTIMENT_SQL = f"""
+SELECT sentiment, words, reviews,
+       sum(reviews) OVER (PARTITION BY sentiment ORDER BY words) / sum(reviews) OVER (PARTITION BY sentiment) AS share_up_to
+FROM (SELECT sentiment, words, count(*) AS reviews
+      FROM (SELECT sentiment, CAST(len(list_filter(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]'), lambda x: x <> '')) AS INT) AS words
+            FROM {_MODEL_ROWS}) GROUP BY ALL)"""

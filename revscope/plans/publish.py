@@ -10,12 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revscope import schemas
 from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators import reports
+from revscope.operators.interchange import load_enriched
 from revscope.plans import sql_fragments as sq
 from revscope.plans.reports import stacked_reports_sql
 from revscope.plans.tables import typed_enriched
@@ -99,6 +101,20 @@ def reports_round_trip(spark: SparkSession, root: str) -> DataFrame:
                                   for name in schemas.REPORT_NAMES})
 
 
+def typed_text(spark: SparkSession, path: str) -> DataFrame:
+    """A pipe-delimited enriched table typed for analysis; its header may name the columns in any order.
+
+    Fails when a column is missing, review_id among them: the classifier's
+    train and test shares are drawn by it.
+    """
+    header = delimited.read_header(spark, path)
+    missing = [c for c in schemas.INTERCHANGE_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = StructType([StructField(c, StringType()) for c in header])
+    return load_enriched(delimited.read_interchange(spark, path, schema).select(*schemas.INTERCHANGE_COLUMNS))
+
+
 def analyze(enriched: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:
     """The analysis half of the application over typed enriched rows with review ids.
 

@@ -52,20 +52,13 @@ def _dirs(spark, job, root):
 # ---------------------------------------------------------------------------
 # Stateless streams: every micro-batch appends its own rows.
 
-def ingest_review_lines_stream(spark: SparkSession, lines_path: str, table: str, quarantine: str,
-                               checkpoint: str, max_files: int = MAX_FILES):
-    """Parse arriving review export lines; typed rows and malformed lines each appended."""
+def ingest_review_lines_stream(spark: SparkSession, lines_path: str, table: str, checkpoint: str, max_files: int = MAX_FILES):
+    """Parse arriving review export lines once; typed rows and malformed lines go to the two parts of one table."""
     src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files)
     src = src.where(F.col("dataset") == "review")
 
     def handle(batch: DataFrame, batch_id: int):
-        c = jl.classify_lines(batch, "review").persist()
-        try:
-            sinks.write_batch(c.where("_malformed").select("line_id", "line"), quarantine, batch_id)
-            sinks.write_batch(c.where(~F.col("_blank") & ~F.col("_malformed"))
-                              .select("line_id", *jl.typed_fields("review")), table, batch_id)
-        finally:
-            c.unpersist()
+        jl.write_classified(batch, "review", sinks.batch_path(table, batch_id))
 
     return sinks.run(src, handle, checkpoint)
 
@@ -73,9 +66,37 @@ def ingest_review_lines_stream(spark: SparkSession, lines_path: str, table: str,
 def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed review rows of every well-formed arrived line, each exactly once."""
     ckpt, table = _dirs(spark, "stream_ingest_review_lines", root)
-    ingest_review_lines_stream(spark, tables.table_path(root, "json_lines"), table,
-                               f"{table}_quarantine", ckpt)
-    return sinks.read_appended(spark, table)
+    ingest_review_lines_stream(spark, tables.table_path(root, "json_lines"), table, ckpt)
+    return jl.read_typed(spark, table, "review")
+
+
+def score_review_lines_stream(spark: SparkSession, lines_path: str, model_path: str, table: str, lines_table: str,
+                              checkpoint: str, max_files: int = MAX_FILES):
+    """Score arriving review export lines with a saved classifier.
+
+    Each batch is parsed once into `lines_table`, which keeps its malformed
+    lines, and its reviews are scored from there into `table`. A batch that is
+    run again after a stop replaces both of its folders.
+    """
+    src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files)
+    model = nb.SentimentModel.load(spark, model_path)
+
+    def handle(batch: DataFrame, batch_id: int):
+        lines = sinks.batch_path(lines_table, batch_id)
+        jl.write_classified(batch, "review", lines)
+        rows = prep.normalize_text(prep.drop_empty_text(jl.read_typed(spark, lines, "review")))
+        sinks.write_batch(nb.score(model, rows.where("text is not null"), ("line_id", "review_id")), table, batch_id)
+
+    return sinks.run(src.where(F.col("dataset") == "review"), handle, checkpoint)
+
+
+def stream_score_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of every well-formed arrived review line with text, by a classifier fitted once and saved."""
+    model_path = fit_and_save(spark, root)
+    base = job_dir(spark, "stream_score_review_lines", root, model_path)
+    score_review_lines_stream(spark, tables.table_path(root, "json_lines"), model_path, f"{base}/table", f"{base}/lines",
+                              f"{base}/checkpoint")
+    return sinks.read_appended(spark, f"{base}/table")
 
 
 def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame, table: str,
@@ -86,8 +107,7 @@ def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame
     Each micro-batch is prepared by the batch job, hot businesses salted per
     batch. With `model_path`, rows with text are scored by the saved
     classifier instead (loaded once, not refitted), and (review_id,
-    predicted) is appended; each batch's keyed rows are kept beside the
-    table under `<table>_rows`.
+    predicted) is appended.
     """
     src = read_stream(spark, reviews_path, schemas.REVIEWS, max_files)
     model = nb.SentimentModel.load(spark, model_path) if model_path else None
@@ -96,7 +116,7 @@ def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame
         prepared = prep.prepare_enriched(batch, businesses, keep_id=True)
         if model is not None:
             rows = prepared.where(F.col("text").isNotNull()).select("review_id", "text")
-            prepared = nb.score(model, rows, sinks.batch_path(f"{table}_rows", batch_id))
+            prepared = nb.score(model, rows)
         sinks.write_batch(prepared, table, batch_id)
 
     return sinks.run(src, handle, checkpoint, available_now=available_now, processing_time=processing_time)
@@ -111,8 +131,9 @@ def stream_prepare_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of every arrived prepared review, by a classifier fitted once and saved."""
-    ckpt, table = _dirs(spark, "stream_score_reviews", root)
     model_path = fit_and_save(spark, root)
+    base = job_dir(spark, "stream_score_reviews", root, model_path)
+    ckpt, table = f"{base}/checkpoint", f"{base}/table"
     prepare_stream(spark, tables.table_path(root, "reviews"), tables.businesses(spark, root), table,
                    ckpt, model_path=model_path)
     return sinks.read_appended(spark, table)

@@ -1,32 +1,20 @@
 """Estimates stay within their stated error bounds."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from revscope.operators import approx
 
 
-def test_misra_gries_bounds(spark):
+def test_frequent_cities(spark):
     rnd = random.Random(3)
     cities = [f"c{int(rnd.paretovariate(1.2)) % 400}" for _ in range(20000)] + [None] * 1500
-    rnd.shuffle(cities)
     df = spark.createDataFrame([(c,) for c in cities], "city string").repartition(6)
-    n = len(cities)
-    exact = {}
-    for c in cities:
-        exact[c] = exact.get(c, 0) + 1
-    counters = 50
-    got = {r.city: r.approx_count for r in approx.frequent_cities(df, k=10, counters=counters).collect()}
-    assert len(got) == 10
-    ranked = sorted(exact.values(), reverse=True)
-    tenth = ranked[9]
-    for c, est in got.items():
-        assert exact[c] - n / (counters + 1) <= est <= exact[c]
-        assert exact[c] >= tenth - 0.02 * n
-    for c, cnt in exact.items():
-        if cnt > tenth + 0.02 * n:
-            assert c in got
+    exact = Counter(cities)
+    got = [(r.city, r.approx_count) for r in approx.frequent_cities(df, k=10).collect()]
+    assert got == sorted(exact.items(), key=lambda x: (-x[1], x[0] is None, x[0] or ""))[:10]
 
 
 def test_median_and_distinct(spark):

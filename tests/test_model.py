@@ -131,7 +131,7 @@ def test_model_matches_brute_force(spark, tmp_out, min_doc_freq):
     # Scoring new rows with the saved model gives the same predictions.
     loaded = nb.SentimentModel.load(spark, f"{tmp_out}/model")
     test_rows = df.where(~nb.split_column()).select("review_id", "text")
-    again = {r.review_id: r.predicted for r in nb.score(loaded, test_rows, f"{tmp_out}/new").collect()}
+    again = {r.review_id: r.predicted for r in nb.score(loaded, test_rows).collect()}
     assert again == preds
 
 
