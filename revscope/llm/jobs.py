@@ -11,8 +11,9 @@ from revscope.llm.scratch import Scratch
 from revscope.llm.training import sampled
 from revscope.sources.tables import read_table
 
-#: Models are fitted on about so many documents of each label.
-TRAINING_DOCS = 2000
+#: Models are fitted, by the driver, on about so many documents of each label.
+TRAINING_DOCS = 1500
+TRAINING_DOCS_A_LANGUAGE = 400
 
 
 def _fold(folds: int) -> Column:
@@ -31,7 +32,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def language_sample(docs: DataFrame) -> DataFrame:
     """(text, label) of a bounded sample of the documents whose language is known, without one third."""
     known = docs.where("lang is not null and text is not null").where(_fold(3) != 1)
-    return sampled(known.select("text", F.col("lang").alias("label")), "label", TRAINING_DOCS // 2)
+    return sampled(known.select("text", F.col("lang").alias("label")), "label", TRAINING_DOCS_A_LANGUAGE)
 
 
 def labelled_sample(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:

@@ -73,7 +73,8 @@ def _known(column: pa.ChunkedArray) -> np.ndarray:
     found = [np.zeros(0, np.uint64)]
     for texts in text_slices(column, TRAINING_SLICE):
         hashes, sentence, row, _ = features(texts)
-        found += [np.unique(part) for part in np.split(hashes, np.searchsorted(row[sentence], np.arange(1, len(texts.offsets) - 1)))]
+        of_row = mix(hashes + row[sentence].astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15))
+        found.append(hashes.ravel()[np.unique(of_row, return_index=True)[1]])
     known, docs = np.unique(np.concatenate(found), return_counts=True)
     known = known[(docs >= LEAST_DOCS) & (known != 0)]
     return known if len(known) else np.ones(1, np.uint64)
