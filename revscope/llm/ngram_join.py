@@ -37,7 +37,7 @@ from revscope.llm.scratch import Scratch
 from revscope.llm.text_bytes import (SPACES, Texts, find_words, folding, id_and, mix, spread, text_slices,
                                       window_hashes, word_hashes)
 
-BAND = 1.4
+LEAST_PERCENT = 70
 SLACK = 1.3
 BLOCK = 1024
 PAIRS_UP_TO = 64
@@ -51,12 +51,15 @@ DIVISIONS = [(True, 2, 1, 1), (True, 1, 0, 4), (False, 2, 1, 1), *((False, 1, 0,
 
 
 class Bands:
-    """Size bands: band i holds pairs whose smaller set has edges[i] to edges[i + 1] - 1 elements."""
+    """Size bands: band i holds pairs whose smaller set has edges[i] to edges[i + 1] - 1 elements.
+
+    A band is wide enough for a set's partners to lie in its own band or the next one.
+    """
 
     def __init__(self, percent: int, largest: int):
         edges = [1]
         while edges[-1] <= largest:
-            edges.append(max(edges[-1] + 1, int(edges[-1] * BAND)))
+            edges.append(max(edges[-1] + 1, edges[-1] * 112 // percent))
         self.percent, self.edges = percent, np.array(edges)
         small = self.edges[1:] - 1
         self.differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
@@ -285,13 +288,17 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A document's set holds its distinct runs of `words` words, lower-cased in A
     to Z and split at white space; with fewer words, the whole sequence. Two
     documents are linked when their sets' Jaccard similarity is at least
-    `percent` percent. component_id is the smallest id that links lead to.
+    `percent` percent, which may be LEAST_PERCENT to 100: less similar sets can
+    differ in more elements than they have, and then share no signature.
+    component_id is the smallest id that links lead to.
 
     Texts that are null or hold no word have no shingles and are linked with
     nothing. Repeated rows stay and share a component. Rows without an id take
     part, but never name a component. Other columns of `docs` are not read.
     Shingles and sets are told apart by 64-bit hashes.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 

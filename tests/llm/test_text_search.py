@@ -31,8 +31,8 @@ def _near_copies(seed):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("block, pairs_up_to, seed", [(1024, 64, 1), (8, 3, 2)])
-def test_groups_match_brute_force(spark, monkeypatch, block, pairs_up_to, seed):
+@pytest.mark.parametrize("percent, pairs_up_to, seed", [(80, 64, 1), (80, 3, 2), (70, 64, 3)])
+def test_groups_match_brute_force(spark, monkeypatch, percent, pairs_up_to, seed):
     monkeypatch.setattr(ngram_join, "PAIRS_UP_TO", pairs_up_to)
     rows = _near_copies(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("class", F.lit("clash"))
@@ -44,16 +44,33 @@ def test_groups_match_brute_force(spark, monkeypatch, block, pairs_up_to, seed):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = min(group[a], group[b])
         if all(group[group[i]] == group[i] for i in sets) and not any(
-                sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+                sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
                 for a in sets for b in sets):
             break
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs, percent=percent).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_groups_of_too_different_sets_are_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string"), percent=50)
+
+
+@pytest.mark.parametrize("percent", [70, 75, 80, 90])
+def test_sets_at_the_threshold_share_a_signature(percent):
+    draw, none = np.random.default_rng(percent), np.zeros(1024, bool)
+    for size in [*range(3, 40), 120, 333]:
+        every = draw.integers(0, 2**63, size * 3, dtype=np.int64).astype(np.uint64)
+        differ = size * (100 - percent) // (100 + percent)
+        for a, b in ((every[:size], every[:size * 100 // percent]), (every[:size], every[differ:size + differ])):
+            bounds = np.array([0, len(a), len(a) + len(b)])
+            found, of = ngram_join.signatures(np.concatenate([a, b]), bounds, percent, none)
+            assert len(a) == len(b) and (a == b).all() or len(np.intersect1d(found[of == 0], found[of == 1])), size
+
+
 def test_groups_of_an_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
