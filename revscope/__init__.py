@@ -6,4 +6,4 @@ Bayes sentiment classifier. Every job is a lazy DataFrame plan; the caller owns
 the SparkSession.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -83,8 +83,6 @@ def spread(df: DataFrame, scan: DataFrame = None) -> DataFrame:
     would then clean all text alone. Large inputs already have many splits
     and pass through untouched, so no shuffle is added at scale.
     """
-    if df.isStreaming:
-        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if (df if scan is None else scan).rdd.getNumPartitions() >= target:
         return df
@@ -99,8 +97,7 @@ def join_businesses(reviews: DataFrame, businesses: DataFrame, hot_rows: int = H
                     hot_from: DataFrame = None) -> DataFrame:
     """Inner equi-join on business_id, hot businesses split across tasks.
 
-    `hot_rows=None` gives a plain equi-join, for plans that cannot count keys
-    first (a streaming aggregation over the join).
+    `hot_rows=None` gives a plain equi-join, without counting keys first.
     """
     if hot_rows is None:
         return reviews.join(businesses, "business_id", "inner")
@@ -109,18 +106,12 @@ def join_businesses(reviews: DataFrame, businesses: DataFrame, hot_rows: int = H
 
 
 def prepare_enriched(reviews: DataFrame, businesses: DataFrame, since=SINCE, wide: bool = False,
-                     keep_id: bool = False, hot_rows: int = HOT_ROWS, businesses_ready: bool = False) -> DataFrame:
-    """The enriched table: one row per surviving (review, business row) pair.
-
-    With `businesses_ready`, `businesses` is already filtered to open ones,
-    narrowed and has `business_stars` (see `open_businesses`,
-    `project_businesses`, `qualify_stars`).
-    """
+                     keep_id: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The enriched table: one row per surviving (review, business row) pair."""
     dated = reviews_since(reviews, since)
     r = drop_empty_text(dated)
     r = qualify_stars(project_reviews(r, keep_id), "review")
-    b = businesses if businesses_ready else qualify_stars(
-        project_businesses(open_businesses(businesses), wide), "business")
+    b = qualify_stars(project_businesses(open_businesses(businesses), wide), "business")
     joined = join_businesses(r, b, hot_rows=hot_rows, hot_from=dated)
     cols = (["review_id"] if keep_id else []) + [
         "business_id", "review_stars", "useful", "funny", "cool", "text", "date", *BUSINESS_COLUMNS]

@@ -95,40 +95,3 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
                                                         lambda r: r * b + F.col("_j"))))
              .drop("_a", "_b", "_j"))
     return left.join(right, [key, "_cell"], how).drop("_cell")
-
-
-# Rough in-memory bytes per value, by type name, for sizing a broadcast.
-_VALUE_BYTES = {"string": 48, "binary": 48, "map": 256, "array": 128, "struct": 64}
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    total = 16
-    for f in df.schema.fields:
-        name = f.dataType.typeName()
-        total += _VALUE_BYTES.get(name, 8)
-    return total
-
-
-def checked_broadcast(df: DataFrame, max_bytes: int = None) -> DataFrame:
-    """`df` marked for broadcast when its counted size fits, else unchanged.
-
-    The rows are counted (one job over the already filtered and projected
-    frame) and sized from the schema; above `max_bytes` (by default the
-    session's broadcast threshold) the frame is left to an ordinary shuffle
-    join.
-    """
-    if max_bytes is None:
-        conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        max_bytes = _bytes(conf)
-    if max_bytes <= 0:
-        return df
-    return F.broadcast(df) if df.count() * estimated_row_bytes(df) <= max_bytes else df
-
-
-def _bytes(text: str) -> int:
-    text = str(text).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for u in sorted(units, key=len, reverse=True):
-        if text.endswith(u):
-            return int(float(text[: -len(u)]) * units[u])
-    return int(text)

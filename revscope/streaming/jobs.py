@@ -10,7 +10,7 @@ dropped for lateness: a review arriving long after its date is judged by its
 date.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope import schemas
@@ -22,7 +22,6 @@ from revscope.plans.model import fit_and_save
 from revscope.session import job_dir
 from revscope.sources import json_lines as jl
 from revscope.sources import tables
-from revscope.operators.skew import checked_broadcast
 from revscope.streaming import sinks
 
 MAX_FILES = 64
@@ -140,7 +139,7 @@ def stream_score_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Stateful streams: running counts kept in the streaming state store.
+# Running counts, in the streaming state store or as each batch's own counts.
 
 def counts_stream(stream: DataFrame, keys, table: str, checkpoint: str, measure=None):
     """Maintain counts per group of `keys` in update mode; changed groups appended per batch."""
@@ -152,34 +151,37 @@ def counts_stream(stream: DataFrame, keys, table: str, checkpoint: str, measure=
     return sinks.run(counted, handle, checkpoint, output_mode="update")
 
 
-def _prepared_stream(spark, root, max_files=MAX_FILES) -> DataFrame:
-    # Streaming aggregation needs the join inside the streaming plan, so this
-    # is a stream-static join. The open businesses, narrowed to the columns
-    # used, are counted once: when they fit the broadcast threshold they are
-    # broadcast to every micro-batch, else both sides shuffle per micro-batch.
-    src = read_stream(spark, tables.table_path(root, "reviews"), schemas.REVIEWS, max_files)
-    open_b = prep.qualify_stars(prep.project_businesses(prep.open_businesses(tables.businesses(spark, root))),
-                                "business")
-    return prep.prepare_enriched(src, checked_broadcast(open_b), keep_id=True, hot_rows=None,
-                                 businesses_ready=True)
+def prepared_counts_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame, key: str, measure: Column,
+                           table: str, checkpoint: str, max_files: int = MAX_FILES):
+    """Append each micro-batch's counts of prepared reviews by `key`; their sums are the counts so far.
+
+    A micro-batch is joined by the batch job, which splits hot businesses
+    whatever the size of either side. Only its few counts are kept.
+    """
+    def handle(batch: DataFrame, batch_id: int):
+        prepared = prep.prepare_enriched(batch, businesses)
+        sinks.write_batch(prepared.groupBy(key).agg(measure.alias("n")), table, batch_id)
+
+    return sinks.run(read_stream(spark, reviews_path, schemas.REVIEWS, max_files), handle, checkpoint)
+
+
+def _prepared_counts(spark, root, job, key, measure, name) -> DataFrame:
+    ckpt, table = _dirs(spark, job, root)
+    prepared_counts_stream(spark, tables.table_path(root, "reviews"), tables.businesses(spark, root), key, measure, table, ckpt)
+    return sinks.read_appended(spark, table).groupBy(key).agg(F.sum("n").alias(name))
 
 
 def stream_review_star_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Running count of prepared reviews per review rating."""
-    ckpt, table = _dirs(spark, "stream_review_star_distribution", root)
-    counts_stream(_prepared_stream(spark, root), ["review_stars"], table, ckpt,
-                  measure=F.count("review_stars"))
-    cur = sinks.read_latest(spark, table, ["review_stars"])
-    return reports.sort_descending(cur.select("review_stars", F.col("n").alias("review_stars_total")),
-                                   "review_stars")
+    counts = _prepared_counts(spark, root, "stream_review_star_distribution", "review_stars", F.count("review_stars"),
+                              "review_stars_total")
+    return reports.sort_descending(counts, "review_stars")
 
 
 def stream_top_cities_by_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ten cities with the most prepared reviews so far."""
-    ckpt, table = _dirs(spark, "stream_top_cities_by_rows", root)
-    counts_stream(_prepared_stream(spark, root), ["city"], table, ckpt)
-    cur = sinks.read_latest(spark, table, ["city"])
-    return reports.top_k(cur.select("city", F.col("n").alias("count")), "count", ties=("city",))
+    counts = _prepared_counts(spark, root, "stream_top_cities_by_rows", "city", F.count(F.lit(1)), "count")
+    return reports.top_k(counts, "count", ties=("city",))
 
 
 def month_start(ts) -> F.Column:

@@ -53,12 +53,3 @@ def test_empty_text_filter_runs_before_join_and_cleaning_once(spark, sf):
     p = plan(table_jobs.prepared_with_ids(spark, sf))
     assert p.count("regexp_replace(regexp_replace(lower(regexp_replace(text") == 1
     assert "RLIKE(text" in p
-
-
-def test_checked_broadcast_respects_the_size_bound(spark):
-    from revscope.operators.skew import checked_broadcast
-    big = spark.range(0, 5000).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k long, v string")
-    assert "BroadcastHashJoin" in plan(big.join(checked_broadcast(small, max_bytes=1 << 20), "k"))
-    # Above the bound the frame is returned as it is, for an ordinary join.
-    assert checked_broadcast(small, max_bytes=10) is small

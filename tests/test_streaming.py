@@ -78,6 +78,16 @@ def test_stream_star_distribution_matches_batch(spark, sf):
     assert got == want
 
 
+def test_stream_top_cities_add_up_over_batches(spark, tmp_out):
+    reviews, businesses = fixtures.reviews(spark), fixtures.businesses(spark)
+    _write_arrivals(spark, reviews, f"{tmp_out}/reviews", 3)
+    for _ in range(2):  # the second run finds nothing new
+        jobs.prepared_counts_stream(spark, f"{tmp_out}/reviews", businesses, "city", F.count(F.lit(1)),
+                                    f"{tmp_out}/counts", f"{tmp_out}/ckpt", max_files=1)
+    got = sinks.read_appended(spark, f"{tmp_out}/counts").groupBy("city").agg(F.sum("n"))
+    assert _sorted(got.collect()) == _sorted(prepare.prepare_enriched(reviews, businesses).groupBy("city").count().collect())
+
+
 def test_stream_scores_match_batch_scores(spark, sf):
     from revscope.plans.model import score_reviews
     assert _sorted(jobs.stream_score_reviews(spark, sf).collect()) == _sorted(score_reviews(spark, sf).collect())
