@@ -98,7 +98,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str
     whose id or vector is null, or whose vector has a null, infinite or NaN
     component, take no part; vectors of different lengths are compared as if
     the shorter one ended in zeros. With fewer than k other rows, all are
-    returned; a row that repeats a query's id counts as the query's own.
+    returned. Rows that repeat a query's id count as the query's own, and the
+    smallest of their vectors, component by component, is searched for.
 
     Every task holds at most QUERIES_AT_ONCE queries; more are searched in
     turns over all candidates. Scores among the queries themselves give each a
@@ -115,7 +116,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str
     turns = -(-count // QUERIES_AT_ONCE)
     found = []
     for turn in range(max(turns, 1)):
-        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(max(turns, 1))) == turn).dropDuplicates(["id"]).toArrow().combine_chunks()
+        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(max(turns, 1))) == turn).groupBy("id").agg(F.min("v").alias("v")).toArrow().combine_chunks()
         ids = part.column("id").to_numpy().astype(np.int64)
         held = _matrix(part.column("v").combine_chunks(), width) if len(part) else np.zeros((0, width))
         best = Best(ids, held, k)

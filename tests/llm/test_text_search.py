@@ -129,4 +129,6 @@ def test_top_matches_match_brute_force(spark, monkeypatch):
 def test_top_matches_of_few_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vector_search.top_matches(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
+    again = df.union(spark.createDataFrame([(0, [-1.0])], df.schema))
+    assert [tuple(r) for r in vector_search.top_matches(again, F.col("vec_id") == 0).collect()] == [(0, 1, 1, -256 * 512)]
     assert vector_search.top_matches(df.where("false"), F.col("vec_id") == 0).collect() == []
