@@ -2,11 +2,11 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revscope.llm import (decontaminate, language, ngram_join, quality, sentencepiece_bpe, sharding, token_files, toxicity,
-                          vector_search)
+from revscope.llm import (decontaminate, language, ngram_join, passages, quality, sentencepiece_bpe, sharding, token_files,
+                          toxicity, vector_clusters, vector_search)
 from revscope.llm.scratch import Scratch
 from revscope.llm.training import sampled
 from revscope.sources.tables import read_table
@@ -104,3 +104,19 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all other embeddings."""
     return vector_search.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster of 40 after five rounds of exact k-means, and how tight the clusters are."""
+    assigned, made = vector_clusters.clusters(read_table(spark, root, "embeddings"))
+    made = made.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                       F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(made), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def distinct_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier in the corpus."""
+    found = passages.without_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
