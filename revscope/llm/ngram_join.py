@@ -347,7 +347,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .select(F.xxhash64("members").alias("group"), F.explode("members").alias("id")))
     pairs, groups = scratch.save(pairs, "pairs"), scratch.save(groups, "groups")
 
-    marks = spark.sparkContext.broadcast(_marked(pairs.select("a").union(pairs.select("b")).union(groups.select("id"))))
+    marks = spark.sparkContext.broadcast(marked(pairs.select("a").union(pairs.select("b")).union(groups.select("id"))))
 
     def wanted_sets(batches):
         unseen = Unseen()
@@ -381,8 +381,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A table of fixed size over hashed ids that marks at least those given."""
+def marked(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size over hashed ids that marks at least those given in column a."""
     slot = F.col("a").bitwiseAND((1 << TABLE_BITS) - 1)
     words = ids.groupBy(F.shiftright(slot, 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(a & 31 as int))")).alias("bits")).toPandas()

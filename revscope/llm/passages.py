@@ -30,12 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revscope.llm.ngram_join import TABLE_BITS, marked
 from revscope.llm.scratch import Scratch
 from revscope.llm.text_bytes import Texts, id_and, mix, spread, text_slices
 
 GRAM = 16
 SLICE = 1 << 18
-SAMPLE_DOCS, COMMON, TABLE_BITS = 16_384, 8, 22
+SAMPLE_DOCS, COMMON = 2048, 4
 SLOTS = 1 << 16
 MANY = 4096
 STRINGS_AT_ONCE = 1 << 17
@@ -200,11 +201,8 @@ def _common_grams(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(seen[slot].astype(np.int64))], ["slot", "n"])
 
     part = docs.where(F.rand(7) < min(1.0, SAMPLE_DOCS / max(docs.count(), 1))).select("text")
-    slots = (part.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= COMMON).select("slot").toPandas()["slot"].to_numpy(np.int64))
-    table = np.zeros(1 << TABLE_BITS, bool)
-    table[slots] = True
-    return table
+    return marked(part.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= COMMON).select(F.col("slot").alias("a")))
 
 
 def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
