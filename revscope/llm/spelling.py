@@ -3,11 +3,16 @@
 All words form a trie. A node is a place where words part or end, so an edge
 may carry several letters. The search keeps a table of states (word, at, node,
 edits): the word's first `at` letters match the path to the node with so many
-edits. Level by level the states are joined with the trie's edges. A state
-without an edit may spend one on an edge: replace, leave out or insert a
-letter. States that reach the end of another word with one edit give its
-neighbours. The levels end when no state is left, at the latest after as many
-as words part on one path.
+edits. Level by level the states are joined with the trie's edges, until none
+is left. A state without an edit spends one on an edge: it replaces, leaves out
+or inserts a letter. States that reach the end of another word with one edit
+give its neighbours.
+
+Near its root a trie has an edge for nearly every letter, and hardly any edit
+there leads on. But of two words one edit apart, the first or the last half is
+the same. So the search is done in a trie of the words and in one of the
+reversed words, and each time only looks for edits past the first half. Words
+then start on their own path, at or above that half.
 """
 
 from __future__ import annotations
@@ -22,8 +27,6 @@ from pyspark.sql import functions as F
 from revscope.llm.scratch import Scratch
 from revscope.operators.skew import salted_join
 
-ROOT = hashlib.blake2b(digest_size=16).digest()
-
 
 def letter_runs(text: str | Column) -> Column:
     """All runs of the letters A to Z, a to z and U+00C0 to U+00FF, in order; only A to Z are lower-cased."""
@@ -32,83 +35,106 @@ def letter_runs(text: str | Column) -> Column:
     return F.regexp_extract_all(low, F.lit("[a-zÀ-ÿ]+"), F.lit(0))
 
 
-def _prefixes(batches):
-    """Every word -> (key of the word, letters, key of so many first letters, the next letter or '')."""
-    for batch in batches:
-        rows = []
-        for word in batch.column("word").to_pylist():
-            key, found = hashlib.blake2b(digest_size=16), []
-            for letter in word:
-                found.append(key.digest())
-                key.update(letter.encode())
-            whole = key.digest()
-            rows += [(whole, i, node, word[i]) for i, node in enumerate(found) if i] + [(whole, len(word), whole, "")]
-            if len(rows) > 1 << 15:
-                yield _batch(rows)
-                rows = []
-        yield _batch(rows)
-
-
-def _batch(rows):
-    columns = list(zip(*rows)) or [[]] * 4
-    types = (pa.binary(), pa.int32(), pa.binary(), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "letters", "node", "next"])
-
-
-def trie(words: DataFrame, scratch: Scratch) -> DataFrame:
-    """(node, edges) of all words, which must differ; an edge has its letters, the node below, and the word ending there."""
-    prefixes = scratch.save(words.select("word").mapInArrow(_prefixes, "key binary, letters int, node binary, next string"), "prefixes")
-    parting = prefixes.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high")).where("low < high").select("node")
-    inner = prefixes.where("next <> ''").join(parting, "node", "left_semi")
-    stops = inner.union(prefixes.where("next = ''").select(inner.columns)).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("letters", "node"))).alias("stops"))
-    ends = prefixes.where("next = ''").select("key", F.col("letters").alias("size"))
-    # The key of a whole word is computed in one place only, so the words are given their keys by the same function.
-    keyed = words.select("word").mapInArrow(_keys, "word string, key binary")
-    paths = keyed.join(stops, "key").join(ends, "key")
-    begin = F.struct(F.lit(0).alias("letters"), F.lit(ROOT).alias("node"))
-    edges = F.zip_with(F.concat(F.array(begin), F.slice("stops", 1, F.size("stops") - 1)), "stops", lambda a, b: F.struct(
-        a["node"].alias("parent"), F.substring(F.col("word"), a["letters"] + 1, b["letters"] - a["letters"]).alias("label"),
-        b["node"].alias("child"), F.when(b["letters"] == F.col("size"), F.col("word")).alias("ends")))
-    edge = paths.select(F.inline(edges)).groupBy("parent", "label", "child").agg(F.max("ends").alias("ends"))
-    return scratch.save(edge.groupBy(F.col("parent").alias("node")).agg(
-        F.collect_list(F.struct("label", "child", "ends")).alias("edges")), "trie")
+def _prefixes(top: int):
+    """Every word -> (word, letters, node, next): the key of so many first letters, from `top` on, and the letter after them or ''."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for word in batch.column("word").to_pylist():
+                path = hashlib.blake2b(word[:top].encode(), digest_size=8)
+                whole = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
+                for i in range(top, len(word)):
+                    rows.append((whole, i, int.from_bytes(path.digest(), "little", signed=True), word[i]))
+                    path.update(word[i].encode())
+                rows.append((whole, len(word), whole, ""))
+                if len(rows) > 1 << 15:
+                    yield out(rows)
+                    rows = []
+            if rows:
+                yield out(rows)
+
+    def out(rows):
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["key", "letters", "node", "next"])
+
+    return run
 
 
 def _keys(batches):
     for batch in batches:
-        keys = [hashlib.blake2b(w.encode(), digest_size=16).digest() for w in batch.column("word").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(keys, pa.binary())], ["word", "key"])
-
-
-#: The states after each edge of a state's node. An edge that matches as it is spends no edit:
-#: the edit can always be made at the first letter that differs, further down.
-_STEPS = """
-filter(flatten(transform(edges, e -> if(substring(word, at + 1, length(e.label)) = e.label,
-  array(struct(at + length(e.label) as at, e.child as node, edits, e.ends as other)),
-  if(edits = 1, array(), filter(
-    transform(array(-1, 0, 1), more -> struct(at + length(e.label) + more as at, e.child as node,
-      levenshtein(substring(word, at + 1, length(e.label) + more), e.label, 1) as edits, e.ends as other)),
-    s -> s.edits = 1))))), s -> s.at <= length(word))
-"""
-_NEAR = "other is not null and ((edits = 1 and at = length(word)) or (edits = 0 and at = length(word) - 1))"
+        keys = [int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little", signed=True) for w in batch.column("word").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(keys, pa.int64())], ["word", "key"])
 
 
-def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
-    """(word, near): every word with each other word that one inserted, deleted or replaced letter makes of it."""
-    nodes = trie(words, scratch)
-    states = words.select("word", F.lit(0).alias("at"), F.lit(ROOT).alias("node"), F.lit(0).alias("edits"))
-    found, level = None, 0
+def trie(words: DataFrame, top: int, scratch: Scratch, name: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their edges, and every word's own path, from its first `top` letters down.
+
+    An edge has its letters, the node below, the first letters of the edges
+    that follow, and the word that ends there.
+    """
+    prefixes = words.select("word").mapInArrow(_prefixes(top), "key long, letters int, node long, next string")
+    parting = (prefixes.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.min("letters").alias("letters"))
+               .where((F.col("low") < F.col("high")) | (F.col("letters") == top)).select("node"))
+    # Only the keys of words and nodes are moved here; the letters come from the words themselves.
+    stops = (prefixes.where("next <> ''").join(parting, "node", "left_semi").groupBy("key")
+             .agg(F.array_sort(F.collect_list(F.struct("letters", "node"))).alias("stops")))
+    own = F.struct(F.length("word").alias("letters"), F.col("key").alias("node"))
+    keyed = words.select("word").mapInArrow(_keys, "word string, key long")
+    paths = scratch.save(keyed.join(stops, "key").select("word", F.concat("stops", F.array(own)).alias("stops")), f"{name}-paths")
+    edges = F.zip_with(F.slice("stops", 1, F.size("stops") - 1), F.slice("stops", 2, F.size("stops")), lambda a, b: F.struct(
+        a["node"].alias("node"), F.substring(F.col("word"), a["letters"] + 1, b["letters"] - a["letters"]).alias("label"),
+        b["node"].alias("child"), F.when(b["letters"] == F.length("word"), F.col("word")).alias("ends")))
+    edge = scratch.save(paths.select(F.inline(edges)).groupBy("node", "label", "child").agg(F.max("ends").alias("ends")), f"{name}-edges")
+    onward = edge.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.substring("label", 1, 1)), "").alias("onward"))
+    nodes = edge.join(onward, "child", "left").groupBy("node").agg(
+        F.collect_list(F.struct("label", "child", F.coalesce("onward", F.lit("")).alias("onward"), "ends")).alias("edges"))
+    return scratch.save(nodes, f"{name}-nodes"), paths
+
+
+#: What an edge leads to: `size` letters further on in the word, the node below it, and the word that ends there.
+_TO = "struct(at + {size} as at, e.child as node, e.ends as other, e.onward as onward)"
+#: One edit on an edge that does not match as it is, past the letters that have to be the same.
+#: An edge that matches is no place for an edit: that can be made at the first letter that differs, further down.
+_EDIT = f"""
+flatten(transform(edges, e -> if(substring(word, at + 1, length(e.label)) = e.label,
+  if(e.ends is not null and at + length(e.label) = length(word) - 1, array({_TO.format(size="length(e.label) + 1")}), array()),
+  if(left(e.label, greatest(same - at, 0)) <> substring(word, at + 1, greatest(same - at, 0)), array(),
+    transform(filter(array(-1, 0, 1), more -> (at + length(e.label) + more = length(word)
+                       or contains(e.onward, nullif(substring(word, at + length(e.label) + more + 1, 1), '')))
+                     and levenshtein(substring(word, at + 1, length(e.label) + more), e.label, 1) = 1),
+              more -> {_TO.format(size="length(e.label) + more")})))))
+"""
+_FOLLOW = f"transform(filter(edges, e -> substring(word, at + 1, length(e.label)) = e.label), e -> {_TO.format(size='length(e.label)')})"
+_ENDED = "at = length(word) and other is not null"
+_ALIVE = "at < length(word) and contains(onward, substring(word, at + 1, 1))"
+
+
+def _near_past_half(words: DataFrame, top: int, half: str, scratch: Scratch, name: str) -> DataFrame:
+    """(word, near) for near words that share the first letters, as many as the expression `half` says."""
+    nodes, paths = trie(words, top, scratch, name)
+    after = F.transform("stops", lambda s, i: F.struct(
+        s["letters"].alias("at"), s["node"].alias("node"), F.get("stops", i + 1)["letters"].alias("next")))
+    states = scratch.save(paths.select("word", F.inline(after), F.expr(half).alias("same")).where("next is null or next >= same").drop("next"), f"{name}-0")
+    step, found, level = _EDIT, None, 0
     while True:
-        seen = Observation()
-        moved = salted_join(states, nodes, "node").select("word", F.inline(F.expr(_STEPS)))
-        alive = "edits = 0 or at < length(word)"
-        moved = scratch.save(moved.where(f"{alive} or ({_NEAR})").observe(seen, F.count_if(F.expr(alive)).alias("alive")), f"level-{level}")
-        near = moved.where(_NEAR).select("word", F.col("other").alias("near"))
+        seen, level = Observation(), level + 1
+        moved = salted_join(states, nodes, "node", "left").select("word", F.inline(F.expr(step))).where(f"({_ENDED}) or ({_ALIVE})")
+        moved = scratch.save(moved.observe(seen, F.count_if(F.expr(_ALIVE)).alias("alive")), f"{name}-{level}")
+        # Different letters may share a node's key, if very rarely, so the words themselves are compared.
+        near = moved.where(_ENDED).where("levenshtein(word, other, 1) = 1").select("word", F.col("other").alias("near"))
         found = near if found is None else found.union(near)
         if not seen.get["alive"]:
-            return found.distinct()
-        states, level = moved.where(alive).drop("other"), level + 1
+            return found
+        states, step = moved.where(_ALIVE).select("word", "at", "node"), _FOLLOW
+
+
+def near_words(words: DataFrame, least_letters: int, scratch: Scratch) -> DataFrame:
+    """(word, near): every word with each other word that one inserted, deleted or replaced letter makes of it."""
+    top = least_letters // 2
+    back = words.select(F.reverse("word").alias("word"))
+    front = _near_past_half(words, top, "length(word) div 2", scratch, "front")
+    back = _near_past_half(back, top, "length(word) - length(word) div 2", scratch, "back")
+    return front.union(back.select(F.reverse("word"), F.reverse("near"))).distinct()
 
 
 def spelling_forms(occurrences: DataFrame, word_column: str = "word", least_letters: int = 7, least_count: int = 2,
@@ -126,7 +152,7 @@ def spelling_forms(occurrences: DataFrame, word_column: str = "word", least_lett
     word = F.col(word_column)
     counts = scratch.save(occurrences.where(F.length(word) >= least_letters).groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
                           .where(F.col("n") >= least_count), "words")
-    pairs = near_words(counts, scratch).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_words(counts, least_letters, scratch).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     larger = -F.col("best.n") >= F.col("n") * factor
     forms = scratch.save(counts.join(best, "word", "left").select(
