@@ -77,8 +77,11 @@ def read_turns(spark: SparkSession, path: str) -> DataFrame:
     `trained` is the part of the turn's text that its example's loss covers, null without an example.
     """
     formatted = F.col("formatted")
-    role = unescape(F.regexp_extract(formatted, r"(?s)^\[ROLE\]((?:\\.|[^\\\[]|\[(?!/ROLE\]))*)\[/ROLE\]", 1))
-    start = F.length(F.regexp_extract(formatted, r"(?s)^\[ROLE\](?:\\.|[^\\\[]|\[(?!/ROLE\]))*\[/ROLE\]", 0))
+    # Every escaped sign is covered up, so the first mark that is left closes the role.
+    closing = F.instr(F.regexp_replace(formatted, r"(?s)\\.", "--"), OTHER[1])
+    opened = len(OTHER[0])
+    role = unescape(F.substring(formatted, F.lit(opened + 1), closing - opened - 1))
+    start = closing - 1 + len(OTHER[1])
     end = F.lit(len(OTHER[2]))
     reply = _is_reply(formatted)
     for name, (head, tail) in MARKS.items():

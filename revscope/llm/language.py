@@ -23,22 +23,35 @@ UNKNOWN = "und"
 FOLD = folding(bytes(b for b in range(128) if not chr(b).isalpha()))
 CHAIN, BITS = 64, 15
 ROUNDS, BATCH = 4, 256
+SLICE = 1 << 18
 
 
 def _slots(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
-    """Feature slots of 3-grams and 4-grams by byte and of the lexicon by word, and the words."""
+    """Feature slots of 3-grams and 4-grams by letter and of the lexicon by word, and the words.
+
+    Only bytes of words are kept, so words follow each other without gaps. What
+    lies beyond the ends of a word, or of its text, counts as 0.
+    """
     folded = FOLD[texts.data]
     accented = np.zeros(len(folded), bool)
     accented[1:] = (folded[:-1] == 0xC3) & (folded[1:] < 0x9F) & (folded[1:] >= 0x80)
     folded = folded + accented * np.uint8(32)
     words = find_words(texts, folded)
-    wide = np.zeros(len(folded) + 4, np.uint32)
-    wide[2:-2] = folded
-    three = ((wide[1:-3] * np.uint32(257) + wide[2:-2]) * np.uint32(257) + wide[3:-1])
-    four = (three * np.uint32(257) + wide[4:]) ^ np.uint32(0x5BD1E995)
+    entry = (word_hashes(folded, words) >> np.uint64(64 - BITS)).astype(np.int64)
+    sizes = words.ends - words.starts
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    here = folded[folded != 0].astype(np.uint32)
+    before, after = np.zeros_like(here), np.zeros_like(here)
+    before[1:], after[:-1] = here[:-1], here[1:]
+    before[starts], after[ends - 1] = 0, 0
+    second = np.append(after[1:], np.uint32(0))[:len(here)]
+    second[ends - 1] = 0
+    three = (before * np.uint32(257) + here) * np.uint32(257) + after
+    four = (three * np.uint32(257) + second) ^ np.uint32(0x5BD1E995)
     shift = np.uint32(32 - BITS)
     three, four = ((x * np.uint32(0x9E3779B1)) >> shift for x in (three, four))
-    return three, four, (word_hashes(folded, words) >> np.uint64(64 - BITS)).astype(np.int64), words
+    return three, four, entry, Words(starts, ends, words.bounds)
 
 
 class LanguageModel:
@@ -54,10 +67,9 @@ class LanguageModel:
         """What the features of each word say for each language."""
         if not len(entry):
             return np.zeros((0, len(self.languages)), np.float32)
-        byte = self.grams.take(three, 0)
-        byte += self.grams.take(four, 0)
-        total = np.concatenate([np.zeros((1, byte.shape[1])), np.cumsum(byte, 0, dtype=np.float64)])
-        return ((total[words.ends] - total[words.starts]) + self.lexicon[entry]).astype(np.float32)
+        letter = self.grams.take(three, 0)
+        letter += self.grams.take(four, 0)
+        return np.add.reduceat(letter, words.starts) + self.lexicon[entry]
 
     def marginals(self, evidence: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probabilities by forward-backward in chains, and the expected number of each move."""
@@ -101,14 +113,13 @@ def fit(labelled: DataFrame) -> LanguageModel:
     languages, of_doc = np.unique(np.array(table.column("label").to_pylist(), dtype=object).astype(str), return_inverse=True)
     model = LanguageModel(languages.tolist() or [UNKNOWN])
     random, pieces = np.random.default_rng(SEED), []
-    for texts in text_slices(table.column("text"), 1 << 18):
+    for texts in text_slices(table.column("text"), SLICE):
         three, four, entry, words = _slots(texts)
         first, size = _chains(words.bounds)
-        few = random.permutation(len(first))[:BATCH * 4]
         label = of_doc[texts.first + np.searchsorted(words.bounds, first, "right") - 1]
         pieces += [(three[words.starts[a]:words.ends[a + n - 1]], four[words.starts[a]:words.ends[a + n - 1]], entry[a:a + n],
                     words.starts[a:a + n] - words.starts[a], words.ends[a:a + n] - words.starts[a], y)
-                   for a, n, y in zip(first[few].tolist(), size[few].tolist(), label[few].tolist())]
+                   for a, n, y in zip(first.tolist(), size.tolist(), label.tolist())]
     if not pieces:
         return model
     count = len(model.languages)
@@ -154,7 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
         names = pa.array(given.value.languages)
         count = len(names)
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE):
                 *slots, words = _slots(texts)
                 found, _ = given.value.marginals(given.value.evidence(*slots, words), *_chains(words.bounds))
                 upto = np.concatenate([np.zeros((1, count)), np.cumsum(found, 0, dtype=np.float64)])[words.bounds]

@@ -346,6 +346,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .union(left.join(right, "signature").where("x < y").select(F.array_union("x", "y")))
               .select(F.xxhash64("members").alias("group"), F.explode("members").alias("id")))
     pairs, groups = scratch.save(pairs, "pairs"), scratch.save(groups, "groups")
+    scratch.drop("shared", "paired")
 
     marks = spark.sparkContext.broadcast(marked(pairs.select("a").union(pairs.select("b")).union(groups.select("id"))))
 
@@ -364,12 +365,23 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = scratch.save(docs.select("text").mapInArrow(wanted_sets, "id long, shingles array<long>")
                         .dropDuplicates(["id"]), "wanted")
     both = F.size(F.array_intersect("x", "y"))
-    tested = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-              .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
-              .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent).select("a", "b"))
-    within = groups.join(sets, "id").groupBy("group").applyInArrow(_links_within(percent), "a long, b long")
-    roots = components(tested.union(within), scratch)
+
+    def similar(some):
+        return (some.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+                .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
+                .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent).select("a", "b"))
+
+    # Whole sets are long, and in a group of near copies nearly all pairs are linked. So each class
+    # is first compared with one partner; after that only pairs that are still apart are.
+    within = scratch.save(groups.join(sets, "id").groupBy("group").applyInArrow(_links_within(percent), "a long, b long"), "within")
+    scratch.drop("groups")
+    links = scratch.save(similar(pairs.groupBy("b").agg(F.min("a").alias("a"))).union(within), "first-links")
+    joined = components(links, Scratch(spark, "ngram-links"))
+    root_of = [joined.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
+    apart = pairs.join(root_of[0], "a", "left").join(root_of[1], "b", "left").where(
+        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    roots = components(links.union(similar(apart)), scratch)
 
     classes = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     linked = classes.where("root is not null")

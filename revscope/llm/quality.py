@@ -19,7 +19,7 @@ from revscope.llm.training import SEED, Adam, sigmoid
 WIDTH, FILTERS, CELL, CELLS = 6, 24, 128, 4
 CHUNK = CELL * CELLS
 AT_ONCE = 1 << 15
-CHUNKS_A_DOC, ROUNDS, BATCH = 4, 10, 64
+ROUNDS, BATCH = 6, 64
 
 
 class QualityModel:
@@ -69,7 +69,8 @@ def fit(labelled: DataFrame) -> QualityModel:
     """Fit on (text, label, weight) rows, which the driver holds: give it a bounded sample.
 
     A row's weight tells for how many such documents it stands. Null labels are
-    left out. Each step takes some chunks, up to CHUNKS_A_DOC of a document, with their document's label.
+    left out. Each step takes some chunks with their document's label; all chunks of a
+    document together weigh as much as it does.
     """
     table = labelled.where("label is not null").select(
         "text", F.col("label").cast("double"), F.col("weight").cast("double")).toArrow()
@@ -77,12 +78,13 @@ def fit(labelled: DataFrame) -> QualityModel:
     given, weight = table.column("label").to_numpy(), table.column("weight").to_numpy()
     for texts in text_slices(table.column("text")):
         for i, (a, b) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())):
-            for start in random.permutation(np.arange(a, max(b - CHUNK // 2, a + 1), CHUNK))[:CHUNKS_A_DOC].tolist():
+            starts = range(a, max(b - CHUNK // 2, a + 1), CHUNK)
+            for start in starts:
                 chunk = np.zeros(CHUNK + WIDTH, np.uint8)
                 chunk[:min(b - start, CHUNK)] = texts.data[start:min(b, start + CHUNK)]
                 chunks.append(chunk)
                 labels.append(given[texts.first + i])
-                weights.append(weight[texts.first + i])
+                weights.append(weight[texts.first + i] / len(starts))
     model = QualityModel()
     if not chunks:
         return model

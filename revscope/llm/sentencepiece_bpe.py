@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text_bytes import find_words, id_and, text_slices, word_hashes
+from revscope.llm.text_bytes import find_words, id_and, spread, text_slices, word_hashes
 from revscope.llm.word_memo import WordMemo
 
 SPACE = "▁"
@@ -125,6 +125,44 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     return docs.mapInArrow(run, id_and(docs, "ids array<int>")).withColumnRenamed("id", id_column)
 
 
+class PieceTexts:
+    """The text of every piece as bytes, so that ids are decoded by copying."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(self.library.get_piece_size())
+        #: Byte pieces may form no character, and others have texts of their own: the library decodes documents with them.
+        self.plain = np.array([not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)) for i in ids])
+        texts = [self.library.id_to_piece(i).replace(SPACE, " ").encode() if plain else b"" for i, plain in zip(ids, self.plain.tolist())]
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        probe = self.library.encode(PROBE.split("漢")[0])
+        if self.decode(pa.array([probe], pa.list_(pa.int32()))).to_pylist() != [self.library.decode(probe)]:
+            self.plain[:] = False
+
+    def decode(self, column: pa.Array) -> pa.Array:
+        """The text of each row of ids; the library drops one leading space, and so does this."""
+        column = column.fill_null([])
+        bounds = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
+        ids = column.flatten().to_numpy()
+        size = self.sizes[ids]
+        data = self.data[spread(self.starts[ids], size)]
+        ends = np.concatenate([[0], np.cumsum(size)])[bounds]
+        filled = np.flatnonzero(np.diff(ends) > 0)
+        leading = ends[filled][data[ends[filled]] == 32]
+        ends = ends - np.searchsorted(leading, ends)
+        texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(ends), pa.py_buffer(np.delete(data, leading))).cast(pa.string())
+        odd = np.unique(np.searchsorted(bounds, np.flatnonzero(~self.plain[ids]), "right") - 1)
+        if not len(odd):
+            return texts
+        texts = texts.to_pylist()
+        for row in odd.tolist():
+            texts[row] = self.library.decode(column[row].as_py())
+        return pa.array(texts, pa.string())
+
+
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
     """The rows with the text of their ids in text_column; null or no ids give the empty text."""
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
@@ -132,12 +170,10 @@ def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text_co
     schema = kept.select("*", F.lit("").alias(text_column)).schema
 
     def run(batches):
-        import sentencepiece
-        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        texts = PieceTexts(model.value)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                texts = [library.decode(ids) if ids else "" for ids in part.column(ids_column).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts.decode(part.column(ids_column))], schema.names)
 
     return kept.mapInArrow(run, schema)

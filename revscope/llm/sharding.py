@@ -41,13 +41,12 @@ def place(rows: DataFrame, key_column: str, weights: Sequence[float]) -> DataFra
     scratch = Scratch(rows.sparkSession, "sharding")
     given = [c for c in rows.columns if c not in ("shard", "slot")]
     pieces = max(1, rows.count() // (ROWS_A_PIECE * len(weights)))
-    whole = F.struct(*(F.col(f"`{c}`") for c in given))
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), whole), F.lit(pieces))
-    placed = scratch.save(rows.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("row"),
-                                      shard_of(F.col(f"`{key_column}`"), weights).alias("shard"), spread.alias("piece")), "placed")
+    numbered = rows.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("row"), F.monotonically_increasing_id().alias("number"),
+                           shard_of(F.col(f"`{key_column}`"), weights).alias("shard"))
+    placed = scratch.save(numbered.withColumn("piece", F.pmod(F.xxhash64("number"), F.lit(pieces))), "placed")
     before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("shard", "piece").count().select(
         "shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("shard", "piece").orderBy(F.xxhash64("row"))
+    within = Window.partitionBy("shard", "piece").orderBy("number")
     return (placed.withColumn("within", F.row_number().over(within)).join(offsets, ["shard", "piece"])
             .select("row.*", "shard", (F.col("offset") + F.col("within") - 1).alias("slot")))

@@ -9,7 +9,6 @@ with its input, save for a single text longer than a slice.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
-MASK = (1 << 64) - 1
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\v\f\r"
 
@@ -94,23 +92,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(BASE, -1, 1 << 64)
-    return tuple(np.cumprod(np.full(size, np.uint64(b)), dtype=np.uint64) for b in (BASE, inverse))
-
-
-_BYTE_CODES = mix(np.arange(256, dtype=np.uint64) * np.uint64(BASE))
-_BYTE_CODES[0] = 0
-
-
 def word_hashes(folded: np.ndarray, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's folded bytes, the same wherever the word stands."""
+    """A 64-bit hash of each word's folded bytes, the same wherever the word stands.
+
+    Every byte is mixed together with its place in the word before they are added up.
+    """
     if not len(words.starts):
         return np.zeros(0, np.uint64)
-    ahead, back = _powers(max(SLICE_BYTES + 1, 1 << int(len(folded)).bit_length()))
-    sums = np.add.reduceat(_BYTE_CODES[folded] * ahead[: len(folded)], words.starts)
-    return mix(sums * back[words.starts])
+    first = int(words.starts[0])
+    begin = np.repeat(words.starts, np.diff(np.append(words.starts, len(folded))))
+    codes = (np.arange(first, len(folded)) - begin).astype(np.uint64) << np.uint64(8) | folded[first:]
+    codes = mix((codes + np.uint64(1)) * np.uint64(BASE))
+    codes[folded[first:] == 0] = 0
+    return mix(np.add.reduceat(codes, words.starts - first))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

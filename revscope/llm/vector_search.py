@@ -100,6 +100,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str
     the shorter one ended in zeros. With fewer than k other rows, all are
     returned. Rows that repeat a query's id count as the query's own, and the
     smallest of their vectors, component by component, is searched for.
+    Components so large that a score could pass 2**53 raise an error.
 
     Every task holds at most QUERIES_AT_ONCE queries; more are searched in
     turns over all candidates. Scores among the queries themselves give each a
@@ -111,7 +112,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(id_column).isNotNull() & vector.isNotNull() & sound)
     rows = rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("v"), is_query.alias("asks"))
-    width, count = (x or 0 for x in rows.agg(F.max(F.size("v")), F.count_if("asks")).first())
+    width, count, largest = (x or 0 for x in rows.agg(
+        F.max(F.size("v")), F.count_if("asks"), F.max(F.array_max(F.transform("v", F.abs)))).first())
+    if largest**2 * width >= 1 << 53:
+        raise ValueError(f"components of up to {largest:.0f} give scores beyond 2**53, which are not exact")
     queries, rows = rows.where("asks").drop("asks"), rows.drop("asks")
     turns = -(-count // QUERIES_AT_ONCE)
     found = []

@@ -12,38 +12,58 @@ Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
 
 class WordMemo:
-    """Remembers the ids of a task's words, up to `room` words, then starts afresh."""
+    """Remembers the ids of a task's words, up to `room` bytes, then starts afresh.
 
-    def __init__(self, encode: Encode, room: int = 1 << 20):
+    Words are looked up by their hashes, and their bytes are compared.
+    """
+
+    def __init__(self, encode: Encode, room: int = 32 << 20):
         self.encode, self.room = encode, room
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.int32)
+        self.keys = np.zeros(0, np.uint64)
+        #: By word: where its ids and its bytes start, and how many there are of each.
+        self.known = np.zeros((0, 4), np.int64)
+        self.ids, self.bytes = np.zeros(0, np.int32), np.zeros(0, np.uint8)
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after the other, and their numbers."""
+        ids = self.encode([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter((x for i in ids for x in i), np.int32, int(sizes.sum())), sizes
 
     def __call__(self, data: np.ndarray, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and the bounds of the rows among them."""
-        if len(self.keys) > self.room:
+        if self.known.nbytes + self.keys.nbytes + self.ids.nbytes + self.bytes.nbytes > self.room:
             self._forget()
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        starts, ends = words.starts[first], words.ends[first]
         place = np.searchsorted(self.keys, keys)
         known = place < len(self.keys)
         known[known] = self.keys[place[known]] == keys[known]
-        new = first[~known]
-        if len(new):
-            raw = data.tobytes()
-            ids = self.encode([raw[a:b].decode("utf-8", "replace")
-                               for a, b in zip(words.starts[new].tolist(), words.ends[new].tolist())])
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            at = len(self.pool) + np.cumsum(sizes) - sizes
-            flat = np.fromiter((x for i in ids for x in i), np.int32, int(sizes.sum()))
-            self.pool = np.concatenate([self.pool, flat])
-            order = np.argsort(np.concatenate([self.keys, keys[~known]]), kind="stable")
-            self.keys = np.concatenate([self.keys, keys[~known]])[order]
-            self.at, self.sizes = np.concatenate([self.at, at])[order], np.concatenate([self.sizes, sizes])[order]
+        new = ~known
+        if new.any():
+            ids, count = self._encode(data, starts[new], ends[new])
+            size = (ends - starts)[new]
+            rows = np.stack([len(self.ids) + np.cumsum(count) - count, count, len(self.bytes) + np.cumsum(size) - size, size], 1)
+            self.ids = np.concatenate([self.ids, ids])
+            self.bytes = np.concatenate([self.bytes, data[spread(starts[new], size)]])
+            at = np.searchsorted(self.keys, keys[new])
+            self.keys, self.known = np.insert(self.keys, at, keys[new]), np.insert(self.known, at, rows, 0)
             place = np.searchsorted(self.keys, keys)
-        place = place[which]
-        sizes = self.sizes[place]
+        # Another word under the same hash is encoded by itself.
+        held = self.known[place]
+        other = held[:, 3] != ends - starts
+        same = np.flatnonzero(~other)
+        differ = self.bytes[spread(held[same, 2], held[same, 3])] != data[spread(starts[same], held[same, 3])]
+        if differ.any():
+            other[np.repeat(same, held[same, 3])[differ]] = True
+        pool, begin, count = self.ids, held[:, 0].copy(), held[:, 1].copy()
+        if other.any():
+            ids, count[other] = self._encode(data, starts[other], ends[other])
+            begin[other] = len(pool) + np.cumsum(count[other]) - count[other]
+            pool = np.concatenate([pool, ids])
+        sizes = count[which]
         bounds = np.concatenate([[0], np.cumsum(sizes)])[words.bounds]
-        return self.pool[spread(self.at[place], sizes)], bounds
+        return pool[spread(begin[which], sizes)], bounds
