@@ -112,7 +112,7 @@ def typed_text(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     schema = StructType([StructField(c, StringType()) for c in header])
-    return load_enriched(delimited.read_interchange(spark, path, schema).select(*schemas.INTERCHANGE_COLUMNS))
+    return load_enriched(delimited.read_enriched(spark, path, schema=schema).select(*schemas.INTERCHANGE_COLUMNS))
 
 
 def analyze(enriched: DataFrame, out: str, min_doc_freq: int = 0) -> DataFrame:

@@ -7,8 +7,9 @@ trimmed. Null is written as an empty unquoted field and the empty string as
 `""`; the reader keeps the two apart. Maps, which CSV cannot hold, are written
 as JSON objects and parsed back.
 
-Multi-line values make a delimited file unsplittable, so each file is one
-read task: write many files (one per partition) when the data is large.
+Quoted values may hold line breaks, so Spark's own reader gives each file to one
+task. That suits tables written here, with a file for each partition. Tables
+from elsewhere may be one large file: `read_enriched` reads such files in parts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope import schemas
+from revscope.sources import quoted_text
 
 # Read-side marker for an unquoted empty field, which stands for null.
 _NULL_MARK = "\u0001 no value in this field \u0001"
 
 _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
            "ignoreTrailingWhiteSpace": "false"}
+#: Files beyond this many bytes are read by several tasks each.
+LARGE_FILE = 256 << 20
 _AS_TEXT = (T.MapType, T.TimestampNTZType)
 
 
@@ -40,15 +44,21 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overw
      .csv(path))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
-    """Read back with multi-line values; map columns are parsed from JSON."""
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|", in_parts: bool = False) -> DataFrame:
+    """Read back with multi-line values; map columns are parsed from JSON.
+
+    With `in_parts` many tasks share each file, which is then read more than once.
+    """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, _AS_TEXT) else f.dataType, True)
         for f in schema.fields])
-    df = (spark.read.schema(text_schema)
-          .options(sep=sep, header="true", multiLine="true", nullValue=_NULL_MARK,
-                   emptyValue="", mode="FAILFAST", **_COMMON)
-          .csv(path))
+    options = dict(sep=sep, multiLine="true", nullValue=_NULL_MARK, emptyValue="", mode="FAILFAST", **_COMMON)
+    if in_parts:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in text_schema.fields)
+        records = quoted_text.records(spark, path)
+        df = records.select(F.from_csv("record", ddl, options | {"lineSep": "\n"}).alias("row")).select("row.*")
+    else:
+        df = spark.read.schema(text_schema).options(header="true", **options).csv(path)
     return df.select(*[F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, T.MapType)
                        else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -62,8 +72,13 @@ def write_interchange(df: DataFrame, path: str) -> None:
     write_delimited(df, path, sep="|")
 
 
-def read_interchange(spark: SparkSession, path: str, schema=schemas.INTERCHANGE_TEXT) -> DataFrame:
-    return read_delimited(spark, path, schema, sep="|")
+def read_interchange(spark: SparkSession, path: str, schema=schemas.INTERCHANGE_TEXT, in_parts: bool = False) -> DataFrame:
+    return read_delimited(spark, path, schema, sep="|", in_parts=in_parts)
+
+
+def has_large_file(spark: SparkSession, path: str, large: int = LARGE_FILE) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > large).select("length").isEmpty()
 
 
 def write_enriched(df: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -77,9 +92,9 @@ def write_enriched(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
 
 def read_enriched(spark: SparkSession, path: str, fmt: str = "csv", schema=schemas.INTERCHANGE_TEXT) -> DataFrame:
-    """Load a published enriched table; delimited text comes back as text columns."""
+    """Load a published enriched table; delimited text comes back as text columns, large files read in parts."""
     if fmt == "csv":
-        return read_interchange(spark, path, schema)
+        return read_interchange(spark, path, schema, has_large_file(spark, path))
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unknown format {fmt}")

@@ -99,7 +99,7 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ")
+        return str(v)
     return v
 
 
