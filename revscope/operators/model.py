@@ -200,11 +200,27 @@ def label_order(counts: dict) -> list:
     return sorted(counts, key=lambda s: (-counts[s], str(s)))
 
 
-def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = SMOOTHING) -> SentimentModel:
-    """Fit on a keyed model table; the model is written under `path` and returned."""
-    spark = table.sparkSession
-    shares = {(r["sentiment"], r["in_train"]): r["n"] for r in
-              table.groupBy("sentiment", "in_train").agg(F.count(F.lit(1)).alias("n")).collect()}
+def class_counts(table: DataFrame) -> dict:
+    """{(sentiment, in_train): rows} of a keyed model table."""
+    return {(r["sentiment"], r["in_train"]): r["n"] for r in
+            table.groupBy("sentiment", "in_train").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def bucket_counts(table: DataFrame, sentiments) -> DataFrame:
+    """(bucket, df, tf): rows with the bucket, and its term frequencies in the training rows of each sentiment.
+
+    The IDF of a bucket is the same for all rows, so a class's summed weight is
+    the IDF times its summed term frequency: one aggregation gives both. Counts
+    of different rows can be added up.
+    """
+    e = entries(table.select("sentiment", "in_train", "buckets", "tfs"))
+    return e.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"), *[
+        F.coalesce(F.sum(F.when(F.col("in_train") & (F.col("sentiment") == int(s)), F.col("tf"))), F.lit(0.0)).alias(f"_t{i}")
+        for i, s in enumerate(sentiments)]).select("bucket", "df", F.array(*[f"_t{i}" for i in range(len(sentiments))]).alias("tf"))
+
+
+def sentiments_of(shares: dict) -> list:
+    """The classes of `class_counts` in label order; fails when one has no training rows or nothing is left to test."""
     totals = {}
     for (s, _), n in shares.items():
         totals[s] = totals.get(s, 0) + n
@@ -214,19 +230,22 @@ def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = S
         raise ModelDataError(f"training share lacks sentiment class(es) {missing}")
     if sum(n for (_, t), n in shares.items() if not t) == 0:
         raise ModelDataError("test share is empty")
-    n_rows = sum(totals.values())
+    return sentiments
+
+
+def fit(table: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = SMOOTHING) -> SentimentModel:
+    """Fit on a keyed model table; the model is written under `path` and returned."""
+    shares = class_counts(table)
+    return from_counts(shares, bucket_counts(table, sentiments_of(shares)), path, min_doc_freq, smoothing)
+
+
+def from_counts(shares: dict, per_bucket: DataFrame, path: str, min_doc_freq: int = 0, smoothing: float = SMOOTHING) -> SentimentModel:
+    """The model of counted rows; `tf` of the buckets follows the order of `sentiments_of(shares)`."""
+    spark, sentiments, n_rows = per_bucket.sparkSession, sentiments_of(shares), sum(shares.values())
     train_rows = [shares[(s, True)] for s in sentiments]
     n_train, n_classes = sum(train_rows), len(sentiments)
     log_prior = [math.log((c + smoothing) / (n_train + n_classes * smoothing)) for c in train_rows]
-
-    # The IDF of a bucket is the same for all rows, so a class's summed weight
-    # is the IDF times its summed term frequency: one aggregation gives both.
-    e = entries(table.select("sentiment", "in_train", "buckets", "tfs"))
-    per_bucket = e.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"), *[
-        F.coalesce(F.sum(F.when(F.col("in_train") & (F.col("sentiment") == int(s)), F.col("tf"))), F.lit(0.0)).alias(f"_t{i}")
-        for i, s in enumerate(sentiments)])
-    weighted = per_bucket.select("bucket", "df", idf_of("df", n_rows, min_doc_freq).alias("idf"),
-                                 F.array(*[f"_t{i}" for i in range(n_classes)]).alias("tf"))
+    weighted = per_bucket.select("bucket", "df", idf_of("df", n_rows, min_doc_freq).alias("idf"), "tf")
     weighted.select("bucket", "df", "idf", F.transform("tf", lambda t: t * F.col("idf")).alias("s")).write.mode(
         "overwrite").parquet(f"{path}/_sums")
     sums = spark.read.parquet(f"{path}/_sums")

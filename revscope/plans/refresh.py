@@ -1,9 +1,13 @@
 """Keeps the published prepared table up to date with new exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope import schemas
+from revscope.operators import features as fx
+from revscope.operators import model as nb
 from revscope.operators import prepare as prep
+from revscope.operators.incremental import GrowingClassifier
 from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import typed_enriched
 from revscope.session import job_dir
@@ -39,8 +43,36 @@ def refresh_enriched(spark: SparkSession, root: str) -> DataFrame:
     return refresh(table, prepared_once(tables.reviews(spark, root), tables.businesses(spark, root)), work)
 
 
-# The same result stated in DuckDB SQL over views of the stored tables.
+def update_classifier(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Predicted sentiment of the new reviews' test share, after the classifier of the published rows has learned them.
+
+    The new reviews are learned in batches. A run after a stop learns only those that are missing.
+    """
+    prints = [tables.fingerprint(spark, root, name) for name in ("enriched_rows", "reviews", "businesses")]
+    work = job_dir(spark, "update_classifier", root, *prints)
+    classifier = GrowingClassifier(spark, f"{work}/classifier")
+    done = classifier.batches()
+    if "published" not in done:
+        classifier.learn(fx.model_rows(typed_enriched(spark, root)), "published")
+    left = [i for i in range(batches) if f"new-{i}" not in done]
+    if left:
+        fx.model_rows(prepared_once(tables.reviews(spark, root), tables.businesses(spark, root))).write.mode("overwrite").parquet(f"{work}/new")
+    for i in left:
+        part = F.pmod(F.xxhash64("review_id"), F.lit(batches)) == i
+        classifier.learn(spark.read.parquet(f"{work}/new").where(part), f"new-{i}")
+    new = classifier.rows().where("batch <> 'published'")
+    return nb.test_predictions(classifier.model(), new)
+
+
+# The same results stated in DuckDB SQL over views of the stored tables.
 REFRESH_ENRICHED_SQL = f"""
 WITH new AS (SELECT DISTINCT ON (review_id) * FROM {sq.PREPARED_WITH_IDS})
 SELECT {', '.join(schemas.INTERCHANGE_COLUMNS)} FROM {sq.TYPED_ENRICHED} WHERE review_id NOT IN (SELECT review_id FROM new)
 UNION ALL SELECT {', '.join(schemas.INTERCHANGE_COLUMNS)} FROM new"""
+
+_NEW = f"""(
+SELECT DISTINCT ON (review_id) review_id, text, review_stars FROM {sq.PREPARED_WITH_IDS}
+WHERE text IS NOT NULL AND review_id NOT IN (SELECT review_id FROM enriched_rows WHERE text IS NOT NULL))"""
+_BOTH = f"(SELECT review_id, text, review_stars FROM {sq.TYPED_ENRICHED} UNION ALL SELECT review_id, text, review_stars FROM {_NEW})"
+UPDATE_CLASSIFIER_SQL = sq.model_ctes(0, source=_BOTH) + (
+    f"SELECT review_id, sentiment, predicted FROM pred WHERE review_id IN (SELECT review_id FROM {_NEW})")

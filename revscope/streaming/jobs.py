@@ -184,6 +184,42 @@ def stream_top_cities_by_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_k(counts, "count", ties=("city",))
 
 
+def business_ratings_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame, table: str, checkpoint: str,
+                            max_files: int = MAX_FILES):
+    """Append each micro-batch's sums of new ratings per open business; their totals are the ratings so far.
+
+    The state holds the id of every review counted, so a copy counts neither in
+    its own batch nor in any later one, however late. It grows with the reviews:
+    for very many, choose Spark's RocksDB state store, which keeps it on disk.
+    """
+    src = prep.drop_empty_text(prep.reviews_since(read_stream(spark, reviews_path, schemas.REVIEWS, max_files)))
+    rated = src.where(F.col("stars").isNotNull() & ~F.isnan("stars") & F.col("business_id").isNotNull())
+    new = rated.select("review_id", "business_id", "stars", "date").dropDuplicates(["review_id"])
+    open_ = prep.open_businesses(businesses).select("business_id", "name").dropDuplicates(["business_id"])
+
+    def handle(batch: DataFrame, batch_id: int):
+        # Summed up before the join, a large business is a single row.
+        sums = batch.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum(F.col("stars").cast("double")).alias("stars"),
+                                                F.max("date").alias("last_review"))
+        sinks.write_batch(sums.join(open_, "business_id"), table, batch_id)
+
+    return sinks.run(new, handle, checkpoint)
+
+
+def business_ratings_so_far(spark: SparkSession, table: str) -> DataFrame:
+    """(business_id, name, reviews, mean_stars, last_review) from the sums of all micro-batches."""
+    return sinks.read_appended(spark, table).groupBy("business_id").agg(
+        F.first("name", ignorenulls=True).alias("name"), F.sum("reviews").alias("reviews"),
+        (F.sum("stars") / F.sum("reviews")).alias("mean_stars"), F.max("last_review").alias("last_review"))
+
+
+def stream_business_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every open business's rating since 2020 from the reviews arrived so far, each counted once."""
+    ckpt, table = _dirs(spark, "stream_business_ratings", root)
+    business_ratings_stream(spark, tables.table_path(root, "reviews"), tables.businesses(spark, root), table, ckpt)
+    return business_ratings_so_far(spark, table)
+
+
 def month_start(ts) -> F.Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -221,3 +257,8 @@ STREAM_MONTHLY_REVIEW_COUNTS_SQL = """
 SELECT CAST(date_trunc('month', date) AS TIMESTAMP) AS month_start,
        CAST(date_trunc('month', date) + INTERVAL 1 MONTH AS TIMESTAMP) AS month_end, count(*) AS reviews
 FROM reviews WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_BUSINESS_RATINGS_SQL = f"""
+SELECT business_id, any_value(name) AS name, count(*) AS reviews, avg(review_stars) AS mean_stars, max(date) AS last_review
+FROM (SELECT DISTINCT review_id, business_id, name, review_stars, date FROM {sq.PREPARED_WITH_IDS})
+WHERE review_stars IS NOT NULL AND NOT isnan(review_stars) GROUP BY business_id"""

@@ -55,6 +55,7 @@ CASES = [
     (jobs.stream_prepare_enriched, jobs.STREAM_PREPARE_ENRICHED_SQL),
     (jobs.stream_top_cities_by_rows, jobs.STREAM_TOP_CITIES_BY_ROWS_SQL),
     (jobs.stream_monthly_review_counts, jobs.STREAM_MONTHLY_REVIEW_COUNTS_SQL),
+    (jobs.stream_business_ratings, jobs.STREAM_BUSINESS_RATINGS_SQL),
 ]
 
 

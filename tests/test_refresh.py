@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from revscope.operators import model as nb
+from revscope.operators.incremental import GrowingClassifier
 from revscope.plans import refresh
 from revscope.sources.versions import PublishedTable
 from tests import fixtures
@@ -44,3 +46,25 @@ def test_a_stop_leaves_a_complete_table(spark, tmp_out, monkeypatch):
             table.publish(spark.range(9))
     assert table.read().count() == 3
     assert table.publish(table.read().union(spark.range(1))).count() == table.read().count() == 4
+
+
+def test_updated_classifier_matches_sql(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        want = Counter(duck_rows(root, refresh.UPDATE_CLASSIFIER_SQL))
+        assert Counter(spark_rows(refresh.update_classifier(spark, root))) == want, scale
+
+
+def test_batches_in_any_cut_and_order_give_the_full_fit(spark, tmp_out):
+    words = {1: "great tasty lovely", 0: "fine plain okay", -1: "bad awful cold"}
+    rows = spark.createDataFrame([(f"r{i}", f"{words[i % 3 - 1]} word{i % 7}", i % 3 - 1) for i in range(90)], "review_id string, text string, sentiment int")
+    full = nb.fit(nb.model_table(rows, f"{tmp_out}/rows"), f"{tmp_out}/full")
+    grown = GrowingClassifier(spark, f"{tmp_out}/grown")
+    for name, part in (("b", "review_id > 'r5'"), ("a", "review_id < 'r7'"), ("b", "review_id > 'r5'"), ("c", "true")):
+        grown.learn(rows.where(part), name)
+    assert grown.batches() <= {"a", "b", "c"} and grown.rows().count() == 90
+    model = grown.model()
+    assert (model.sentiments, model.train_rows, model.n_rows) == (full.sentiments, full.train_rows, full.n_rows)
+    assert model.log_default == pytest.approx(full.log_default)
+    counts = lambda m: {r.bucket: (r.df, [round(d, 9) for d in r.d]) for r in m.buckets.collect()}
+    assert counts(model) == counts(full)

@@ -91,3 +91,15 @@ def test_stream_top_cities_add_up_over_batches(spark, tmp_out):
 def test_stream_scores_match_batch_scores(spark, sf):
     from revscope.plans.model import score_reviews
     assert _sorted(jobs.stream_score_reviews(spark, sf).collect()) == _sorted(score_reviews(spark, sf).collect())
+
+
+def test_ratings_count_repeated_deliveries_once(spark, tmp_out):
+    """Copies in one file, in later files and after a restart, and repeated business records."""
+    reviews, businesses = fixtures.reviews(spark), fixtures.businesses(spark)
+    rows, src, table, ckpt = reviews.collect(), f"{tmp_out}/reviews", f"{tmp_out}/ratings", f"{tmp_out}/ckpt"
+    for arrived in (rows[:3] * 2, rows[1:9], rows[::-1]):
+        spark.createDataFrame(arrived, schemas.REVIEWS).coalesce(1).write.parquet(src, mode="append")
+        jobs.business_ratings_stream(spark, src, businesses.union(businesses), table, ckpt, max_files=1)
+    got = [tuple(r) for r in jobs.business_ratings_so_far(spark, table).orderBy("business_id").collect()]
+    assert got == [("b1", "Taco Hut", 2, 4.5, dt.datetime(2021, 3, 4, 10)), ("b2", "Taco Hut", 2, 2.5, dt.datetime(2021, 3, 8, 10)),
+                   ("b3", 'Joe "A|B" Diner', 1, 2.0, dt.datetime(2021, 3, 7, 10))]
