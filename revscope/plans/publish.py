@@ -188,11 +188,15 @@ BUILD_REPORTS_SQL = stacked_reports_sql(sq.TYPED_ENRICHED)
 
 REPORTS_ROUND_TRIP_SQL = BUILD_REPORTS_SQL
 
-REVIEW_ANALYTICS_RUN_SQL = (
-    stacked_reports_sql(sq.PREPARED_WITH_IDS)
-    + "\nUNION ALL\n"
-    + f"""SELECT 'result' AS report, 1 AS position, model AS name, CAST(NULL AS VARCHAR) AS city,
+def application_sql(source: str) -> str:
+    """The reports and the classifier's result over prepared rows with ids."""
+    return f"""{stacked_reports_sql(source)}
+UNION ALL
+SELECT 'result' AS report, 1 AS position, model AS name, CAST(NULL AS VARCHAR) AS city,
        CAST(NULL AS FLOAT) AS stars, CAST(NULL AS INTEGER) AS sentiment, CAST(NULL AS INTEGER) AS review_count,
        CAST(NULL AS BIGINT) AS total, accuracy AS average
-FROM ({sq.model_ctes(0, source=sq.PREPARED_WITH_IDS)}
-      SELECT 'Naive Bayes Classification' AS model, avg(CAST(predicted = sentiment AS DOUBLE)) AS accuracy FROM pred)""")
+FROM ({sq.model_ctes(0, source=source)}
+      SELECT 'Naive Bayes Classification' AS model, avg(CAST(predicted = sentiment AS DOUBLE)) AS accuracy FROM pred)"""
+
+
+REVIEW_ANALYTICS_RUN_SQL = application_sql(sq.PREPARED_WITH_IDS)

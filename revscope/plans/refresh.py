@@ -8,10 +8,11 @@ from revscope.operators import features as fx
 from revscope.operators import model as nb
 from revscope.operators import prepare as prep
 from revscope.operators.incremental import GrowingClassifier
+from revscope.plans import publish
 from revscope.plans import sql_fragments as sq
 from revscope.plans.tables import typed_enriched
 from revscope.session import job_dir
-from revscope.sources import tables
+from revscope.sources import json_lines, tables
 from revscope.sources.versions import PublishedTable
 
 
@@ -43,6 +44,43 @@ def refresh_enriched(spark: SparkSession, root: str) -> DataFrame:
     return refresh(table, prepared_once(tables.reviews(spark, root), tables.businesses(spark, root)), work)
 
 
+def latest_records(lines: DataFrame, dataset: str, work: str) -> DataFrame:
+    """The typed records of an export's lines (line_id, line), of each id only the one with the largest line_id.
+
+    Records without an id are left out. Malformed lines are kept under
+    `work/<dataset>_lines` (see `json_lines.read_quarantined`), and the records
+    under `work/<dataset>_latest`.
+    """
+    spark, key = lines.sparkSession, f"{dataset}_id"
+    json_lines.write_classified(lines, dataset, f"{work}/{dataset}_lines")
+    typed = json_lines.read_typed(spark, f"{work}/{dataset}_lines", dataset)
+    fields = [name for name, _ in json_lines.FIELDS[dataset]]
+    latest = typed.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*fields), "line_id").alias("record"))
+    latest.select("record.*").write.mode("overwrite").parquet(f"{work}/{dataset}_latest")
+    return spark.read.parquet(f"{work}/{dataset}_latest")
+
+
+def apply_export(table: PublishedTable, review_lines: DataFrame, business_lines: DataFrame, out: str) -> DataFrame:
+    """The whole application on a new export: load its lines, refresh the published table, then analyze all of it.
+
+    The reports and the classifier's result go under `out`, one folder each, and
+    are returned stacked. Applying the same export again changes nothing.
+    """
+    reviews = latest_records(review_lines, "review", f"{out}/_export")
+    businesses = latest_records(business_lines, "business", f"{out}/_export")
+    return publish.analyze(refresh(table, prepared_once(reviews, businesses), f"{out}/_export"), out)
+
+
+def update_from_export(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and classifier result of the published interchange rows after the stored export lines are applied."""
+    work = job_dir(spark, "update_from_export", root, tables.fingerprint(spark, root, "enriched_rows"))
+    table = PublishedTable(spark, f"{work}/enriched")
+    if table.current() is None:
+        table.publish(typed_enriched(spark, root))
+    lines = tables.json_lines(spark, root)
+    return apply_export(table, lines.where("dataset = 'review'"), lines.where("dataset = 'business'"), f"{work}/reports")
+
+
 def update_classifier(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Predicted sentiment of the new reviews' test share, after the classifier of the published rows has learned them.
 
@@ -70,6 +108,9 @@ WITH new AS (SELECT DISTINCT ON (review_id) * FROM {sq.PREPARED_WITH_IDS})
 SELECT {', '.join(schemas.INTERCHANGE_COLUMNS)} FROM {sq.TYPED_ENRICHED} WHERE review_id NOT IN (SELECT review_id FROM new)
 UNION ALL SELECT {', '.join(schemas.INTERCHANGE_COLUMNS)} FROM new"""
 
+# Over views `reviews` and `businesses` that hold the export's latest records.
+APPLY_EXPORT_SQL = publish.application_sql(f"({REFRESH_ENRICHED_SQL})")
+
 _NEW = f"""(
 SELECT DISTINCT ON (review_id) review_id, text, review_stars FROM {sq.PREPARED_WITH_IDS}
 WHERE text IS NOT NULL AND review_id NOT IN (SELECT review_id FROM enriched_rows WHERE text IS NOT NULL))"""

@@ -19,6 +19,7 @@ CASES = [
     (insights.sentiment_lexicon, insights.SENTIMENT_LEXICON_SQL),
     (insights.business_keywords, insights.BUSINESS_KEYWORDS_SQL),
     (insights.nearby_business_ratings, insights.NEARBY_BUSINESS_RATINGS_SQL),
+    (insights.related_businesses, insights.RELATED_BUSINESSES_SQL),
 ]
 
 

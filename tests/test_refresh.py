@@ -1,16 +1,20 @@
 """The published table: refreshed as a whole, and complete after a stop at any step."""
 
+import json
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators import model as nb
 from revscope.operators.incremental import GrowingClassifier
 from revscope.plans import refresh
+from revscope.schemas import BUSINESSES, REPORT_NAMES, REVIEWS
+from revscope.sources import delimited, json_lines
 from revscope.sources.versions import PublishedTable
 from tests import fixtures
-from tests.helpers import duck_rows, spark_rows
+from tests.helpers import duck_rows, norm, python_well_formed, spark_rows
 
 
 def test_refresh_matches_sql_and_repeats(spark, data_root):
@@ -68,3 +72,55 @@ def test_batches_in_any_cut_and_order_give_the_full_fit(spark, tmp_out):
     assert model.log_default == pytest.approx(full.log_default)
     counts = lambda m: {r.bucket: (r.df, [round(d, 9) for d in r.d]) for r in m.buckets.collect()}
     assert counts(model) == counts(full)
+
+
+def _export_views(root, lines):
+    """DuckDB over the published rows and the latest record of each id in (line_id, dataset, line), told apart by plain Python."""
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW enriched_rows AS SELECT * FROM read_parquet('{root}/enriched_rows.parquet')")
+    types = {"float": "FLOAT", "integer": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+    for name, dataset, schema in (("reviews", "review", REVIEWS), ("businesses", "business", BUSINESSES)):
+        latest = {}
+        for _, of, line in sorted(lines):
+            if of == dataset and line.strip() and python_well_formed(line, json_lines.FIELDS[dataset]):
+                record = json.loads(line)
+                latest[record.get(f"{dataset}_id")] = record
+        latest.pop(None, None)
+        con.execute(f"CREATE TABLE {name} ({', '.join(f'{f.name} {types.get(f.dataType.typeName(), "VARCHAR")}' for f in schema)})")
+        for record in latest.values():
+            values = [None if isinstance(record.get(f.name), dict) else record.get(f.name) for f in schema]
+            con.execute(f"INSERT INTO {name} VALUES ({', '.join('?' * len(values))})", values)
+    return con
+
+
+def test_a_stored_export_updates_everything(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        lines = duck_rows(root, "SELECT line_id, dataset, line FROM json_lines")
+        want = Counter(tuple(map(norm, r)) for r in _export_views(root, lines).execute(refresh.APPLY_EXPORT_SQL).fetchall())
+        assert Counter(spark_rows(refresh.update_from_export(spark, root))) == want, scale
+        assert Counter(spark_rows(refresh.update_from_export(spark, root))) == want, scale
+
+
+def test_export_lines_count_once_and_malformed_ones_are_kept(spark, data_root, tmp_out):
+    """Made-up export lines: repeated ids, a business that closes later, a missing id and broken JSON."""
+    root = f"{data_root}/sf0.01"
+    review = dict(business_id="b1", stars=5.0, date="2021-01-01 00:00:00")
+    business = dict(business_id="b1", name="Taco Hut", city="Reno", stars=4.5, review_count=10**6, is_open=1)
+    lines = [(1, "review", json.dumps(review | dict(review_id="new", text="old text"))), (2, "review", '{"review_id": "new", '), (3, "review", " "),
+             (4, "review", json.dumps(review | dict(review_id="new", text="fine words", stars=1.0))), (5, "review", json.dumps(review | dict(text="no id"))),
+             (6, "review", json.dumps(review | dict(review_id="gone", text="closed", business_id="b2"))), (7, "business", json.dumps(business | dict(is_open=0))),
+             (8, "business", json.dumps(business)), (9, "business", json.dumps(business | dict(business_id="b2"))),
+             (10, "business", json.dumps(business | dict(business_id="b2", is_open=0))), (11, "business", "[]")]
+    rows = spark.createDataFrame(lines, "line_id bigint, dataset string, line string")
+    table = PublishedTable(spark, f"{tmp_out}/table")
+    table.publish(refresh.typed_enriched(spark, root))
+    before = table.read().count()
+    got = refresh.apply_export(table, rows.where("dataset = 'review'"), rows.where("dataset = 'business'"), f"{tmp_out}/out")
+    want = _export_views(root, lines).execute(refresh.APPLY_EXPORT_SQL).fetchall()
+    assert Counter(spark_rows(got)) == Counter(tuple(map(norm, r)) for r in want)
+    assert table.read().count() == before + 1
+    assert table.read().where("review_id = 'new'").first().text == "fine words"
+    bad = [tuple(r) for of in ("review", "business") for r in json_lines.read_quarantined(spark, f"{tmp_out}/out/_export/{of}_lines", of).collect()]
+    assert bad == [(2, lines[1][2]), (11, "[]")]
+    assert all(delimited.read_report(spark, f"{tmp_out}/out", name).count() for name in REPORT_NAMES)
