@@ -91,20 +91,28 @@ def trie(words: DataFrame, top: int, scratch: Scratch, name: str) -> tuple[DataF
     return scratch.save(nodes, f"{name}-nodes"), paths
 
 
-#: What an edge leads to: `size` letters further on in the word, the node below it, and the word that ends there.
-_TO = "struct(at + {size} as at, e.child as node, e.ends as other, e.onward as onward)"
-#: One edit on an edge that does not match as it is, past the letters that have to be the same.
-#: An edge that matches is no place for an edit: that can be made at the first letter that differs, further down.
-_EDIT = f"""
-flatten(transform(edges, e -> if(substring(word, at + 1, length(e.label)) = e.label,
-  if(e.ends is not null and at + length(e.label) = length(word) - 1, array({_TO.format(size="length(e.label) + 1")}), array()),
-  if(left(e.label, greatest(same - at, 0)) <> substring(word, at + 1, greatest(same - at, 0)), array(),
-    transform(filter(array(-1, 0, 1), more -> (at + length(e.label) + more = length(word)
-                       or contains(e.onward, nullif(substring(word, at + length(e.label) + more + 1, 1), '')))
-                     and levenshtein(substring(word, at + 1, length(e.label) + more), e.label, 1) = 1),
-              more -> {_TO.format(size="length(e.label) + more")})))))
-"""
-_FOLLOW = f"transform(filter(edges, e -> substring(word, at + 1, length(e.label)) = e.label), e -> {_TO.format(size='length(e.label)')})"
+#: Whether the edge's letters are the next ones of the word.
+_SAME = "substring(word, at + 1, length(label)) = label"
+
+
+def _follow(reached: DataFrame) -> DataFrame:
+    """Goes down the edges that match; `to` is the place in the word."""
+    return reached.where(_SAME).withColumn("to", F.expr("at + length(label)"))
+
+
+def _edit(reached: DataFrame) -> DataFrame:
+    """Spends one edit on an edge that does not match as it is, past the letters that have to be the same.
+
+    An edge that matches is no place for an edit: that can be made at the first
+    letter that differs, further down. Only a last letter of the word may follow it.
+    """
+    tried = reached.withColumn("more", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn("to", F.expr("at + length(label) + more"))
+    leads_on = "to = length(word) and ends is not null or contains(onward, nullif(substring(word, to + 1, 1), ''))"
+    kept = "left(label, greatest(same - at, 0)) = substring(word, at + 1, greatest(same - at, 0))"
+    one_edit = "levenshtein(substring(word, at + 1, length(label) + more), label, 1) = 1"
+    return tried.where(leads_on).where(f"if({_SAME}, more = 1 and to = length(word) and ends is not null, {kept} and {one_edit})")
+
+
 _ENDED = "at = length(word) and other is not null"
 _ALIVE = "at < length(word) and contains(onward, substring(word, at + 1, 1))"
 
@@ -115,17 +123,18 @@ def _near_past_half(words: DataFrame, top: int, half: str, scratch: Scratch, nam
     after = F.transform("stops", lambda s, i: F.struct(
         s["letters"].alias("at"), s["node"].alias("node"), F.get("stops", i + 1)["letters"].alias("next")))
     states = scratch.save(paths.select("word", F.inline(after), F.expr(half).alias("same")).where("next is null or next >= same").drop("next"), f"{name}-0")
-    step, found, level = _EDIT, None, 0
+    step, found, level = _edit, None, 0
     while True:
         seen, level = Observation(), level + 1
-        moved = salted_join(states, nodes, "node", "left").select("word", F.inline(F.expr(step))).where(f"({_ENDED}) or ({_ALIVE})")
+        reached = salted_join(states, nodes, "node", "left").select(*[c for c in states.columns if c != "node"], F.inline("edges"))
+        moved = step(reached).selectExpr("word", "to as at", "child as node", "ends as other", "onward").where(f"({_ENDED}) or ({_ALIVE})")
         moved = scratch.save(moved.observe(seen, F.count_if(F.expr(_ALIVE)).alias("alive")), f"{name}-{level}")
         # Different letters may share a node's key, if very rarely, so the words themselves are compared.
         near = moved.where(_ENDED).where("levenshtein(word, other, 1) = 1").select("word", F.col("other").alias("near"))
         found = near if found is None else found.union(near)
         if not seen.get["alive"]:
             return found
-        states, step = moved.where(_ALIVE).select("word", "at", "node"), _FOLLOW
+        states, step = moved.where(_ALIVE).select("word", "at", "node"), _follow
 
 
 def near_words(words: DataFrame, least_letters: int, scratch: Scratch) -> DataFrame:
