@@ -88,7 +88,10 @@ def test_signatures_shared_by_many_come_in_blocks():
     assert sorted(i for r in rows[1:] for i in r["members"]) == list(range(size))
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("part_bytes, piece_words", [(1 << 20, 1 << 10), (60, 3)])
+def test_passages_match_brute_force(spark, monkeypatch, part_bytes, piece_words):
+    monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(decontaminate, "PIECE_WORDS", piece_words)
     draw = random.Random(5)
     text = lambda n: " ".join(draw.choice(["a", "b", "É", "c1", "D"]) + draw.choice(["", ".", "\n", "--"]) for _ in range(n))
     items = [(str(i), text(draw.choice([3, 9, 10, 11, 14]))) for i in range(12)] + [("none", None), ("none", "..."), (None, text(12))]
