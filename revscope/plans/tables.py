@@ -1,5 +1,7 @@
 """Jobs that clean, filter, join and type the stored tables."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from revscope.functions.sentiment import sentiment
 from revscope.functions.text import normalize
 from revscope.operators import interchange, prepare
 from revscope.plans import sql_fragments as sq
+from revscope.session import checkpoint_root
 from revscope.sources import tables
+from revscope.sources.buckets import BucketedReviews
 
 
 def prepared_with_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +60,23 @@ def join_businesses(spark: SparkSession, root: str) -> DataFrame:
     return j.select("review_id", "business_id", "review_stars", "business_stars", "name", "city", "is_open")
 
 
+def join_stored_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Every review attached to its business, from tables stored so that this and later joins move no reviews.
+
+    The reviews are stored in two deliveries, as they would arrive: those before 2022 with the businesses, then the rest.
+    """
+    run = uuid4().hex
+    stored = BucketedReviews(spark, f"run_{run}", f"{checkpoint_root(spark)}/buckets-{run}")
+    reviews = prepare.qualify_stars(tables.reviews(spark, root).select("review_id", "business_id", "stars", "date"), "review")
+    businesses = prepare.qualify_stars(tables.businesses(spark, root).select(
+        "business_id", "stars", "name", "city", "is_open"), "business")
+    later = F.coalesce(F.col("date") >= F.lit("2022-01-01").cast("timestamp_ntz"), F.lit(False))
+    stored.store(reviews.where(~later), businesses)
+    stored.add(reviews.where(later))
+    return stored.join(["review_id", "review_stars"], ["business_stars", "name", "city", "is_open"]).select(
+        "review_id", "business_id", "review_stars", "business_stars", "name", "city", "is_open")
+
+
 def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Each review's id, stars and star-derived sentiment."""
     r = tables.reviews(spark, root)

@@ -16,6 +16,7 @@ CASES = [
     (tables.reviews_since, tables.REVIEWS_SINCE_SQL),
     (tables.open_businesses, tables.OPEN_BUSINESSES_SQL),
     (tables.join_businesses, tables.JOIN_BUSINESSES_SQL),
+    (tables.join_stored_businesses, tables.JOIN_BUSINESSES_SQL),
     (tables.drop_empty_text, tables.DROP_EMPTY_TEXT_SQL),
     (tables.label_sentiment, tables.LABEL_SENTIMENT_SQL),
     (tables.cast_enriched, tables.CAST_ENRICHED_SQL),
