@@ -80,33 +80,38 @@ def _known(definition: str) -> tuple[WordTokenizer, WordMemo]:
     return tokenizer, WordMemo(tokenizer.encode)
 
 
+def id_type(tokenizer_path: str, end_id: int) -> str:
+    """How ids are kept between the steps: in little-endian 16 bits where all of them fit, else in 32."""
+    from tokenizers import Tokenizer
+    return "<u2" if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(id, ids) of (id, text) rows: little-endian 16-bit token ids in binary, end_id last. A null text is empty."""
+    """(id, ids) of (id, text) rows: token ids of `id_type` in binary, end_id last. A null text is empty."""
+    kind = np.dtype(id_type(tokenizer_path, end_id))
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
     def run(batches):
         tokenizer, memo = _known(definition.value)
-        if max(end_id, tokenizer.tokenizer.get_vocab_size() - 1) >= 1 << 16:
-            raise ValueError("token ids over 65535 are not supported")
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 words = tokenizer.words(part)
                 ids, bounds = memo(part.data, words, word_hashes(GAPS[part.data], words))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u2")
+                ids = np.insert(ids, bounds[1:], end_id).astype(kind)
                 bounds = bounds + np.arange(len(bounds))
                 binary = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 2), pa.py_buffer(ids)])
+                    pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * kind.itemsize), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(part.first, len(bounds) - 1), binary.cast(pa.binary())], ["id", "ids"])
 
     return docs.mapInArrow(run, docs.select("id").schema.add("ids", "binary"))
 
 
-def _id_slices(column: pa.Array):
+def _id_slices(column: pa.Array, kind: str):
     """(first row, ids, bounds) for some rows of a column of binary ids at a time."""
     column = column.cast(pa.large_binary())
-    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 2
-    values = np.frombuffer(column.buffers()[2] or b"", "<u2", int(ends[-1]))
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    values = np.frombuffer(column.buffers()[2] or b"", kind, int(ends[-1]))
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + IDS_AT_ONCE, "right")) - 1)
@@ -114,12 +119,12 @@ def _id_slices(column: pa.Array):
         at = to
 
 
-def count_ids(tokens: DataFrame) -> rans.Frequencies:
+def count_ids(tokens: DataFrame, kind: str) -> rans.Frequencies:
     """The frequency table of all ids. Only one count for each id of the vocabulary reaches the driver."""
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for _, ids, _ in _id_slices(batch.column("ids")):
+            for _, ids, _ in _id_slices(batch.column("ids"), kind):
                 more = np.bincount(ids, minlength=len(total))
                 more[:len(total)] += total
                 total = more
@@ -143,14 +148,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     tokenize(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(scratch.path("tokens"))
     tokens = spark.read.parquet(scratch.path("tokens"))
-    counted = count_ids(tokens)
+    kind = id_type(tokenizer_path, end_id)
+    counted = count_ids(tokens, kind)
     table = spark.sparkContext.broadcast(counted)
     spark.createDataFrame(zip(counted.ids.tolist(), counted.scaled.tolist()), "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def run(batches):
         before = 0
         for batch in batches:
-            for first, ids, bounds in _id_slices(batch.column("ids")):
+            for first, ids, bounds in _id_slices(batch.column("ids"), kind):
                 sizes = np.diff(bounds)
                 coded = rans.encode(ids, bounds, table.value)
                 raw = ids.astype("<u4").tobytes()
@@ -163,9 +169,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     ["part", "before", "id", "n_tokens", "checks", "blocks"])
                 before += int(bounds[-1])
 
-    kind = docs.schema["id"].dataType.simpleString()
+    key = docs.schema["id"].dataType.simpleString()
     (tokens.repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
-     .mapInArrow(run, f"part int, before long, id {kind}, n_tokens long, checks array<long>, blocks array<binary>")
+     .mapInArrow(run, f"part int, before long, id {key}, n_tokens long, checks array<long>, blocks array<binary>")
      .write.option("compression", "none").parquet(f"{path}/documents"))
 
 

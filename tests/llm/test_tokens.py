@@ -1,7 +1,9 @@
 """Token ids and files, conversations and shards: exact round trips of made-up rows."""
 
+import json
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -30,12 +32,18 @@ def test_pieces_are_those_of_the_library(spark):
         assert list(r.ids) == ids and r.text == (library.decode(ids) if ids else "")
 
 
-def test_token_files_hold_every_document_in_order(spark, tmp_out):
+@pytest.mark.parametrize("moved", [0, 100_000])
+def test_token_files_hold_every_document_in_order(spark, tmp_out, moved):
+    """Also with ids over 65535: here most of the vocabulary gets other, higher ids."""
     from tokenizers import Tokenizer
-    library = Tokenizer.from_file(WORDS)
+    definition = json.loads(Path(WORDS).read_text())
+    definition["model"]["vocab"] = {word: i + moved * (i > 1000) for word, i in definition["model"]["vocab"].items()}
+    tokenizer = Path(tmp_out, "tokenizer.json")
+    tokenizer.write_text(json.dumps(definition))
+    library = Tokenizer.from_file(str(tokenizer))
     texts = _texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
-    token_files.write_token_files(docs, f"{tmp_out}/files", WORDS, end_id=2)
+    token_files.write_token_files(docs, f"{tmp_out}/files", str(tokenizer), end_id=2)
     at = 0
     for r in token_files.read_token_files(spark, f"{tmp_out}/files").orderBy("id").collect():
         ids = library.encode(texts[r.id] or "", add_special_tokens=False).ids + [2]
