@@ -7,9 +7,13 @@ runs with an available-now trigger: it processes everything that has
 arrived, records its progress in its checkpoint and stops; run again, it
 resumes from the saved progress and adds only what arrived since. Nothing is
 dropped for lateness: a review arriving long after its date is judged by its
-date.
+date. A file counts as read for good, so one that is written anew under the same
+name is an error; it takes a new checkpoint and table to read everything again.
 """
 
+from itertools import count
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +41,44 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES) -> DataFrame:
-    """A Parquet file or folder as a stream of its files, oldest first."""
+def replaced_files(spark: SparkSession, path: str, checkpoint: str) -> int:
+    """How many of the files that a checkpoint lists as read were written anew since."""
+    try:
+        log = spark.read.text(f"{checkpoint}/sources/*/*").where("value like '{%'")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    # The log has encoded paths, where a plus sign stands for itself.
+    place = lambda name: F.regexp_replace(name, "^file:/+", "file:/")
+    read = log.select(F.from_json("value", "path string, timestamp long").alias("file")).select(
+        place(F.url_decode(F.replace("file.path", F.lit("+"), F.lit("%2B")))).alias("file"), "file.timestamp")
+    now = spark.read.format("binaryFile").load(as_glob(path)).select(
+        place("path").alias("file"), F.unix_millis("modificationTime").alias("changed"))
+    return read.join(now, "file").where("changed <> timestamp").count()
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES, checkpoint: str = None) -> DataFrame:
+    """A Parquet file or folder as a stream of its files, oldest first.
+
+    With the checkpoint of a query that read from it before, a replaced file is an error.
+    """
+    replaced = replaced_files(spark, path, checkpoint) if checkpoint else 0
+    if replaced:
+        raise ValueError(f"{replaced} files under {path} were written anew after they were read; start with a new checkpoint and table")
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("latestFirst", "false").parquet(as_glob(path)))
 
 
-def _dirs(spark, job, root):
-    base = job_dir(spark, job, root)
+def _base(spark, job, root, name, *inputs):
+    """A job's folder for its checkpoint and results: the same one again until a file that it has read is replaced."""
+    base = job_dir(spark, job, root, *inputs)
+    return next(f"{base}/{turn}" for turn in count()
+                if not replaced_files(spark, tables.table_path(root, name), f"{base}/{turn}/checkpoint"))
+
+
+def _dirs(spark, job, root, name="reviews"):
+    base = _base(spark, job, root, name)
     return f"{base}/checkpoint", f"{base}/table"
 
 
@@ -53,7 +87,7 @@ def _dirs(spark, job, root):
 
 def ingest_review_lines_stream(spark: SparkSession, lines_path: str, table: str, checkpoint: str, max_files: int = MAX_FILES):
     """Parse arriving review export lines once; typed rows and malformed lines go to the two parts of one table."""
-    src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files)
+    src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files, checkpoint)
     src = src.where(F.col("dataset") == "review")
 
     def handle(batch: DataFrame, batch_id: int):
@@ -64,7 +98,7 @@ def ingest_review_lines_stream(spark: SparkSession, lines_path: str, table: str,
 
 def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed review rows of every well-formed arrived line, each exactly once."""
-    ckpt, table = _dirs(spark, "stream_ingest_review_lines", root)
+    ckpt, table = _dirs(spark, "stream_ingest_review_lines", root, "json_lines")
     ingest_review_lines_stream(spark, tables.table_path(root, "json_lines"), table, ckpt)
     return jl.read_typed(spark, table, "review")
 
@@ -77,7 +111,7 @@ def score_review_lines_stream(spark: SparkSession, lines_path: str, model_path:
     lines, and its reviews are scored from there into `table`. A batch that is
     run again after a stop replaces both of its folders.
     """
-    src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files)
+    src = read_stream(spark, lines_path, "line_id bigint, dataset string, line string", max_files, checkpoint)
     model = nb.SentimentModel.load(spark, model_path)
 
     def handle(batch: DataFrame, batch_id: int):
@@ -92,7 +126,7 @@ def score_review_lines_stream(spark: SparkSession, lines_path: str, model_path:
 def stream_score_review_lines(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of every well-formed arrived review line with text, by a classifier fitted once and saved."""
     model_path = fit_and_save(spark, root)
-    base = job_dir(spark, "stream_score_review_lines", root, model_path)
+    base = _base(spark, "stream_score_review_lines", root, "json_lines", model_path)
     score_review_lines_stream(spark, tables.table_path(root, "json_lines"), model_path, f"{base}/table", f"{base}/lines",
                               f"{base}/checkpoint")
     return sinks.read_appended(spark, f"{base}/table")
@@ -108,7 +142,7 @@ def prepare_stream(spark: SparkSession, reviews_path: str, businesses: DataFrame
     classifier instead (loaded once, not refitted), and (review_id,
     predicted) is appended.
     """
-    src = read_stream(spark, reviews_path, schemas.REVIEWS, max_files)
+    src = read_stream(spark, reviews_path, schemas.REVIEWS, max_files, checkpoint)
     model = nb.SentimentModel.load(spark, model_path) if model_path else None
 
     def handle(batch: DataFrame, batch_id: int):
@@ -131,7 +165,7 @@ def stream_prepare_enriched(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of every arrived prepared review, by a classifier fitted once and saved."""
     model_path = fit_and_save(spark, root)
-    base = job_dir(spark, "stream_score_reviews", root, model_path)
+    base = _base(spark, "stream_score_reviews", root, "reviews", model_path)
     ckpt, table = f"{base}/checkpoint", f"{base}/table"
     prepare_stream(spark, tables.table_path(root, "reviews"), tables.businesses(spark, root), table,
                    ckpt, model_path=model_path)
@@ -162,7 +196,7 @@ def prepared_counts_stream(spark: SparkSession, reviews_path: str, businesses: D
         prepared = prep.prepare_enriched(batch, businesses)
         sinks.write_batch(prepared.groupBy(key).agg(measure.alias("n")), table, batch_id)
 
-    return sinks.run(read_stream(spark, reviews_path, schemas.REVIEWS, max_files), handle, checkpoint)
+    return sinks.run(read_stream(spark, reviews_path, schemas.REVIEWS, max_files, checkpoint), handle, checkpoint)
 
 
 def _prepared_counts(spark, root, job, key, measure, name) -> DataFrame:
@@ -192,7 +226,7 @@ def business_ratings_stream(spark: SparkSession, reviews_path: str, businesses:
     its own batch nor in any later one, however late. It grows with the reviews:
     for very many, choose Spark's RocksDB state store, which keeps it on disk.
     """
-    src = prep.drop_empty_text(prep.reviews_since(read_stream(spark, reviews_path, schemas.REVIEWS, max_files)))
+    src = prep.drop_empty_text(prep.reviews_since(read_stream(spark, reviews_path, schemas.REVIEWS, max_files, checkpoint)))
     rated = src.where(F.col("stars").isNotNull() & ~F.isnan("stars") & F.col("business_id").isNotNull())
     new = rated.select("review_id", "business_id", "stars", "date").dropDuplicates(["review_id"])
     open_ = prep.open_businesses(businesses).select("business_id", "name").dropDuplicates(["business_id"])
@@ -232,7 +266,7 @@ def stream_monthly_review_counts(spark: SparkSession, root: str) -> DataFrame:
     late review is ever dropped.
     """
     ckpt, table = _dirs(spark, "stream_monthly_review_counts", root)
-    src = read_stream(spark, tables.table_path(root, "reviews"), schemas.REVIEWS)
+    src = read_stream(spark, tables.table_path(root, "reviews"), schemas.REVIEWS, checkpoint=ckpt)
     months = src.where(F.col("date").isNotNull()).select(month_start("date").alias("month_start"))
     counts_stream(months, ["month_start"], table, ckpt)
     cur = sinks.read_latest(spark, table, ["month_start"])

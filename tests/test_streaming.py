@@ -1,7 +1,11 @@
 """Streaming jobs: every arrived row once, across batches and restarts."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from revscope import schemas
@@ -44,6 +48,25 @@ def test_prepare_stream_resumes_without_loss_or_repeats(spark, tmp_out):
     assert _sorted(got.select(*want.columns).collect()) == _sorted(want.collect())
 
 
+def test_replaced_files_are_an_error_or_start_the_job_afresh(spark, tmp_out):
+    path = Path(tmp_out, "a b+c", "reviews.parquet")
+    path.parent.mkdir()
+    write = lambda n: pq.write_table(fixtures.reviews(spark).limit(n).toArrow(), path)
+    count = lambda: sum(r.reviews for r in jobs.stream_monthly_review_counts(spark, str(path.parent)).collect())
+    read = lambda: jobs.read_stream(spark, str(path), schemas.REVIEWS, checkpoint=f"{tmp_out}/ckpt")
+    ignore = lambda batch, batch_id: None
+    write(3)
+    first = count()
+    sinks.run(read(), ignore, f"{tmp_out}/ckpt")
+    sinks.run(read(), ignore, f"{tmp_out}/ckpt")
+    assert count() == first
+    write(6)
+    os.utime(path, (2e9, 2e9))
+    assert count() > first
+    with pytest.raises(ValueError, match="written anew"):
+        read()
+
+
 def test_batch_replay_overwrites_its_own_folder(spark, tmp_out):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     sinks.write_batch(df, f"{tmp_out}/t", 3)
