@@ -13,6 +13,10 @@ there leads on. But of two words one edit apart, the first or the last half is
 the same. So the search is done in a trie of the words and in one of the
 reversed words, and each time only looks for edits past the first half. Words
 then start on their own path, at or above that half.
+
+The tables joined here hold as many rows as there are words or more, but their
+files are small. All joins are therefore merge joins: judged by its files, a
+table would be gathered by Spark's driver and sent to every task.
 """
 
 from __future__ import annotations
@@ -76,17 +80,17 @@ def trie(words: DataFrame, top: int, scratch: Scratch, name: str) -> tuple[DataF
     parting = (prefixes.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.min("letters").alias("letters"))
                .where((F.col("low") < F.col("high")) | (F.col("letters") == top)).select("node"))
     # Only the keys of words and nodes are moved here; the letters come from the words themselves.
-    stops = (prefixes.where("next <> ''").join(parting, "node", "left_semi").groupBy("key")
+    stops = (prefixes.where("next <> ''").join(parting.hint("merge"), "node", "left_semi").groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("letters", "node"))).alias("stops")))
     own = F.struct(F.length("word").alias("letters"), F.col("key").alias("node"))
     keyed = words.select("word").mapInArrow(_keys, "word string, key long")
-    paths = scratch.save(keyed.join(stops, "key").select("word", F.concat("stops", F.array(own)).alias("stops")), f"{name}-paths")
+    paths = scratch.save(keyed.join(stops.hint("merge"), "key").select("word", F.concat("stops", F.array(own)).alias("stops")), f"{name}-paths")
     edges = F.zip_with(F.slice("stops", 1, F.size("stops") - 1), F.slice("stops", 2, F.size("stops")), lambda a, b: F.struct(
         a["node"].alias("node"), F.substring(F.col("word"), a["letters"] + 1, b["letters"] - a["letters"]).alias("label"),
         b["node"].alias("child"), F.when(b["letters"] == F.length("word"), F.col("word")).alias("ends")))
     edge = scratch.save(paths.select(F.inline(edges)).groupBy("node", "label", "child").agg(F.max("ends").alias("ends")), f"{name}-edges")
     onward = edge.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.substring("label", 1, 1)), "").alias("onward"))
-    nodes = edge.join(onward, "child", "left").groupBy("node").agg(
+    nodes = edge.join(onward.hint("merge"), "child", "left").groupBy("node").agg(
         F.collect_list(F.struct("label", "child", F.coalesce("onward", F.lit("")).alias("onward"), "ends")).alias("edges"))
     return scratch.save(nodes, f"{name}-nodes"), paths
 
@@ -126,7 +130,7 @@ def _near_past_half(words: DataFrame, top: int, half: str, scratch: Scratch, nam
     step, found, level = _edit, None, 0
     while True:
         seen, level = Observation(), level + 1
-        reached = salted_join(states, nodes, "node", "left").select(*[c for c in states.columns if c != "node"], F.inline("edges"))
+        reached = salted_join(states, nodes, "node", "left", merge=True).select(*[c for c in states.columns if c != "node"], F.inline("edges"))
         moved = step(reached).selectExpr("word", "to as at", "child as node", "ends as other", "onward").where(f"({_ENDED}) or ({_ALIVE})")
         moved = scratch.save(moved.observe(seen, F.count_if(F.expr(_ALIVE)).alias("alive")), f"{name}-{level}")
         # Different letters may share a node's key, if very rarely, so the words themselves are compared.
@@ -161,13 +165,13 @@ def spelling_forms(occurrences: DataFrame, word_column: str = "word", least_lett
     word = F.col(word_column)
     counts = scratch.save(occurrences.where(F.length(word) >= least_letters).groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
                           .where(F.col("n") >= least_count), "words")
-    pairs = near_words(counts, least_letters, scratch).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_words(counts, least_letters, scratch).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     larger = -F.col("best.n") >= F.col("n") * factor
-    forms = scratch.save(counts.join(best, "word", "left").select(
+    forms = scratch.save(counts.join(best.hint("merge"), "word", "left").select(
         "word", F.when(larger, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(larger, -F.col("best.n")).alias("form_n")), "forms")
-    return forms.join(_roots(forms, scratch), "word", "left").select(
+    return forms.join(_roots(forms, scratch).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -177,7 +181,7 @@ def _roots(forms: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
         seen = Observation()
-        steps = scratch.save(steps.join(onward, "root", "left").observe(seen, F.count("next").alias("moved"))
+        steps = scratch.save(steps.join(onward.hint("merge"), "root", "left").observe(seen, F.count("next").alias("moved"))
                              .select("word", F.coalesce("next", "root").alias("root")), f"roots-{turn}")
         if not seen.get["moved"]:
             return steps

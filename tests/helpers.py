@@ -7,6 +7,7 @@ import struct
 import unicodedata
 
 import duckdb
+from pyspark.sql.readwriter import DataFrameWriter
 
 
 def rows(df, *cols):
@@ -112,3 +113,19 @@ def duck_rows(root: str, sql: str):
 
 def spark_rows(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
+
+
+def plans_written(monkeypatch) -> list:
+    """A list that gets the physical plan of every table written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        plans.append(plan(self._df))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from revscope.llm import spelling
+from tests.helpers import plan, plans_written
 
 
 def near(a, b):
@@ -53,3 +54,12 @@ def test_empty_table_and_no_neighbours(spark):
 def test_letter_runs(spark):
     rows = spark.createDataFrame([("Été ÉCOLE-x1y a×b÷c",), (None,)], "text string")
     assert [r[0] for r in rows.select(spelling.letter_runs("text")).collect()] == [["Été", "École", "x", "y", "a×b÷c"], None]
+
+
+def test_no_table_is_gathered_on_the_driver(spark, monkeypatch):
+    """Small files may hold many rows, so even these few words are not broadcast."""
+    plans = plans_written(monkeypatch)
+    forms = spelling.spelling_forms(spark.createDataFrame([("spelling",)] * 20 + [("speling",)] * 2, "word string"))
+    joins = "\n".join([*plans, plan(forms)])
+    assert "SortMergeJoin" in joins and "Broadcast" not in joins
+    assert {tuple(r)[:3] for r in forms.collect()} == {("spelling", None, "spelling"), ("speling", "spelling", "spelling")}
