@@ -13,7 +13,7 @@ from revscope.operators.attributes import attribute_ratings, literal_entries
 from revscope.operators.related import related_businesses
 from revscope.plans import insights
 from tests import fixtures
-from tests.helpers import duck_rows
+from tests.helpers import duck_rows, plan, plans_written
 
 
 def _related(likes, k):
@@ -74,6 +74,14 @@ def test_adjusted_ratings_solve_the_whole_system(spark, tmp_out):
     assert adjusted_ratings(spark.createDataFrame([], schema), tmp_out).collect() == []
 
 
+def test_adjusted_ratings_gather_no_table_on_the_driver(spark, tmp_out, monkeypatch):
+    plans = plans_written(monkeypatch)
+    rows = [("u1", "b1", "x", 1.0), ("u1", "b2", "x", 2.0), ("u2", "b2", "x", 5.0)]
+    found = adjusted_ratings(spark.createDataFrame(rows, "user_id string, business_id string, name string, stars float"), tmp_out)
+    joins = "\n".join([*plans, plan(found)])
+    assert "SortMergeJoin" in joins and "Broadcast" not in joins
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_adjusted_ratings_of_stored_reviews(spark, data_root, scale):
     rows = duck_rows(f"{data_root}/{scale}", f"""
