@@ -2,7 +2,8 @@
 
 A word starts as its characters. An agenda holds the neighbouring pairs that
 form a piece of the vocabulary, the best score first and the leftmost among
-equals. Each step merges the first pair and enters the pairs that arise.
+equals. Each step merges the first pair and enters the pairs that arise. In a
+long word the agenda is a heap; in a short one a plain list is faster.
 Characters outside the vocabulary become their UTF-8 bytes' pieces.
 
 No piece of such a vocabulary goes on from one word into the next, so each
@@ -25,6 +26,9 @@ from revscope.llm.text_bytes import find_words, id_and, spread, text_slices, wor
 from revscope.llm.word_memo import WordMemo
 
 SPACE = "▁"
+#: Words of so many characters at most have a list as their agenda.
+SHORT = 48
+NEVER = float("inf")
 PROBE = "  Two  words,\nthen \n\n a 漢́ \U0001f600 line.  "
 
 
@@ -46,6 +50,22 @@ class PieceVocabulary:
 
     def merge(self, word: str) -> list[str]:
         """The pieces of one word, whose spaces are written as in the vocabulary."""
+        return self._merge_short(word) if len(word) <= SHORT else self._merge_long(word)
+
+    def _merge_short(self, word: str) -> list[str]:
+        parts, rank = list(word), self.ranks.get
+        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], NEVER)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
         parts, ranks = list(word), self.ranks
         size = len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -132,13 +152,17 @@ class PieceTexts:
         import sentencepiece
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.library.get_piece_size())
-        #: Byte pieces may form no character, and others have texts of their own: the library decodes documents with them.
-        self.plain = np.array([not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)) for i in ids])
-        texts = [self.library.id_to_piece(i).replace(SPACE, " ").encode() if plain else b"" for i, plain in zip(ids, self.plain.tolist())]
+        pieces = [self.library.id_to_piece(i) for i in ids]
+        self.byte = np.array([self.library.is_byte(i) for i in ids])
+        #: Other pieces have texts of their own, and a space given as a byte is never dropped: the library decodes documents with them.
+        self.plain = np.array([not (self.library.is_control(i) or self.library.is_unknown(i) or byte and p in ("<0x00>", "<0x20>"))
+                               for i, p, byte in zip(ids, pieces, self.byte.tolist())])
+        texts = [b"" if not plain else bytes([int(p[1:-1], 16)]) if byte else p.replace(SPACE, " ").encode()
+                 for p, plain, byte in zip(pieces, self.plain.tolist(), self.byte.tolist())]
         self.sizes = np.array([len(t) for t in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(texts), np.uint8)
-        probe = self.library.encode(PROBE.split("漢")[0])
+        probe = self.library.encode(PROBE)
         if self.decode(pa.array([probe], pa.list_(pa.int32()))).to_pylist() != [self.library.decode(probe)]:
             self.plain[:] = False
 
@@ -154,13 +178,18 @@ class PieceTexts:
         leading = ends[filled][data[ends[filled]] == 32]
         ends = ends - np.searchsorted(leading, ends)
         texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(ends), pa.py_buffer(np.delete(data, leading))).cast(pa.string())
-        odd = np.unique(np.searchsorted(bounds, np.flatnonzero(~self.plain[ids]), "right") - 1)
-        if not len(odd):
+        odd = ~self.plain[ids]
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # some bytes form no character
+            odd |= self.byte[ids]
+        rows = np.unique(np.searchsorted(bounds, np.flatnonzero(odd), "right") - 1)
+        if not len(rows):
             return texts
-        texts = texts.to_pylist()
-        for row in odd.tolist():
-            texts[row] = self.library.decode(column[row].as_py())
-        return pa.array(texts, pa.string())
+        texts = texts.cast(pa.binary()).to_pylist()
+        for row in rows.tolist():
+            texts[row] = self.library.decode(column[row].as_py()).encode()
+        return pa.array(texts, pa.binary()).cast(pa.string())
 
 
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,29 @@ def test_pieces_are_those_of_the_library(spark):
         assert list(r.ids) == ids and r.text == (library.decode(ids) if ids else "")
 
 
+def test_any_ids_decode_as_in_the_library():
+    """Also bytes that form no character, and ids that no text gives."""
+    texts = sentencepiece_bpe.PieceTexts(Path(PIECES).read_bytes())
+    library, draw = texts.library, random.Random(5)
+    bytes_of = [i for i in range(library.get_piece_size()) if library.is_byte(i)]
+    some = [*(bytes_of[b] for b in b" \0\n" + "é漢\U0001F600▁\uFFFD".encode()), 0, 1, 2, *library.encode(" the two  words")]
+    rows = [draw.choices(draw.choice([some, some[-5:], bytes_of]), k=draw.randrange(7)) for _ in range(3000)]
+    rows += [[bytes_of[b] for b in "é漢\U0001F600".encode()], [bytes_of[32], *library.encode("a")], []]
+    for start in (*range(0, len(rows), 5), 0):
+        part = rows[start:start + 5] if start else rows
+        assert texts.decode(pa.array(part, pa.list_(pa.int32()))).to_pylist() == [library.decode(r) if r else "" for r in part]
+
+
+def test_bytes_that_form_characters_are_copied(monkeypatch):
+    """Nearly every text has a line break or a rare character, so whole texts must not go to the library for them."""
+    texts = sentencepiece_bpe.PieceTexts(Path(PIECES).read_bytes())
+    rows = ["one\ntwo 漢\U0001F600", "\U0001F600"]
+    ids = pa.array(texts.library.encode(rows), pa.list_(pa.int32()))
+    assert texts.byte[ids.flatten().to_numpy()].any()
+    monkeypatch.setattr(texts, "library", None)
+    assert texts.decode(ids).to_pylist() == rows
+
+
 @pytest.mark.parametrize("moved", [0, 100_000])
 def test_token_files_hold_every_document_in_order(spark, tmp_out, moved):
     """Also with ids over 65535: here most of the vocabulary gets other, higher ids."""
