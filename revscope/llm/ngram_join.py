@@ -18,8 +18,10 @@ passage shared by many documents does not make them candidates.
 
 Equal sets form one class beforehand. Small groups of candidates are compared
 as pairs, large ones inside a task, and a signature held by more than BLOCK
-classes as pairs of blocks. Pairs first meet as bit sketches, which differ in at
+classes as pairs of blocks. All first meet as bit sketches, which differ in at
 most as many places as the sets do; what passes is compared on the whole sets.
+A class is in as many large groups as it shares signatures, so only the parts
+that sketches leave of them, each once, get whole sets.
 """
 
 from __future__ import annotations
@@ -246,6 +248,46 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield blocks(sig, ids, passed)
 
 
+def _reached(linked: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(seed, row, rows first reached from it) for a table of links; each connected part has one seed, its first row."""
+    free = np.ones(len(linked), bool)
+    for seed in range(len(linked)):
+        queue = [seed] if free[seed] else []
+        free[seed] = False
+        while queue:
+            at = queue.pop()
+            near = np.flatnonzero(linked[at] & free)
+            free[near] = False
+            queue.extend(near.tolist())
+            yield seed, at, near
+
+
+def _similar_parts(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The parts of one group that sketches leave connected: no link leads from one part to another."""
+    def part(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids, sizes = group.column("id").to_numpy(), group.column("n").to_numpy()
+        sketch = group.column("sketch").combine_chunks()
+        sketch = sketch.chunk(0) if isinstance(sketch, pa.ChunkedArray) else sketch
+        words, bounds = sketch.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sketch.value_lengths().to_numpy())])
+        width = int(np.diff(bounds).min())
+        folded = np.stack([np.bitwise_xor.reduce(words[a:b].reshape(-1, width), 0) for a, b in zip(bounds, bounds[1:])])
+        both = np.zeros((len(ids), len(ids)), np.float32)
+        for low in range(0, width, 32):
+            has = np.unpackbits(np.ascontiguousarray(folded[:, low:low + 32]).view(np.uint8), axis=1).astype(np.float32)
+            both += has @ has.T
+        ones = np.diag(both)
+        differ = (ones[:, None] + ones - 2 * both).astype(np.int64)
+        linked = ((differ * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent))
+                  & (np.minimum(sizes[:, None], sizes) * 100 >= np.maximum(sizes[:, None], sizes) * percent))
+        parts = {}
+        for seed, _, near in _reached(linked):
+            parts.setdefault(seed, [seed]).extend(near.tolist())
+        members = [np.sort(ids[rows]) for rows in parts.values() if len(rows) > 1]
+        return pa.table({"members": pa.array(members, pa.list_(pa.int64()))})
+    return part
+
+
 def _links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links that join up the classes of one group as all its links would, from their whole sets."""
     def link(group: pa.Table) -> pa.Table:
@@ -266,17 +308,10 @@ def _links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
             has[of[a:b], column[a:b] - low] = 1
             both += has @ has.T
         linked = 100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes - both.astype(np.int64))
-        free, a, b = np.ones(len(ids), bool), [], []
-        for seed in range(len(ids)):
-            queue = [seed] if free[seed] else []
-            free[seed] = False
-            while queue:
-                at = queue.pop()
-                near = np.flatnonzero(linked[at] & free)
-                free[near] = False
-                queue.extend(near.tolist())
-                a.extend([ids[at]] * len(near))
-                b.extend(ids[near])
+        a, b = [], []
+        for _, at, near in _reached(linked):
+            a.extend([ids[at]] * len(near))
+            b.extend(ids[near])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return link
 
@@ -332,20 +367,25 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .mapInArrow(_shared, "signature long, members array<long>").distinct(), "shared")
 
     alone = shared.where("signature is null").select("members")
+    left, right = (shared.where("signature is not null").select("signature", F.col("members").alias(m)) for m in "xy")
+    large = (alone.where(F.size("members") > PAIRS_UP_TO)
+             .union(left.join(right, "signature").where("x < y").select(F.array_union("x", "y")))
+             .select(F.xxhash64("members").alias("group"), F.explode("members").alias("id")))
+    outline = described.where("class is not null").select("class", "n_shingles", "sketch").dropDuplicates(["class"])
+    parts = (large.join(outline.toDF("id", "n", "sketch"), "id")
+             .groupBy("group").applyInArrow(_similar_parts(percent), "members array<long>").distinct())
+    groups = scratch.save(parts.select(F.xxhash64("members").alias("group"), F.array_min("members").alias("least"),
+                                       F.explode("members").alias("id")), "groups")
+    # Of a large group, only the pairs with its least class are listed.
     pairs = (alone.where(F.size("members") <= PAIRS_UP_TO)
              .select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
-             .where("a < b").distinct())
+             .union(groups.select("least", "id")).where("a < b").distinct())
     paired = scratch.save(pairs, "paired")
     classes = described.where("class is not null").groupBy("class").agg(
         F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
-    outline = described.select("class", "n_shingles", "sketch").dropDuplicates(["class"])
     pairs = (paired.join(outline.toDF("a", "n", "x"), "a").join(outline.toDF("b", "m", "y"), "b")
              .where(_may_be_similar(percent)).select("a", "b"))
-    left, right = (shared.where("signature is not null").select("signature", F.col("members").alias(m)) for m in "xy")
-    groups = (alone.where(F.size("members") > PAIRS_UP_TO)
-              .union(left.join(right, "signature").where("x < y").select(F.array_union("x", "y")))
-              .select(F.xxhash64("members").alias("group"), F.explode("members").alias("id")))
-    pairs, groups = scratch.save(pairs, "pairs"), scratch.save(groups, "groups")
+    pairs = scratch.save(pairs, "pairs")
     scratch.drop("shared", "paired")
 
     marks = spark.sparkContext.broadcast(marked(pairs.select("a").union(pairs.select("b")).union(groups.select("id"))))
@@ -373,15 +413,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent).select("a", "b"))
 
     # Whole sets are long, and in a group of near copies nearly all pairs are linked. So each class
-    # is first compared with one partner; after that only pairs that are still apart are.
-    within = scratch.save(groups.join(sets, "id").groupBy("group").applyInArrow(_links_within(percent), "a long, b long"), "within")
-    scratch.drop("groups")
-    links = scratch.save(similar(pairs.groupBy("b").agg(F.min("a").alias("a"))).union(within), "first-links")
+    # is first compared with one partner; after that only pairs and groups that are still apart are.
+    links = scratch.save(similar(pairs.groupBy("b").agg(F.min("a").alias("a"))), "first-links")
     joined = components(links, Scratch(spark, "ngram-links"))
     root_of = [joined.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
     apart = pairs.join(root_of[0], "a", "left").join(root_of[1], "b", "left").where(
         F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = components(links.union(similar(apart)), scratch)
+    root = F.coalesce("root", "id")
+    split = (groups.join(joined.withColumnRenamed("node", "id"), "id", "left").groupBy("group")
+             .agg(F.min(root).alias("low"), F.max(root).alias("high")).where("low < high").select("group"))
+    within = (groups.join(split, "group").select("group", "id").join(sets, "id")
+              .groupBy("group").applyInArrow(_links_within(percent), "a long, b long"))
+    roots = components(links.union(similar(apart)).union(within), scratch)
 
     classes = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     linked = classes.where("root is not null")

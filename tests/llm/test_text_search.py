@@ -54,6 +54,21 @@ def test_groups_match_brute_force(spark, monkeypatch, percent, pairs_up_to, seed
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_part_a_group_without_losing_links():
+    """Sets that only share a passage go apart, so their whole sets are not moved for every signature of the passage."""
+    import pyarrow as pa
+    draw = np.random.default_rng(6)
+    passage, sets = draw.integers(0, 2**63, 40), []
+    for size in (180, 230, 300):
+        first = np.concatenate([passage, draw.integers(0, 2**63, size)])
+        sets += [first, np.concatenate([first[10:], draw.integers(0, 2**63, 10)])]
+    sets += [np.concatenate([passage, draw.integers(0, 2**63, 250)]) for _ in range(60)]
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    group = pa.table({"id": pa.array(range(len(sets))), "n": pa.array(np.diff(bounds)),
+                      "sketch": ngram_join.sketches(np.concatenate(sets).astype(np.uint64), bounds)})
+    assert ngram_join._similar_parts(80)(group).column("members").to_pylist() == [[0, 1], [2, 3], [4, 5]]
+
+
 def test_groups_of_too_different_sets_are_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string"), percent=50)
