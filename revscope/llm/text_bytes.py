@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\v\f\r"
+#: By number: a mask of so many bytes at the start of eight.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def id_and(docs: DataFrame, others: str) -> StructType:
@@ -107,6 +109,21 @@ def word_hashes(folded: np.ndarray, words: Words) -> np.ndarray:
     return mix(np.add.reduceat(codes, words.starts - first))
 
 
+def word_keys(data: np.ndarray, words: Words) -> np.ndarray:
+    """A 64-bit hash of each word's bytes for looking words up: eight bytes at a time, so much faster than word_hashes."""
+    if not len(words.starts):
+        return np.zeros(0, np.uint64)
+    sizes = words.ends - words.starts
+    count = (sizes + 7) // 8
+    first = np.cumsum(count) - count
+    place = np.arange(int(count.sum())) - np.repeat(first, count)
+    at = np.repeat(words.starts, count) + 8 * place
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    codes = np.ndarray(len(data), "<u8", padded, strides=(1,))[at] & FIRST_BYTES[np.minimum(np.repeat(words.ends, count) - at, 8)]
+    codes = mix(codes + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+    return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of size neighbouring values, by where the run starts."""
     count = max(0, len(hashes) - size + 1)

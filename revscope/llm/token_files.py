@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from revscope.llm import rans
 from revscope.llm.scratch import Scratch
-from revscope.llm.text_bytes import SPACES, find_words, text_slices, word_hashes
+from revscope.llm.text_bytes import SPACES, find_words, text_slices, word_keys
 from revscope.llm.word_memo import WordMemo
 
 IDS_AT_ONCE = 2 << 20
-BREAK = "\x01"
+WORDS_AT_ONCE = 1000
 PROBE = "It's <b>the</b> end... of 3 words,one|two <|endoftext|>(Été)  and\tmore"
 #: ASCII letters 1, other ASCII signs 2; joined to their neighbours 0: white space, non-ASCII, ' and |.
 KINDS = np.array([0 if chr(b) in "'|" or chr(b).isspace() or b > 127 else 1 if chr(b).isalpha() else 2 for b in range(256)], np.uint8)
@@ -38,13 +38,20 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = self._ids([BREAK])[0]
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: By id: whether it ends a word. None does where some words may have no such id.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        if (suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet())
+                and not any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())):
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         whole = self._ids([PROBE])[0]
         part = next(text_slices(pa.array([PROBE])))
         words = self.words(part)
         split = self.encode([PROBE.encode()[a:b].decode() for a, b in zip(words.starts, words.ends)])
-        if len(self.end) != 1 or [i for ids in split for i in ids] != whole:
+        if [i for ids in split for i in ids] != whole:
             raise ValueError("the tokenizer does not encode words apart from each other")
 
     @staticmethod
@@ -58,17 +65,19 @@ class WordTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word. Many go in one text, with a control character as a word between them."""
-        odd = [i for i, w in enumerate(words) if BREAK in w]
-        plain = words if not odd else ["" if BREAK in w else w for w in words]
-        joined = [f" {BREAK} ".join(plain[i:i + 1000]) + f" {BREAK}" for i in range(0, len(plain), 1000)]
-        out = []
-        for ids in self._ids(joined):
-            at = 0
-            for stop in np.flatnonzero(np.asarray(ids) == self.end[0]).tolist():
-                out.append(ids[at:stop])
-                at = stop + 1
-        for i, ids in zip(odd, self._ids([words[i] for i in odd])):
+        """The ids of each word. Words of letters go many in one text, which takes half the time."""
+        out: list[list[int]] = [[]] * len(words)
+        together = np.fromiter(map(str.isalpha, words), bool, len(words)) & self.last.any()
+        alone, together = np.flatnonzero(~together).tolist(), np.flatnonzero(together).tolist()
+        groups = [together[i:i + WORDS_AT_ONCE] for i in range(0, len(together), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._ids([" ".join([words[i] for i in group]) for group in groups])):
+            stops = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            if len(stops) != len(group):  # normalizing has split a word
+                alone += group
+                continue
+            for i, start, stop in zip(group, [0, *stops], stops):
+                out[i] = ids[start:stop]
+        for i, ids in zip(alone, self._ids([words[i] for i in alone])):
             out[i] = ids
         return out
 
@@ -77,7 +86,7 @@ class WordTokenizer:
 def _known(definition: str) -> tuple[WordTokenizer, WordMemo]:
     """The tokenizer and the words that this Python process knows, kept from task to task."""
     tokenizer = WordTokenizer(definition)
-    return tokenizer, WordMemo(tokenizer.encode)
+    return tokenizer, WordMemo(tokenizer.encode, room=64 << 20)
 
 
 def id_type(tokenizer_path: str, end_id: int) -> str:
@@ -96,7 +105,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 words = tokenizer.words(part)
-                ids, bounds = memo(part.data, words, word_hashes(GAPS[part.data], words))
+                ids, bounds = memo(part.data, words, word_keys(part.data, words))
                 ids = np.insert(ids, bounds[1:], end_id).astype(kind)
                 bounds = bounds + np.arange(len(bounds))
                 binary = pa.LargeBinaryArray.from_buffers(

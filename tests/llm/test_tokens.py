@@ -56,6 +56,19 @@ def test_bytes_that_form_characters_are_copied(monkeypatch):
     assert texts.decode(ids).to_pylist() == rows
 
 
+def test_words_of_letters_are_encoded_together_without_marks():
+    words = token_files.WordTokenizer(Path(WORDS).read_text())
+    plain = ["The", "straße", "año", "日本語", "s", "ll", "ǅ"] * 300
+    odd = ["İstanbul", "a\u0301b", "\x01", "x\x01é", "3", "é's", "\xa0", "...", "a\xa0b", "</w>é"]
+    want = {w: words.tokenizer.encode(w, add_special_tokens=False).ids for w in plain + odd}
+    assert words.encode(plain + odd) == [want[w] for w in plain + odd]
+    assert words.encode([]) == []
+    sent, library = [], words._ids
+    words._ids = lambda texts: sent.extend(texts) or library(texts)
+    assert words.encode(plain) == [want[w] for w in plain]
+    assert " ".join(sent) == " ".join(plain) and len(sent) == 3
+
+
 @pytest.mark.parametrize("moved", [0, 100_000])
 def test_token_files_hold_every_document_in_order(spark, tmp_out, moved):
     """Also with ids over 65535: here most of the vocabulary gets other, higher ids."""
